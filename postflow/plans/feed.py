@@ -13,7 +13,7 @@ from postflow.functions import codec
 from postflow.functions import text as tx
 from postflow.operators import feed_stats as fs
 from postflow.operators import filters as fl
-from postflow.plans.common import phrase_text, prepare
+from postflow.plans.common import POSTS_SQL, phrase_text, prepare, sql_lower, sql_words
 from postflow.sources.tables import is_post, read_posts, read_table
 
 
@@ -132,3 +132,86 @@ def approx_top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retweet_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return fs.retweet_quantiles(read_posts(spark, tables_dir))
+
+
+# ---- reference SQL (DuckDB, tables registered as views by name) ------------
+
+_LATEST_SQL = (
+    f"{POSTS_SQL}, latest AS (SELECT * FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY id ORDER BY seq DESC) AS rn FROM posts) WHERE rn = 1)"
+)
+
+READ_LANDED_STATUSES_SQL = f"WITH {POSTS_SQL} SELECT seq, id, created_at, text, screen_name FROM posts"
+
+FILTER_BY_AUTHOR_SQL = (
+    f"WITH {POSTS_SQL} SELECT seq, id FROM posts WHERE {sql_lower('screen_name')} = 'kabar_senja'"
+)
+
+FILTER_BY_DATES_SQL = (
+    f"WITH {POSTS_SQL} SELECT seq, id, created_at FROM posts "
+    "WHERE created_at >= TIMESTAMPTZ '2024-03-05 00:00:00+00' AND created_at < TIMESTAMPTZ '2024-03-12 00:00:00+00'"
+)
+
+FILTER_ALL_KEYWORDS_SQL = (
+    f"WITH {POSTS_SQL}, kw AS (SELECT list_distinct({sql_words('phrase')}) AS w FROM tracked_phrases "
+    "WHERE phrase_id = 10) "
+    f"SELECT seq, id FROM posts, kw WHERE len(kw.w) > 0 AND list_has_all({sql_words('text')}, kw.w)"
+)
+
+FILTER_TRACKED_PHRASES_SQL = (
+    f"WITH {POSTS_SQL}, pw AS (SELECT phrase_id, list_distinct({sql_words('phrase')}) AS w FROM tracked_phrases), "
+    f"pp AS (SELECT seq, id, {sql_words('text')} AS w FROM posts) "
+    "SELECT pp.seq, pp.id, list_sort(list_distinct(list(pw.phrase_id))) AS phrase_ids FROM pp, pw "
+    "WHERE len(pw.w) > 0 AND list_has_all(pp.w, pw.w) GROUP BY pp.seq, pp.id"
+)
+
+_TRIM_USERNAME = r"regexp_replace(username, '^\s+|\s+$', '', 'g')"
+_TRIM_SCREEN_NAME = r"regexp_replace(screen_name, '^\s+|\s+$', '', 'g')"
+
+SELECT_POSTS_BY_CRITERIA_SQL = (
+    f"WITH {POSTS_SQL}, c AS (SELECT crawl_id, {sql_lower(_TRIM_USERNAME)} AS author, "
+    f"since, until, CASE WHEN words IS NULL THEN NULL ELSE list_distinct({sql_words('words')}) END AS w, max_posts "
+    "FROM crawl_criteria), "
+    f"p AS (SELECT seq, id, created_at, {sql_lower(_TRIM_SCREEN_NAME)} AS author, "
+    f"{sql_words('text')} AS w FROM posts), "
+    "m AS (SELECT c.crawl_id, c.max_posts, p.seq, p.id, row_number() OVER (PARTITION BY c.crawl_id "
+    "ORDER BY p.created_at DESC NULLS LAST, p.seq DESC) AS rank FROM c, p "
+    "WHERE (c.author IS NULL OR p.author = c.author) "
+    "AND (c.since IS NULL OR p.created_at >= CAST(c.since AS TIMESTAMPTZ)) "
+    "AND (c.until IS NULL OR p.created_at < CAST(c.until AS TIMESTAMPTZ)) "
+    "AND (c.w IS NULL OR list_has_all(p.w, c.w))) "
+    "SELECT crawl_id, CAST(rank AS INTEGER) AS rank, seq, id FROM m WHERE max_posts <= 0 OR rank <= max_posts"
+)
+
+STRIP_SUPPLEMENTARY_CHARS_SQL = (
+    f"WITH {POSTS_SQL} SELECT seq, regexp_replace(text, '[\\x{{10000}}-\\x{{10FFFF}}]', '', 'g') AS text_bmp FROM posts"
+)
+
+POST_MENTIONS_HASHTAGS_SQL = (
+    f"WITH {POSTS_SQL} SELECT seq, array_to_string(regexp_extract_all(text, '@[A-Za-z0-9_]*'), ' ') AS mentions, "
+    "array_to_string(regexp_extract_all(text, '#[A-Za-z0-9_]*'), ' ') AS hashtags FROM posts"
+)
+
+POST_TIME_OF_DAY_SQL = f"WITH {POSTS_SQL} SELECT seq, strftime(created_at, '%H:%M:%S') AS waktu FROM posts"
+
+HASHTAG_COUNTS_SQL = (
+    f"WITH {_LATEST_SQL}, tags AS (SELECT id, unnest(regexp_extract_all(text, '#[A-Za-z0-9_]+')) AS tag FROM latest) "
+    "SELECT tag AS hashtag, count(DISTINCT id) AS n_posts, count(*) AS n_uses FROM tags GROUP BY tag"
+)
+
+MENTION_PAIRS_SQL = (
+    f"WITH {_LATEST_SQL}, m AS (SELECT id, {sql_lower('screen_name')} AS author, "
+    "lower(substr(unnest(regexp_extract_all(text, '@[A-Za-z0-9_]+')), 2)) AS mentioned FROM latest "
+    "WHERE screen_name IS NOT NULL) "
+    "SELECT author, mentioned, count(DISTINCT id) AS n_posts FROM m GROUP BY author, mentioned"
+)
+
+POSTS_PER_AUTHOR_DAY_SQL = (
+    f"WITH {POSTS_SQL} SELECT {sql_lower('screen_name')} AS author, CAST(created_at AS DATE) AS day, "
+    "count(DISTINCT id) AS n_posts, count(*) AS n_deliveries FROM posts WHERE screen_name IS NOT NULL GROUP BY 1, 2"
+)
+
+REPEATED_STATUS_IDS_SQL = (
+    f"WITH {POSTS_SQL} SELECT id, count(*) AS n_deliveries, min(seq) AS first_seq, max(seq) AS last_seq, "
+    "count(DISTINCT text) = 1 AS same_text FROM posts GROUP BY id HAVING count(*) >= 2"
+)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postflow.operators import index as ix
 from postflow.operators import search as sx
-from postflow.plans.common import phrase_text, prepare
+from postflow.plans.common import POSTS_SQL, bm25_sql, phrase_text, prepare, query_terms_sql, terms_sql
 from postflow.session import new_run_folder
 from postflow.sources.tables import read_posts, read_table
 
@@ -183,3 +183,79 @@ def search_boosted_clauses(
     a = a if a is not None else phrase_text(spark, tables_dir, 1)
     b = b if b is not None else phrase_text(spark, tables_dir, 13)
     return sx.search_boosted(feed_index(spark, tables_dir), a, b, factor)
+
+
+# ---- reference SQL (DuckDB, tables registered as views by name) ------------
+
+_FEED_TERMS_SQL = f"{POSTS_SQL}, {terms_sql()}"
+_DLS_SQL = "dl_of AS (SELECT seq, count(*) AS dl FROM kept GROUP BY seq)"
+
+ANALYZE_TEXT_SQL = f"WITH {_FEED_TERMS_SQL} SELECT seq, pos, term FROM kept"
+
+INDEX_DOCS_SQL = (
+    f"WITH {_FEED_TERMS_SQL}, {_DLS_SQL} SELECT p.seq, CAST(p.id AS VARCHAR) AS id, p.text AS value, "
+    "CAST(coalesce(d.dl, 0) AS INTEGER) AS dl FROM posts p LEFT JOIN dl_of d USING (seq)"
+)
+
+INDEX_POSTINGS_SQL = (
+    f"WITH {_FEED_TERMS_SQL}, {_DLS_SQL} SELECT k.term, k.seq, CAST(count(*) AS INTEGER) AS tf, "
+    "list_sort(list(k.pos)) AS positions, CAST(any_value(d.dl) AS INTEGER) AS dl "
+    "FROM kept k JOIN dl_of d USING (seq) GROUP BY k.term, k.seq"
+)
+
+TERM_DOCUMENT_FREQUENCY_SQL = (
+    f"WITH {_FEED_TERMS_SQL} SELECT term, count(DISTINCT seq) AS df, count(*) AS cf FROM kept GROUP BY term"
+)
+
+SEARCH_TERMS_BM25_SQL = (
+    f"WITH {_FEED_TERMS_SQL}, "
+    f"{bm25_sql(query_terms_sql('(SELECT phrase FROM tracked_phrases WHERE phrase_id = 10)'))} "
+    "SELECT seq, score FROM scored"
+)
+
+SEARCH_TOP20_SINGLE_SQL = (
+    f"WITH {_FEED_TERMS_SQL}, "
+    f"{bm25_sql(query_terms_sql('(SELECT phrase FROM tracked_phrases WHERE phrase_id = 10)'))}, "
+    "top AS (SELECT seq, score FROM scored ORDER BY score DESC, seq ASC LIMIT 20) "
+    "SELECT CAST(row_number() OVER (ORDER BY t.score DESC, t.seq ASC) AS INTEGER) AS rank, "
+    "CAST(p.id AS VARCHAR) AS id, p.text AS value, t.score FROM top t JOIN posts p USING (seq)"
+)
+
+_THING_ERIN = "'thing erin'"
+
+DOCUMENTS_TOP20_SEARCH_SQL = (
+    f"WITH {terms_sql('documents', 'doc_id', 'text')}, "
+    f"{bm25_sql(query_terms_sql(_THING_ERIN))}, "
+    "top AS (SELECT seq, score FROM scored ORDER BY score DESC, seq ASC LIMIT 20) "
+    "SELECT CAST(row_number() OVER (ORDER BY t.score DESC, t.seq ASC) AS INTEGER) AS rank, "
+    "CAST(d.doc_id AS VARCHAR) AS id, d.text AS value, t.score FROM top t JOIN documents d ON d.doc_id = t.seq"
+)
+
+SEARCH_PREFIX_SQL = f"WITH {_FEED_TERMS_SQL} SELECT DISTINCT seq, 1.0 AS score FROM kept WHERE starts_with(term, 'kar')"
+
+SEARCH_WILDCARD_SQL = f"WITH {_FEED_TERMS_SQL} SELECT DISTINCT seq, 1.0 AS score FROM kept WHERE term LIKE 'ka%a_'"
+
+SEARCH_REGEX_SQL = (
+    f"WITH {_FEED_TERMS_SQL} SELECT DISTINCT seq, 1.0 AS score FROM kept WHERE regexp_full_match(term, 'ka(ra|mi)+.*')"
+)
+
+SEARCH_TERM_RANGE_SQL = (
+    f"WITH {_FEED_TERMS_SQL} SELECT DISTINCT seq, 1.0 AS score FROM kept WHERE term >= 'kara' AND term <= 'kari'"
+)
+
+SEARCH_ID_RANGE_SQL = (
+    f"WITH {POSTS_SQL} SELECT seq, CAST(id AS VARCHAR) AS id, 1.0 AS score FROM posts "
+    "WHERE CAST(id AS VARCHAR) >= '1875' AND CAST(id AS VARCHAR) <= '1877'"
+)
+
+SEARCH_ALL_SQL = f"WITH {POSTS_SQL} SELECT seq, 1.0 AS score FROM posts"
+
+REPLY_PARENT_LOOKUP_SQL = (
+    f"WITH {POSTS_SQL}, n AS (SELECT count(*) AS n FROM posts), "
+    "wanted AS (SELECT DISTINCT CAST(in_reply_to_status_id AS VARCHAR) AS id FROM posts "
+    "WHERE in_reply_to_status_id IS NOT NULL), "
+    "hits AS (SELECT seq, CAST(id AS VARCHAR) AS id FROM posts WHERE CAST(id AS VARCHAR) IN (SELECT id FROM wanted)), "
+    "dfs AS (SELECT id, count(*) AS df FROM hits GROUP BY id) "
+    "SELECT h.seq, h.id, round(ln(1 + (n.n - dfs.df + 0.5) / (dfs.df + 0.5)), 6) AS score "
+    "FROM hits h JOIN dfs USING (id) CROSS JOIN n"
+)

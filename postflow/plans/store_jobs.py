@@ -154,3 +154,52 @@ def archive_store_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return all_docs.select(
         "_id", "username", "hastag", "waktu", "text", (F.col("run") != "initial").alias("inserted")
     )
+
+
+# ---- reference SQL (DuckDB, tables registered as views by name) ------------
+
+_LATEST_CELLS_SQL = (
+    "latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier "
+    "ORDER BY version_timestamp DESC, version_partition DESC, version_offset DESC) AS rn FROM store_cells) "
+    "WHERE rn = 1)"
+)
+
+LATEST_CELLS_SQL = (
+    f"WITH {_LATEST_CELLS_SQL} SELECT row_key, family, qualifier, value, version_timestamp AS timestamp, "
+    "version_partition AS partition, version_offset AS offset FROM latest"
+)
+
+_ROWS_SQL = (
+    "rows AS (SELECT row_key, "
+    "max(value) FILTER (WHERE family = 'data' AND qualifier = 'id') AS id, "
+    "max(value) FILTER (WHERE family = 'data' AND qualifier = 'user') AS user, "
+    "max(value) FILTER (WHERE family = 'data' AND qualifier = 'waktu') AS waktu, "
+    "max(value) FILTER (WHERE family = 'data' AND qualifier = 'hastag') AS hastag, "
+    "max(value) FILTER (WHERE family = 'data' AND qualifier = 'text') AS text, "
+    "max(value) FILTER (WHERE family = 'idTweet' AND qualifier = 'data') AS live_text "
+    "FROM latest GROUP BY row_key)"
+)
+
+STORE_ROWS_SQL = f"WITH {_LATEST_CELLS_SQL}, {_ROWS_SQL} SELECT * FROM rows"
+
+STORE_ROWS_KEY_ORDER_SQL = (
+    "SELECT row_key, row_number() OVER (ORDER BY CAST(row_key AS BLOB)) AS scan_no "
+    "FROM (SELECT DISTINCT row_key FROM store_cells)"
+)
+
+EXPORT_NEW_DOCUMENTS_SQL = (
+    f"WITH {_LATEST_CELLS_SQL}, {_ROWS_SQL}, "
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY CAST(row_key AS BLOB)) AS rn FROM rows "
+    "WHERE id IS NOT NULL AND id <> '') "
+    "SELECT id AS _id, user AS username, hastag, waktu, text FROM ranked "
+    "WHERE rn = 1 AND id NOT IN (SELECT _id FROM exported_docs)"
+)
+
+TOPIC_PARTITION_OFFSETS_SQL = (
+    "WITH r AS (SELECT *, CASE WHEN value IS NULL THEN true WHEN NOT json_valid(decode(value)) THEN true "
+    "ELSE json_type(decode(value)) <> 'OBJECT' END AS bad FROM topic_records) "
+    'SELECT topic, "partition", count(DISTINCT "offset") AS n_records, count(*) AS n_rows, '
+    'min("offset") AS min_offset, max("offset") AS max_offset, '
+    'max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS n_missing, '
+    'count(DISTINCT "offset") FILTER (WHERE bad) AS bad_values FROM r GROUP BY topic, "partition"'
+)

@@ -13,20 +13,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from postflow.sources.tables import TOPIC_RECORDS
 
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type"]
 
+HEADERS = T.ArrayType(
+    T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])
+)
+TOPIC_RECORDS_WITH_HEADERS = T.StructType(TOPIC_RECORDS.fields + [T.StructField("headers", HEADERS)])
+
+
+def header_value(name: str) -> F.Column:
+    """The value of one record header as text (null when absent)."""
+    match = F.filter("headers", lambda h: h["key"] == name)
+    return F.element_at(match, 1)["value"].cast("string")
+
 
 def topic_folder(path: str, topic: str) -> str:
     return f"{path.rstrip('/')}/{topic}"
 
 
 def as_records(df: DataFrame, topic: str) -> DataFrame:
-    """Shape (key, value, partition, offset, timestamp) rows as topic records."""
-    return df.select(
+    """Shape (key, value, partition, offset, timestamp[, headers]) rows as topic records."""
+    cols = [
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
@@ -34,14 +46,20 @@ def as_records(df: DataFrame, topic: str) -> DataFrame:
         F.col("offset").cast("long").alias("offset"),
         F.col("timestamp").cast("timestamp").alias("timestamp"),
         F.lit(0).alias("timestamp_type"),
-    )
+    ]
+    if "headers" in df.columns:
+        cols.append(F.col("headers").cast(HEADERS).alias("headers"))
+    return df.select(*cols)
 
 
 def write_topic(df: DataFrame, topic: str, path: str | None = None, kafka_servers: str | None = None) -> None:
     """Append one message per row (columns key, value, partition, offset, timestamp)."""
     if kafka_servers:
+        cols = [F.col("key").cast("binary"), F.col("value").cast("binary")]
+        if "headers" in df.columns:
+            cols.append(F.col("headers"))
         (
-            df.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
+            df.select(*cols)
             .write.format("kafka")
             .option("kafka.bootstrap.servers", kafka_servers)
             .option("topic", topic)
@@ -80,6 +98,7 @@ def read_topic(
     kafka_servers: str | None = None,
     starting: str = "earliest",
     max_files_per_trigger: int | None = None,
+    headers: bool = False,
 ) -> DataFrame:
     """The records of one topic, as a batch or as a stream."""
     if kafka_servers:
@@ -89,16 +108,18 @@ def read_topic(
             .option("kafka.bootstrap.servers", kafka_servers)
             .option("subscribe", topic)
             .option("startingOffsets", starting)
+            .option("includeHeaders", str(headers).lower())
             .load()
-            .select(*RECORD_COLUMNS)
+            .select(*RECORD_COLUMNS, *(["headers"] if headers else []))
         )
     folder = topic_folder(path, topic)
+    schema = TOPIC_RECORDS_WITH_HEADERS if headers else TOPIC_RECORDS
     if streaming:
-        reader = spark.readStream.schema(TOPIC_RECORDS).option("latestFirst", "false")
+        reader = spark.readStream.schema(schema).option("latestFirst", "false")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.parquet(folder)
-    return spark.read.schema(TOPIC_RECORDS).parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def record_values(records: DataFrame, with_key: bool = False) -> DataFrame:
