@@ -61,13 +61,16 @@ def _is_numeric(type_name: Column) -> Column:
 
 
 def decode_fields(
-    value: Column, fields: tuple[str, ...], string_fields: tuple[str, ...] = ()
+    value: Column,
+    fields: tuple[str, ...],
+    string_fields: tuple[str, ...] = (),
+    optional: tuple[str, ...] = (),
 ) -> tuple[dict[str, Column], Column]:
     """Decoded field columns (strings) and a reason column (null when good).
 
-    A value is good when it is one JSON object, every field is present and
-    not null, ``id`` is a non-empty string or a number, and each of
-    ``string_fields`` is a JSON string.
+    A value is good when it is one JSON object, every field not in
+    ``optional`` is present and not null, ``id`` is a non-empty string or a
+    number, and each of ``string_fields`` is a JSON string.
     """
     v = F.try_parse_json(value.cast("string"))
     shape = F.schema_of_variant(v)
@@ -75,10 +78,12 @@ def decode_fields(
     types = {f: F.schema_of_variant(subs[f]) for f in fields}
     decoded = {f: F.try_variant_get(v, f"$.{f}", "string") for f in fields}
 
-    missing = None
+    missing = F.lit(False)
     for f in fields:
+        if f in optional:
+            continue
         m = types[f].isNull() | (types[f] == "VOID")
-        missing = m if missing is None else (missing | m)
+        missing = missing | m
     bad_type = F.lit(False)
     for f in string_fields:
         bad_type = bad_type | (types[f] != "STRING")
@@ -95,10 +100,15 @@ def decode_fields(
     return decoded, reason
 
 
-def decode_records(records: DataFrame, fields: tuple[str, ...], string_fields: tuple[str, ...] = ()) -> DataFrame:
+def decode_records(
+    records: DataFrame,
+    fields: tuple[str, ...],
+    string_fields: tuple[str, ...] = (),
+    optional: tuple[str, ...] = (),
+) -> DataFrame:
     """Records plus ``good``, ``reason`` and one string column per field
     (null unless good)."""
-    decoded, reason = decode_fields(F.col("value"), fields, string_fields)
+    decoded, reason = decode_fields(F.col("value"), fields, string_fields, optional)
     out = records.withColumn("reason", reason).withColumn("good", F.col("reason").isNull())
     for f in fields:
         out = out.withColumn(f, F.when(F.col("good"), decoded[f]))

@@ -276,8 +276,14 @@ def search_near(
     others = q[1:]
     cands = _phrase_candidates(index, q)
     cands = cands.withColumn("s0", F.transform(F.element_at("m", t0), lambda x: x - F.lit(q0)))
+    def shift_by(offset: int):
+        return lambda x: x - F.lit(offset)
+
     for i, (t, qi) in enumerate(others):
-        cands = cands.withColumn(f"s{i + 1}", F.transform(F.element_at("m", t), lambda x, qi=qi: x - F.lit(qi)))
+        cands = cands.withColumn(f"s{i + 1}", F.transform(F.element_at("m", t), shift_by(qi)))
+
+    def other_than(a: Column, qi: int):
+        return lambda v: v + F.lit(qi) != a + F.lit(q0)
 
     def spread_for(a: Column) -> Column:
         # shifted lists of the other terms; a repeated first term may not reuse x_0
@@ -285,7 +291,7 @@ def search_near(
         for i, (t, qi) in enumerate(others):
             s = F.col(f"s{i + 1}")
             if t == t0:
-                s = F.filter(s, lambda v, qi=qi: v + F.lit(qi) != a + F.lit(q0))
+                s = F.filter(s, other_than(a, qi))
             lists.append(s)
         if not lists:
             return F.lit(0)

@@ -47,7 +47,7 @@ def to_text_cells(messages: DataFrame) -> DataFrame:
 
 
 def to_post_cells(messages: DataFrame) -> DataFrame:
-    """Archive messages -> five data:* cells per message, under row key id."""
+    """Archive messages -> data:* cells (one per non-null field), under row key id."""
     cells = messages.select(
         F.col("id").alias("row_key"),
         "version_timestamp",
@@ -60,7 +60,7 @@ def to_post_cells(messages: DataFrame) -> DataFrame:
         "qualifier",
         "value",
     )
-    return cells.select(
+    return cells.where(F.col("value").isNotNull()).select(
         "row_key",
         F.lit("data").alias("family"),
         "qualifier",

@@ -140,6 +140,8 @@ def archive_crawl_to_documents(spark: SparkSession, tables_dir: str) -> DataFram
     Unreadable pages are set aside in ``rejected_pages``; the topic is
     streamed into the store with a checkpoint (bad messages go to
     ``rejects``); the store is exported insert-only into an empty collection.
+    A post whose time could not be read is published without ``waktu`` and
+    still becomes a document, with a null ``waktu``.
     """
     prepare(spark)
     base = new_run_folder(spark, "archive-run")
@@ -151,7 +153,7 @@ def archive_crawl_to_documents(spark: SparkSession, tables_dir: str) -> DataFram
     publish_posts(spark, run.posts, f"{base}/topics")
     records = read_topic(spark, ARCHIVE_TOPIC, f"{base}/topics", streaming=True)
     q = stream_to_store(
-        records, "archive", f"{base}/store", f"{base}/rejects", f"{base}/checkpoints/archive", trigger=AVAILABLE_NOW
+        records, "crawled", f"{base}/store", f"{base}/rejects", f"{base}/checkpoints/archive", trigger=AVAILABLE_NOW
     )
     q.awaitTermination()
     export_store(spark, read_cells(spark, f"{base}/store"), f"{base}/collection")

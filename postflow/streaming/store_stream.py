@@ -19,9 +19,12 @@ from postflow.sources.store import upsert_cells
 
 LAYOUTS = {
     # live statuses: id and a string text -> idTweet:data
-    "live": (LIVE_FIELDS, ("text",), to_text_cells),
+    "live": (LIVE_FIELDS, ("text",), (), to_text_cells),
     # archive posts: five fields -> data:id, data:user, data:waktu, data:hastag, data:text
-    "archive": (ARCHIVE_FIELDS, (), to_post_cells),
+    "archive": (ARCHIVE_FIELDS, (), (), to_post_cells),
+    # archive posts from this package's own crawl, whose time of day is left
+    # out when the page had no readable time: no data:waktu cell is written
+    "crawled": (ARCHIVE_FIELDS, (), ("waktu",), to_post_cells),
 }
 
 LIVE_TRIGGER = "1 second"
@@ -30,8 +33,8 @@ ARCHIVE_TRIGGER = "10 seconds"
 
 def upsert_batch(records: DataFrame, layout: str, store: str, rejects: str, writer: str, batch_id: int) -> None:
     """Decode one batch of topic records and write its cells and rejects."""
-    fields, string_fields, to_cells = LAYOUTS[layout]
-    decoded = decode_records(records, fields, string_fields).persist()
+    fields, string_fields, optional, to_cells = LAYOUTS[layout]
+    decoded = decode_records(records, fields, string_fields, optional).persist()
     try:
         good = version_columns(decoded.where("good"))
         upsert_cells(to_cells(good), store, writer, batch_id)
