@@ -21,7 +21,7 @@ TOPIC_FIELDS = {"live_statuses": LIVE_FIELDS, "archive_posts": ARCHIVE_FIELDS}
 _NUMERIC = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-def encode_row(df: DataFrame) -> Column:
+def encode_status(df: DataFrame) -> Column:
     """Every column of the row as one JSON object; null fields are omitted."""
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"timestampFormat": ISO_UTC_MICROS})
 
@@ -43,7 +43,7 @@ def live_message() -> Column:
     )
 
 
-def post_message() -> Column:
+def encode_post() -> Column:
     """An archive post as five strings: id, user, waktu, hastag, text."""
     return F.to_json(
         F.struct(
@@ -100,7 +100,7 @@ def decode_fields(
     return decoded, reason
 
 
-def decode_records(
+def decode_messages(
     records: DataFrame,
     fields: tuple[str, ...],
     string_fields: tuple[str, ...] = (),

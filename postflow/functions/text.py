@@ -55,7 +55,7 @@ def words(c: Column | str) -> Column:
 def tokens(c: Column | str) -> Column:
     """Search tokens of a text in order, lower-cased, '_'-only tokens dropped."""
     raw = F.regexp_extract_all(lower_cp(c), F.lit(TOKEN), 0)
-    return F.filter(raw, lambda t: ~t.rlike("^_+$"))
+    return F.filter(raw, lambda t: F.length(F.translate(t, "_", "")) > 0)
 
 
 def is_stop_word(term: Column) -> Column:

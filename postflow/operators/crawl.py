@@ -183,3 +183,16 @@ def cursor_chain(read: DataFrame, max_rounds: int = 40) -> DataFrame:
         .join(on_chain, ["crawl_id", "page_no"], "left")
         .select("crawl_id", "page_no", "chain_no", F.col("chain_no").isNotNull().alias("reached"))
     )
+
+
+def until_empty_page(read: DataFrame, items: DataFrame) -> DataFrame:
+    """Counting pages (with n_posts): each crawl ends at its first page
+    without posts or with an unreadable body."""
+    return counting_pages(page_post_counts(read, items))
+
+
+def cap_posts(items: DataFrame, read: DataFrame, criteria: DataFrame) -> DataFrame:
+    """Posts of counting pages numbered in page order, cut at each crawl's
+    max_posts (zero or less, or no criteria row, means no cap)."""
+    offsets = page_offsets(until_empty_page(read, items))
+    return apply_cap(numbered_posts(items, offsets), criteria)

@@ -16,15 +16,20 @@ from postflow.functions.text import hashtag_list, lower_cp, mention_names
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
-def latest_per_id(posts: DataFrame, cols: list[str]) -> DataFrame:
-    """One row per distinct status id: the delivery with the greatest seq."""
-    latest = posts.groupBy("id").agg(F.max_by(F.struct("seq", *cols), "seq").alias("r"))
+def latest_per_id(posts: DataFrame, cols: list) -> DataFrame:
+    """One row per distinct status id: the delivery with the greatest seq.
+
+    ``cols`` are column names or named expressions; derive small values
+    (tags, mentions) here so that only they, not whole texts, are shuffled.
+    """
+    exprs = [F.col(c) if isinstance(c, str) else c for c in cols]
+    latest = posts.groupBy("id").agg(F.max_by(F.struct("seq", *exprs), "seq").alias("r"))
     return latest.select("id", "r.*")
 
 
 def hashtag_counts(posts: DataFrame) -> DataFrame:
     """hashtag, n_posts (distinct statuses using it), n_uses (occurrences)."""
-    s = latest_per_id(posts, ["text"]).select("id", hashtag_list("text").alias("tags"))
+    s = latest_per_id(posts, [hashtag_list("text").alias("tags")])
     per_post = s.select(
         F.explode(F.array_distinct("tags")).alias("hashtag"), "tags"
     ).select("hashtag", F.size(F.filter("tags", lambda t: t == F.col("hashtag"))).alias("uses"))
@@ -35,9 +40,9 @@ def hashtag_counts(posts: DataFrame) -> DataFrame:
 
 def mention_pairs(posts: DataFrame) -> DataFrame:
     """author, mentioned, n_posts: distinct statuses by author mentioning that name."""
-    s = latest_per_id(posts, ["text", "screen_name"]).where(F.col("screen_name").isNotNull())
     names = F.array_distinct(F.transform(mention_names("text"), lambda m: F.lower(F.substring(m, 2, 1 << 20))))
-    pairs = s.select(lower_cp("screen_name").alias("author"), F.explode(names).alias("mentioned"))
+    s = latest_per_id(posts, [lower_cp("screen_name").alias("author"), names.alias("names")])
+    pairs = s.where(F.col("author").isNotNull()).select("author", F.explode("names").alias("mentioned"))
     return pairs.groupBy("author", "mentioned").agg(F.count("*").alias("n_posts"))
 
 
@@ -77,7 +82,7 @@ def approx_distinct_authors(matched: DataFrame, lg_config_k: int = 14) -> DataFr
 
 def approx_top_hashtags(posts: DataFrame, k: int = 20, max_items_tracked: int = 100_000) -> DataFrame:
     """The k most used hashtags from a frequent-items sketch in one pass."""
-    s = latest_per_id(posts, ["text"]).select(F.explode(hashtag_list("text")).alias("tag"))
+    s = latest_per_id(posts, [hashtag_list("text").alias("tags")]).select(F.explode("tags").alias("tag"))
     top = s.agg(
         F.expr(f"approx_top_k(tag, {int(k)}, {int(max_items_tracked)})").alias("top")
     )

@@ -18,7 +18,7 @@ from postflow.session import bounded_broadcast
 
 # Phrase lists up to this size are compiled into the filter expression; the
 # live feed API caps tracked keywords far below it. Larger lists use a join.
-MAX_INLINE_PHRASES = 2000
+MAX_INLINE_PHRASES = 400
 
 
 def phrase_words(phrases: DataFrame) -> DataFrame:
@@ -28,28 +28,35 @@ def phrase_words(phrases: DataFrame) -> DataFrame:
     ).where(F.size("words") > 0)
 
 
-def _inline_phrases(rows: list) -> Column:
-    return F.array(
-        *[
-            F.struct(
-                F.lit(int(r["phrase_id"])).alias("phrase_id"),
-                F.array(*[F.lit(w) for w in r["words"]]).alias("words"),
-            )
-            for r in rows
-        ]
-    )
-
-
-def matched_phrase_ids(text: Column, phrase_rows: list) -> Column:
-    """Ascending distinct ids of the phrases whose words all occur in ``text``."""
+def matched_phrase_ids(post_words: Column, phrase_rows: list) -> Column:
+    """Ascending distinct ids of the phrases whose words all occur in
+    ``post_words`` (a column holding the post's words, computed once)."""
     if not phrase_rows:
         return F.array().cast("array<int>")
-    post_words = words(text)
-    hits = F.filter(
-        _inline_phrases(phrase_rows),
-        lambda p: F.forall(p["words"], lambda w: F.array_contains(post_words, w)),
+    hits = [
+        F.when(
+            F.size(F.array_except(F.array(*[F.lit(w) for w in r["words"]]), post_words)) == 0,
+            F.lit(int(r["phrase_id"])),
+        )
+        for r in phrase_rows
+    ]
+    return F.array_sort(F.array_distinct(F.array_compact(F.array(*hits))))
+
+
+def with_matches(posts: DataFrame, phrase_rows: list, text_col: str = "text") -> DataFrame:
+    """Posts with ``phrase_ids``, keeping only posts that match a phrase.
+
+    The words are extracted once per post and bound to a lambda argument, so
+    every phrase test reads the same array. The match comes out of an outer
+    generator and is filtered above it: a filter on the match (or the one
+    Spark infers for a plain generator) would otherwise be pushed below the
+    projection and evaluate the whole test a second time.
+    """
+    ids = F.element_at(
+        F.transform(F.array(words(text_col)), lambda ws: matched_phrase_ids(ws, phrase_rows)), 1
     )
-    return F.array_sort(F.array_distinct(F.transform(hits, lambda p: p["phrase_id"])))
+    kept = F.filter(F.array(F.struct(ids.alias("phrase_ids"))), lambda s: F.size(s["phrase_ids"]) > 0)
+    return posts.select("*", F.inline_outer(kept)).where(F.col("phrase_ids").isNotNull())
 
 
 def collect_phrases(phrases: DataFrame, limit: int = MAX_INLINE_PHRASES) -> list | None:
@@ -66,9 +73,7 @@ def with_phrase_ids(posts: DataFrame, phrases: DataFrame, text_col: str = "text"
     """
     rows = collect_phrases(phrases)
     if rows is not None:
-        return posts.withColumn("phrase_ids", matched_phrase_ids(F.col(text_col), rows)).where(
-            F.size("phrase_ids") > 0
-        )
+        return with_matches(posts, rows, text_col)
     pw = phrase_words(phrases).select(
         "phrase_id", F.size("words").alias("n_words"), F.explode("words").alias("word")
     )
@@ -89,7 +94,7 @@ def filter_tracked(posts: DataFrame, phrases: DataFrame, text_col: str = "text")
     rows = collect_phrases(phrases)
     if rows is None:
         raise ValueError(f"more than {MAX_INLINE_PHRASES} tracked phrases")
-    return posts.where(F.size(matched_phrase_ids(F.col(text_col), rows)) > 0)
+    return with_matches(posts, rows, text_col).drop("phrase_ids")
 
 
 def normalized_name(c: Column | str) -> Column:
@@ -147,7 +152,7 @@ def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
     cut at ``max_posts`` when it is above zero.
 
     Each criteria row is joined to posts on one equality key so no join is a
-    cross product: the author when set; else its smallest keyword against
+    cross product: the author when set; else its longest keyword against
     each distinct post word; else each UTC day of its range (open ends are
     closed at the data's first and last day). The criteria side is small and
     broadcast behind a size check, so posts are never shuffled for the join.
@@ -173,7 +178,16 @@ def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
     by_author = c.where(F.col("c_author").isNotNull())
     a = p.join(bounded_broadcast(by_author), p["p_author"] == by_author["c_author"])
 
-    by_word = c.where(F.col("c_author").isNull() & has_words).withColumn("key", F.array_min("c_words"))
+    # the longest keyword (then the smallest) is the join key: long words are usually rare
+    longest = F.array_sort(
+        "c_words",
+        lambda a, b: F.when(F.length(a) > F.length(b), -1)
+        .when(F.length(a) < F.length(b), 1)
+        .when(a < b, -1)
+        .when(a > b, 1)
+        .otherwise(0),
+    )
+    by_word = c.where(F.col("c_author").isNull() & has_words).withColumn("key", F.element_at(longest, 1))
     pw = p.withColumn("key", F.explode("p_words"))
     b = pw.join(bounded_broadcast(by_word), "key").drop("key")
 
@@ -208,3 +222,32 @@ def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
     return ranked.where((F.col("c_max") <= 0) | (F.col("rank") <= F.col("c_max"))).select(
         "crawl_id", F.col("rank").cast("int").alias("rank"), "seq", "id"
     )
+
+
+def select_posts_matching(
+    posts: DataFrame,
+    username: str | None = None,
+    since: dt.date | str | None = None,
+    until: dt.date | str | None = None,
+    keywords: str | None = None,
+    max_posts: int = 0,
+) -> DataFrame:
+    """One crawl request: the criteria that are set, newest first, then the cap.
+
+    Keywords with no words set no condition here. The cut is a top-k sort
+    (at most ``max_posts`` rows per partition before the merge).
+    """
+    out = posts
+    if username is not None:
+        out = out.where(normalized_name("screen_name") == normalized_name(F.lit(username)))
+    if since is not None or until is not None:
+        out = filter_dates(out, since, until)
+    if keyword_list(posts, keywords):
+        out = filter_keywords(out, keywords)
+    ordered = out.orderBy(F.desc_nulls_last("created_at"), F.desc("seq"))
+    return ordered.limit(max_posts) if max_posts > 0 else ordered
+
+
+def count_results(df: DataFrame) -> DataFrame:
+    """The number of rows a (capped) result returned."""
+    return df.agg(F.count("*").alias("n"))

@@ -26,9 +26,13 @@ class Index:
 
 def analyze(df: DataFrame, text_col: str = "text", key_col: str = "seq") -> DataFrame:
     """One row per kept token: (seq, pos, term); stop words leave position gaps."""
-    return df.select(
-        F.col(key_col).alias("seq"), F.inline(positioned_terms(text_col))
-    ).select("seq", F.col("pos").cast("int").alias("pos"), "term")
+    # inline_outer: a plain inline would get an inferred size(...) > 0 filter
+    # that runs the tokenizer a second time; empty posts give one null row
+    return (
+        df.select(F.col(key_col).alias("seq"), F.inline_outer(positioned_terms(text_col)))
+        .where(F.col("term").isNotNull())
+        .select("seq", F.col("pos").cast("int").alias("pos"), "term")
+    )
 
 
 def index_docs(posts: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
@@ -47,8 +51,10 @@ def index_postings(posts: DataFrame, text_col: str = "text") -> DataFrame:
     Tokens are exploded next to their post (no shuffle), then one shuffle on
     (term, seq) groups them; the seq in the key spreads very common terms.
     """
-    exploded = posts.select(F.col("seq"), positioned_terms(text_col).alias("t")).select(
-        "seq", F.size("t").cast("int").alias("dl"), F.inline("t")
+    exploded = (
+        posts.select(F.col("seq"), positioned_terms(text_col).alias("t"))
+        .select("seq", F.size("t").cast("int").alias("dl"), F.inline_outer("t"))
+        .where(F.col("term").isNotNull())
     )
     return exploded.groupBy("term", "seq").agg(
         F.count("*").cast("int").alias("tf"),

@@ -63,13 +63,13 @@ def bm25(freq: Column, dl: Column, idf_col: Column, avgdl: float) -> Column:
 
 def corpus_stats(index: Index) -> tuple[float, float]:
     """(N, avgdl): documents with at least one term and their mean length."""
-    row = (
-        index.docs.where(F.col("dl") > 0)
-        .agg(F.count("*").alias("n"), F.avg("dl").alias("avgdl"))
-        .first()
-    )
+    # conditional aggregates rather than a filter: a filter on dl would be
+    # pushed below the projection and analyse every text twice
+    row = index.docs.agg(
+        F.count_if(F.col("dl") > 0).alias("n"), F.sum(F.when(F.col("dl") > 0, F.col("dl"))).alias("total")
+    ).first()
     n = float(row["n"] or 0)
-    return n, float(row["avgdl"] or 0.0)
+    return n, (float(row["total"]) / n) if n else 0.0
 
 
 def analyze_query(spark: SparkSession, text: str | None) -> list[tuple[str, int]]:
@@ -377,6 +377,35 @@ def search_term_range(
     return _constant(index.postings.where(cond))
 
 
+def search_pattern(index: Index, pattern: str, kind: str = "prefix") -> DataFrame:
+    """Constant-score term pattern: ``kind`` is prefix, wildcard or regex."""
+    if kind == "prefix":
+        return search_prefix(index, pattern)
+    if kind == "wildcard":
+        return search_wildcard(index, pattern)
+    if kind == "regex":
+        return search_regex(index, pattern)
+    raise ValueError(f"unknown pattern kind {kind!r}")
+
+
+def search_range(
+    index: Index, lo: str | None, hi: str | None, inclusive: bool = True, field: str = "value"
+) -> DataFrame:
+    """Constant-score range over terms (``field='value'``) or stored ids
+    (``field='id'``), compared as text."""
+    if field == "value":
+        return search_term_range(index, lo, hi, inclusive, inclusive)
+    if field == "id":
+        ids = index.docs
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & ((F.col("id") >= lo) if inclusive else (F.col("id") > lo))
+        if hi is not None:
+            cond = cond & ((F.col("id") <= hi) if inclusive else (F.col("id") < hi))
+        return ids.where(cond).select("seq", F.lit(1.0).alias("score"))
+    raise ValueError(f"unknown field {field!r}")
+
+
 def search_id_range(index: Index, lo: str, hi: str) -> DataFrame:
     """Stored ids between lo and hi (inclusive), compared as text."""
     return index.docs.where((F.col("id") >= lo) & (F.col("id") <= hi)).select(

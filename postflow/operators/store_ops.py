@@ -142,3 +142,10 @@ def to_documents(rows: DataFrame) -> DataFrame:
 def new_documents(docs: DataFrame, existing: DataFrame) -> DataFrame:
     """Documents whose _id is not in the collection yet."""
     return docs.join(existing.select("_id"), "_id", "left_anti")
+
+
+def rows_from_cells(cells: DataFrame, family: str, qualifiers: list[str]) -> DataFrame:
+    """One row per row key with the newest value of each ``family:qualifier``
+    cell as a column (null when absent); other cells are ignored."""
+    aggs = [_newest(family, q).alias(q) for q in qualifiers]
+    return cells.groupBy("row_key").agg(*aggs)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.codec import post_message
+from postflow.functions.codec import encode_post
 from postflow.operators import crawl as cr
 from postflow.operators import store_ops as so
 from postflow.operators.ordering import number_rows
@@ -108,7 +108,7 @@ def publish_posts(spark: SparkSession, posts: DataFrame, topic_path: str, kafka_
     numbered = number_rows(posts, [], [F.col("crawl_id").asc(), F.col("post_no").asc()], "_n")
     records = numbered.select(
         F.col("id").alias("key"),
-        post_message().alias("value"),
+        encode_post().alias("value"),
         F.lit(0).alias("partition"),
         (F.col("_n") - 1 + F.lit(base)).alias("offset"),
         F.current_timestamp().alias("timestamp"),

@@ -94,7 +94,7 @@ def post_time_of_day(spark: SparkSession, tables_dir: str, zone: str = "UTC") ->
 def encode_status_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     posts = read_posts(spark, tables_dir)
-    return posts.select("seq", codec.encode_row(posts).alias("value"))
+    return posts.select("seq", codec.encode_status(posts).alias("value"))
 
 
 def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ id and a text); a repeated delivery is a separate document.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,27 @@ from postflow.session import new_run_folder
 from postflow.sources.tables import read_posts, read_table
 
 
-def feed_index(spark: SparkSession, tables_dir: str) -> ix.Index:
+def feed_index(spark: SparkSession, tables_dir: str, index_path: str | None = None) -> ix.Index:
+    """The search index of the landed feed.
+
+    With ``index_path`` (an index written by ``index_postings``/``index_docs``
+    or appended batch by batch), searches read the stored tables, where term
+    filters reach the Parquet scan. Without it, the index is derived from the
+    landed statuses within the same job.
+    """
+    if index_path:
+        return ix.read_index(spark, index_path)
     return ix.build_index(read_posts(spark, tables_dir).select("seq", "id", "text"))
 
 
+def write_feed_index(spark: SparkSession, tables_dir: str, index_path: str) -> ix.Index:
+    """Build the feed's index once and store it (postings clustered by term,
+    docs by seq) as one committed batch; searches then take ``index_path``."""
+    prepare(spark)
+    ix.write_index(ix.build_index(read_posts(spark, tables_dir).select("seq", "id", "text")), index_path)
+    return ix.read_index(spark, index_path)
+
+
 def documents_index(spark: SparkSession, tables_dir: str) -> ix.Index:
     """The shared documents corpus: doc_id is both seq and (as text) id."""
     docs = read_table(spark, tables_dir, "documents").select(
@@ -66,35 +85,39 @@ def index_append_batches(spark: SparkSession, tables_dir: str, out: str | None =
     """
     prepare(spark)
     out = out or new_run_folder(spark, "index-append")
-    posts = read_posts(spark, tables_dir).withColumn("day", F.to_date("received_at"))
-    days = [r["day"] for r in posts.select("day").distinct().orderBy("day").collect()]
+    posts = read_posts(spark, tables_dir)
+    days = [r["day"] for r in posts.select(F.to_date("received_at").alias("day")).distinct().orderBy("day").collect()]
     for day in days:
-        batch = posts.where(F.col("day") == F.lit(day)).drop("day")
+        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+        # a range on the raw column reaches the Parquet scan as pushed filters
+        batch = posts.where(
+            (F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(start + dt.timedelta(days=1)))
+        )
         ix.append_index(out, batch, day.isoformat())
     return ix.read_index(spark, out).postings.select("term", "seq", "tf", "positions", "dl")
 
 
-def term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+def term_document_frequency(spark: SparkSession, tables_dir: str, index_path: str | None = None) -> DataFrame:
     prepare(spark)
-    return ix.term_statistics(feed_index(spark, tables_dir).postings)
+    return ix.term_statistics(feed_index(spark, tables_dir, index_path).postings)
 
 
-def search_terms_bm25(spark: SparkSession, tables_dir: str, query: str | None = None) -> DataFrame:
+def search_terms_bm25(spark: SparkSession, tables_dir: str, query: str | None = None, index_path: str | None = None) -> DataFrame:
     prepare(spark)
     query = query if query is not None else phrase_text(spark, tables_dir, 10)
-    return sx.search_terms(feed_index(spark, tables_dir), query)
+    return sx.search_terms(feed_index(spark, tables_dir, index_path), query)
 
 
-def search_top20_single(spark: SparkSession, tables_dir: str, query: str | None = None) -> DataFrame:
+def search_top20_single(spark: SparkSession, tables_dir: str, query: str | None = None, index_path: str | None = None) -> DataFrame:
     prepare(spark)
     query = query if query is not None else phrase_text(spark, tables_dir, 10)
-    return sx.search_top(feed_index(spark, tables_dir), query, 20)
+    return sx.search_top(feed_index(spark, tables_dir, index_path), query, 20)
 
 
-def search_requests_top20(spark: SparkSession, tables_dir: str) -> DataFrame:
+def search_requests_top20(spark: SparkSession, tables_dir: str, index_path: str | None = None) -> DataFrame:
     prepare(spark)
     requests = read_table(spark, tables_dir, "search_requests")
-    return sx.search_many(feed_index(spark, tables_dir), requests, 20)
+    return sx.search_many(feed_index(spark, tables_dir, index_path), requests, 20)
 
 
 def search_boolean(
@@ -103,47 +126,49 @@ def search_boolean(
     must: str | None = None,
     should: str | None = None,
     must_not: str | None = None,
+    index_path: str | None = None,
 ) -> DataFrame:
     prepare(spark)
     must = must if must is not None else phrase_text(spark, tables_dir, 1)
     should = should if should is not None else phrase_text(spark, tables_dir, 13)
     must_not = must_not if must_not is not None else phrase_text(spark, tables_dir, 6)
-    return sx.search_boolean(feed_index(spark, tables_dir), must, should, must_not)
+    return sx.search_boolean(feed_index(spark, tables_dir, index_path), must, should, must_not)
 
 
-def search_phrase(spark: SparkSession, tables_dir: str, text: str | None = None) -> DataFrame:
+def search_phrase(spark: SparkSession, tables_dir: str, text: str | None = None, index_path: str | None = None) -> DataFrame:
     prepare(spark)
     text = text if text is not None else phrase_text(spark, tables_dir, 2)
-    return sx.search_phrase(feed_index(spark, tables_dir), text)
+    return sx.search_phrase(feed_index(spark, tables_dir, index_path), text)
 
 
-def search_near(spark: SparkSession, tables_dir: str, text: str | None = None, slop: int = 2) -> DataFrame:
+def search_near(spark: SparkSession, tables_dir: str, text: str | None = None, slop: int = 2, index_path: str | None = None) -> DataFrame:
     prepare(spark)
     text = text if text is not None else phrase_text(spark, tables_dir, 2)
-    return sx.search_near(feed_index(spark, tables_dir), text, slop)
+    return sx.search_near(feed_index(spark, tables_dir, index_path), text, slop)
 
 
-def search_prefix(spark: SparkSession, tables_dir: str, prefix: str = "kar") -> DataFrame:
+def search_prefix(spark: SparkSession, tables_dir: str, prefix: str = "kar", index_path: str | None = None) -> DataFrame:
     prepare(spark)
-    return sx.search_prefix(feed_index(spark, tables_dir), prefix)
+    return sx.search_prefix(feed_index(spark, tables_dir, index_path), prefix)
 
 
-def search_wildcard(spark: SparkSession, tables_dir: str, pattern: str = "ka*a?") -> DataFrame:
+def search_wildcard(spark: SparkSession, tables_dir: str, pattern: str = "ka*a?", index_path: str | None = None) -> DataFrame:
     prepare(spark)
-    return sx.search_wildcard(feed_index(spark, tables_dir), pattern)
+    return sx.search_wildcard(feed_index(spark, tables_dir, index_path), pattern)
 
 
-def search_regex(spark: SparkSession, tables_dir: str, pattern: str = "ka(ra|mi)+.*") -> DataFrame:
+def search_regex(spark: SparkSession, tables_dir: str, pattern: str = "ka(ra|mi)+.*", index_path: str | None = None) -> DataFrame:
     prepare(spark)
-    return sx.search_regex(feed_index(spark, tables_dir), pattern)
+    return sx.search_regex(feed_index(spark, tables_dir, index_path), pattern)
 
 
 def search_fuzzy(
-    spark: SparkSession, tables_dir: str, term: str | None = None, max_edits: int = 2
+    spark: SparkSession, tables_dir: str, term: str | None = None, max_edits: int = 2,
+    index_path: str | None = None,
 ) -> DataFrame:
     prepare(spark)
     term = term if term is not None else phrase_text(spark, tables_dir, 13)
-    return sx.search_fuzzy(feed_index(spark, tables_dir), term, max_edits)
+    return sx.search_fuzzy(feed_index(spark, tables_dir, index_path), term, max_edits)
 
 
 def search_term_range(
@@ -153,36 +178,38 @@ def search_term_range(
     hi: str | None = "kari",
     lo_inclusive: bool = True,
     hi_inclusive: bool = True,
+    index_path: str | None = None,
 ) -> DataFrame:
     prepare(spark)
-    return sx.search_term_range(feed_index(spark, tables_dir), lo, hi, lo_inclusive, hi_inclusive)
+    return sx.search_term_range(feed_index(spark, tables_dir, index_path), lo, hi, lo_inclusive, hi_inclusive)
 
 
-def search_id_range(spark: SparkSession, tables_dir: str, lo: str = "1875", hi: str = "1877") -> DataFrame:
+def search_id_range(spark: SparkSession, tables_dir: str, lo: str = "1875", hi: str = "1877", index_path: str | None = None) -> DataFrame:
     prepare(spark)
-    return sx.search_id_range(feed_index(spark, tables_dir), lo, hi)
+    return sx.search_id_range(feed_index(spark, tables_dir, index_path), lo, hi)
 
 
-def reply_parent_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reply_parent_lookup(spark: SparkSession, tables_dir: str, index_path: str | None = None) -> DataFrame:
     """Stored posts that replies point to, found by exact id."""
     prepare(spark)
     posts = read_posts(spark, tables_dir)
     parents = posts.select(F.col("in_reply_to_status_id").cast("string").alias("id"))
-    return sx.search_ids(feed_index(spark, tables_dir), parents)
+    return sx.search_ids(feed_index(spark, tables_dir, index_path), parents)
 
 
-def search_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+def search_all(spark: SparkSession, tables_dir: str, index_path: str | None = None) -> DataFrame:
     prepare(spark)
-    return sx.search_all(feed_index(spark, tables_dir))
+    return sx.search_all(feed_index(spark, tables_dir, index_path))
 
 
 def search_boosted_clauses(
-    spark: SparkSession, tables_dir: str, a: str | None = None, b: str | None = None, factor: float = 2.0
+    spark: SparkSession, tables_dir: str, a: str | None = None, b: str | None = None, factor: float = 2.0,
+    index_path: str | None = None,
 ) -> DataFrame:
     prepare(spark)
     a = a if a is not None else phrase_text(spark, tables_dir, 1)
     b = b if b is not None else phrase_text(spark, tables_dir, 13)
-    return sx.search_boosted(feed_index(spark, tables_dir), a, b, factor)
+    return sx.search_boosted(feed_index(spark, tables_dir, index_path), a, b, factor)
 
 
 # ---- reference SQL (DuckDB, tables registered as views by name) ------------

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.codec import ARCHIVE_FIELDS, decode_records, decode_topic
+from postflow.functions.codec import ARCHIVE_FIELDS, decode_messages, decode_topic
 from postflow.operators import store_ops as so
 from postflow.plans.common import prepare
 from postflow.session import new_run_folder
@@ -64,7 +64,7 @@ def archive_id_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     and last time, and the text of the newest version, per id."""
     prepare(spark)
     records = distinct_records(read_table(spark, tables_dir, "topic_records").where(F.col("topic") == "archive_posts"))
-    good = decode_records(records, ARCHIVE_FIELDS).where("good")
+    good = decode_messages(records, ARCHIVE_FIELDS).where("good")
     version = F.struct("timestamp", "partition", "offset")
     return good.groupBy("id").agg(
         F.count("*").alias("n_messages"),

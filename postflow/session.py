@@ -111,7 +111,9 @@ def ship_package(spark: SparkSession) -> None:
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = shared_root(spark)
     if "://" in root and not root.startswith("file:"):
-        raise ValueError("ship the package with --py-files when the shared folder is remote")
+        # a cluster deployment ships the package with --py-files
+        _SHIPPED.add(app)
+        return
     local_root = root[len("file:"):] if root.startswith("file:") else root
     target_dir = f"{local_root}/postflow-pyfiles/{app}"
     os.makedirs(target_dir, exist_ok=True)

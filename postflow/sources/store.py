@@ -59,3 +59,11 @@ def read_collection(spark: SparkSession, path: str) -> DataFrame:
             schema = "_id string, username string, hastag string, waktu string, text string, run string"
             return spark.createDataFrame([], schema)
         raise
+
+
+def scan_rows(spark: SparkSession, path: str, family: str, qualifiers: list[str]) -> DataFrame:
+    """Full scan of a store: one row per key from the newest version of each
+    cell of ``family``, in byte order of the key."""
+    from postflow.operators.store_ops import rows_from_cells
+
+    return rows_from_cells(read_cells(spark, path), family, qualifiers).orderBy("row_key")

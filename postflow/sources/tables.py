@@ -168,3 +168,18 @@ def posts(statuses: DataFrame) -> DataFrame:
 
 def read_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts(read_table(spark, tables_dir, "statuses"))
+
+
+def read_statuses(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
+    """Landed statuses proper (kind 'status' with id and text), as a batch or
+    a stream; notices (delete, scrub_geo, limit, stall_warning) are left out."""
+    statuses = stream_table(spark, tables_dir, "statuses") if streaming else read_table(spark, tables_dir, "statuses")
+    return posts(statuses)
+
+
+def read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched timeline pages with their cursor and markup decoded (see
+    ``postflow.operators.crawl.read_pages``)."""
+    from postflow.operators.crawl import read_pages as decode_pages
+
+    return decode_pages(read_table(spark, tables_dir, "timeline_pages"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.codec import live_message
-from postflow.operators.filters import collect_phrases, matched_phrase_ids, MAX_INLINE_PHRASES
+from postflow.operators.filters import MAX_INLINE_PHRASES, collect_phrases, with_matches
 from postflow.operators.index import append_index
 from postflow.sources.tables import posts
 from postflow.sources.topic import stream_writer
@@ -29,11 +29,7 @@ def phrase_rows(phrases: DataFrame) -> list:
 
 def tracked(statuses: DataFrame, rows: list) -> DataFrame:
     """Statuses proper that match at least one tracked phrase, with phrase_ids."""
-    return (
-        posts(statuses)
-        .withColumn("phrase_ids", matched_phrase_ids(F.col("text"), rows))
-        .where(F.size("phrase_ids") > 0)
-    )
+    return with_matches(posts(statuses), rows)
 
 
 def live_records(kept: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postflow.functions.codec import ARCHIVE_FIELDS, LIVE_FIELDS, decode_records
+from postflow.functions.codec import ARCHIVE_FIELDS, LIVE_FIELDS, decode_messages
 from postflow.operators.store_ops import to_post_cells, to_text_cells, version_columns
 from postflow.sources.store import upsert_cells
 
@@ -34,7 +34,7 @@ ARCHIVE_TRIGGER = "10 seconds"
 def upsert_batch(records: DataFrame, layout: str, store: str, rejects: str, writer: str, batch_id: int) -> None:
     """Decode one batch of topic records and write its cells and rejects."""
     fields, string_fields, optional, to_cells = LAYOUTS[layout]
-    decoded = decode_records(records, fields, string_fields, optional).persist()
+    decoded = decode_messages(records, fields, string_fields, optional).persist()
     try:
         good = version_columns(decoded.where("good"))
         upsert_cells(to_cells(good), store, writer, batch_id)

@@ -192,3 +192,15 @@ def test_fuzzy_brute_force(spark, sample):
     kept = {t for _, t in cands}
     exp = {s for s, t in pos.items() if kept & set(t)}
     assert set(scores(sx.search_fuzzy(idx, "dormiku", 2))) == exp
+
+
+def test_stored_index_answers_like_derived(spark, tmp_path):
+    from postflow.plans import search_jobs
+
+    tables = tables_dir("sf0.001")
+    path = str(tmp_path / "feed-index")
+    search_jobs.write_feed_index(spark, tables, path)
+    for job in (search_jobs.search_terms_bm25, search_jobs.search_phrase, search_jobs.search_prefix):
+        stored = sorted(map(tuple, job(spark, tables, index_path=path).collect()))
+        derived = sorted(map(tuple, job(spark, tables).collect()))
+        assert stored == derived, job.__name__

@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from postflow.functions.codec import ARCHIVE_FIELDS, LIVE_FIELDS, decode_records
+from postflow.functions.codec import ARCHIVE_FIELDS, LIVE_FIELDS, decode_messages
 from postflow.operators import store_ops as so
 from postflow.plans.store_jobs import export_store
 from postflow.sources.store import read_cells, read_collection
@@ -34,7 +34,7 @@ def test_decode_live(spark):
         "{oops",
         None,
     ]
-    got = decode_records(records(spark, "live_statuses", values), LIVE_FIELDS, ("text",)).orderBy("offset").collect()
+    got = decode_messages(records(spark, "live_statuses", values), LIVE_FIELDS, ("text",)).orderBy("offset").collect()
     assert [r["good"] for r in got] == [True, False, False, False, False, False]
     assert got[0]["id"] == "950000000000000001"
     assert all(r["reason"] for r in got[1:])
@@ -85,6 +85,6 @@ def test_latest_cell_per_cell_not_per_row(spark):
 
 def test_archive_decode_requires_all_fields(spark):
     values = ['{"id":"1","user":"u","waktu":"w","hastag":"","text":"t"}', '{"id":"1","user":"u","waktu":"w","text":"t"}']
-    got = decode_records(records(spark, "archive_posts", values), ARCHIVE_FIELDS).orderBy("offset")
+    got = decode_messages(records(spark, "archive_posts", values), ARCHIVE_FIELDS).orderBy("offset")
     assert [r["good"] for r in got.select("good").collect()] == [True, False]
     assert got.where(F.col("good")).first()["hastag"] == ""

@@ -112,9 +112,9 @@ def test_store_stream_equals_batch(spark, landing, tmp_path):
 
     run_twice(start, land_last)
     got = so.data_rows_with_version(read_cells(spark, f"{run}/store"))
-    from postflow.functions.codec import ARCHIVE_FIELDS, decode_records
+    from postflow.functions.codec import ARCHIVE_FIELDS, decode_messages
 
-    good = decode_records(
+    good = decode_messages(
         read_table(spark, src, "topic_records").where(F.col("topic") == "archive_posts"), ARCHIVE_FIELDS
     ).where("good")
     version = F.struct("timestamp", "partition", "offset")
