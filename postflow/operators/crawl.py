@@ -45,9 +45,14 @@ def read_pages(pages: DataFrame) -> DataFrame:
 
 
 def raw_items(read: DataFrame) -> DataFrame:
-    """Raw post items of every good page (crawl_id, page_no, item_no, strings)."""
+    """Raw post items of every good page (crawl_id, page_no, item_no, strings).
+
+    Unreadable pages carry a null fragment and yield no items; no filter is
+    applied first, since it would be pushed below the projection and parse
+    every page body a second time.
+    """
     ship_package(read.sparkSession)
-    src = read.where("good").select("crawl_id", "page_no", "items_html")
+    src = read.select("crawl_id", "page_no", "items_html")
     return src.mapInArrow(items_from_batches, RAW_ITEM_SCHEMA)
 
 

@@ -20,6 +20,9 @@ from postflow.session import bounded_broadcast
 # live feed API caps tracked keywords far below it. Larger lists use a join.
 MAX_INLINE_PHRASES = 400
 
+# Join key of posts without a creation time (no real post is that old).
+NO_DAY = dt.date(1900, 1, 1)
+
 
 def phrase_words(phrases: DataFrame) -> DataFrame:
     """(phrase_id, words): distinct words of each phrase that has any."""
@@ -171,7 +174,8 @@ def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
         "created_at",
         normalized_name("screen_name").alias("p_author"),
         F.array_distinct(words("text")).alias("p_words"),
-        F.to_date("created_at").alias("p_day"),
+        # posts without a time join only criteria without day bounds
+        F.coalesce(F.to_date("created_at"), F.lit(NO_DAY)).alias("p_day"),
     )
     has_words = F.col("c_words").isNotNull() & (F.size("c_words") > 0)
 
@@ -192,14 +196,15 @@ def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
     b = pw.join(bounded_broadcast(by_word), "key").drop("key")
 
     by_day = c.where(F.col("c_author").isNull() & ~has_words)
-    bounds = p.agg(F.min("p_day").alias("lo"), F.max("p_day").alias("hi")).first()
+    real_day = F.when(F.col("p_day") != F.lit(NO_DAY), F.col("p_day"))
+    bounds = p.agg(F.min(real_day).alias("lo"), F.max(real_day).alias("hi")).first()
     if bounds["lo"] is not None:
         start = F.coalesce(F.col("c_since"), F.lit(bounds["lo"]))
         stop = F.coalesce(F.date_sub(F.col("c_until"), 1), F.lit(bounds["hi"]))
-        days = by_day.withColumn(
-            "p_day",
-            F.explode(F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<date>"))),
-        )
+        in_range = F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<date>"))
+        unbounded = F.col("c_since").isNull() & F.col("c_until").isNull()
+        no_day = F.when(unbounded, F.array(F.lit(NO_DAY))).otherwise(F.array().cast("array<date>"))
+        days = by_day.withColumn("p_day", F.explode(F.concat(in_range, no_day)))
         d = p.join(bounded_broadcast(days), "p_day")
     else:
         d = None

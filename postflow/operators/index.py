@@ -20,8 +20,12 @@ from postflow.functions.text import positioned_terms
 
 @dataclass(frozen=True)
 class Index:
+    """The two index tables; ``source`` is set when they are derived on the
+    fly from a posts frame (seq, id, text) rather than read from storage."""
+
     docs: DataFrame
     postings: DataFrame
+    source: DataFrame | None = None
 
 
 def analyze(df: DataFrame, text_col: str = "text", key_col: str = "seq") -> DataFrame:
@@ -65,7 +69,8 @@ def index_postings(posts: DataFrame, text_col: str = "text") -> DataFrame:
 
 def build_index(posts: DataFrame, id_col: str = "id", text_col: str = "text") -> Index:
     """Lazily built index over a posts frame (seq, id, text)."""
-    return Index(index_docs(posts, id_col, text_col), index_postings(posts, text_col))
+    source = posts.select("seq", F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return Index(index_docs(posts, id_col, text_col), index_postings(posts, text_col), source)
 
 
 def clustered_postings(postings: DataFrame) -> DataFrame:

@@ -20,13 +20,13 @@ from collections import Counter
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postflow.functions.text import lower_cp, positioned_terms
 from postflow.operators.index import Index
-from postflow.session import bounded_broadcast, ship_package
+from postflow.session import bounded_broadcast, new_run_folder, ship_package
 
 K1 = 1.2
 B = 0.75
@@ -91,15 +91,57 @@ def _weight_map(weights: dict[str, float]) -> Column:
     return F.create_map(*pairs)
 
 
-def term_contributions(index: Index, terms: list[str], stats: tuple[float, float]) -> DataFrame:
-    """Postings of ``terms`` with df, idf and the BM25 contribution ``w``.
+def term_view(index: Index, terms: list[str]) -> tuple[DataFrame, tuple[float, float]]:
+    """Postings of ``terms`` only, and the corpus statistics (N, avgdl).
 
-    The term filter is a literal IN list, so on a stored index it reaches the
-    Parquet scan and row groups of other terms are skipped.
+    On a stored index the term filter is a literal IN list that reaches the
+    Parquet scan. On an index derived from posts, the posts are analysed
+    once: each post keeps only its query-term tokens, the posts holding any
+    are written to a run folder, and N and the total length are observed
+    over all posts in the same pass.
     """
-    n_docs, avgdl = stats
     wanted = sorted(set(terms))
-    postings = index.postings.where(F.col("term").isin(wanted))
+    if index.source is None:
+        return index.postings.where(F.col("term").isin(wanted)), corpus_stats(index)
+    spark = index.source.sparkSession
+    analysed = index.source.select("seq", positioned_terms("text").alias("t")).select(
+        "seq",
+        F.size("t").cast("int").alias("dl"),
+        F.filter("t", lambda x: x["term"].isin(wanted)).alias("m"),
+    )
+    corpus = Observation("corpus")
+    observed = analysed.observe(
+        corpus,
+        F.count_if(F.col("dl") > 0).alias("n"),
+        F.sum(F.when(F.col("dl") > 0, F.col("dl"))).alias("total"),
+    )
+    out = new_run_folder(spark, "query-terms")
+    observed.where(F.size("m") > 0).write.parquet(out)
+    metrics = corpus.get
+    n = float(metrics["n"] or 0)
+    stats = (n, float(metrics["total"] or 0) / n if n else 0.0)
+    matched = spark.read.parquet(out).select("seq", "dl", F.inline("m"))
+    postings = matched.groupBy("term", "seq").agg(
+        F.count("*").cast("int").alias("tf"),
+        F.sort_array(F.collect_list(F.col("pos").cast("int"))).alias("positions"),
+        F.first("dl").alias("dl"),
+    )
+    return postings, stats
+
+
+def term_contributions(
+    index: Index, terms: list[str], stats: tuple[float, float] | None = None
+) -> tuple[DataFrame, tuple[float, float]]:
+    """Postings of ``terms`` with df, idf and the BM25 contribution ``w``,
+    and the corpus statistics used."""
+    postings, view_stats = term_view(index, terms)
+    stats = stats or view_stats
+    return contributions(postings, stats), stats
+
+
+def contributions(postings: DataFrame, stats: tuple[float, float]) -> DataFrame:
+    """BM25 contribution ``w`` of each posting (with df and idf of its term)."""
+    n_docs, avgdl = stats
     dfs = postings.groupBy("term").agg(F.count("*").alias("df"))
     # one row per query term: a proven bound
     with_df = postings.join(F.broadcast(dfs), "term")
@@ -125,9 +167,8 @@ def search_terms(index: Index, text: str, stats: tuple[float, float] | None = No
 def search_term_list(index: Index, terms: list[str], stats: tuple[float, float] | None = None) -> DataFrame:
     if not terms:
         return _empty_matches(index)
-    stats = stats or corpus_stats(index)
     weights = Counter(terms)
-    contrib = term_contributions(index, terms, stats)
+    contrib, _ = term_contributions(index, terms, stats)
     return contrib.groupBy("seq").agg(
         _round(F.sum(F.col("w") * F.element_at(_weight_map(weights), F.col("term")))).alias("score")
     )
@@ -155,10 +196,11 @@ def search_boolean(
     not_t = sorted(set(query_terms(spark, must_not)))
     if not must_t and not should_t:
         return _empty_matches(index)
-    stats = stats or corpus_stats(index)
     weights = Counter(must_t) + Counter(should_t)
     need = sorted(set(must_t))
-    contrib = term_contributions(index, must_t + should_t, stats)
+    postings, view_stats = term_view(index, must_t + should_t + not_t)
+    scored_terms = sorted(set(must_t + should_t))
+    contrib = contributions(postings.where(F.col("term").isin(scored_terms)), stats or view_stats)
     is_must = F.col("term").isin(need) if need else F.lit(False)
     grouped = contrib.groupBy("seq").agg(
         _round(F.sum(F.col("w") * F.element_at(_weight_map(weights), F.col("term")))).alias("score"),
@@ -168,7 +210,7 @@ def search_boolean(
         grouped = grouped.where(F.col("n_must") == len(need))
     matches = grouped.select("seq", "score")
     if not_t:
-        excluded = index.postings.where(F.col("term").isin(not_t)).select("seq")
+        excluded = postings.where(F.col("term").isin(not_t)).select("seq")
         matches = matches.join(excluded, "seq", "left_anti")
     return matches
 
@@ -181,13 +223,12 @@ def search_boosted(
     a_t, b_t = query_terms(spark, a), query_terms(spark, b)
     if not a_t and not b_t:
         return _empty_matches(index)
-    stats = stats or corpus_stats(index)
     weights: dict[str, float] = {}
     for t, c in Counter(a_t).items():
         weights[t] = weights.get(t, 0.0) + factor * c
     for t, c in Counter(b_t).items():
         weights[t] = weights.get(t, 0.0) + c
-    contrib = term_contributions(index, a_t + b_t, stats)
+    contrib, _ = term_contributions(index, a_t + b_t, stats)
     return contrib.groupBy("seq").agg(
         _round(F.sum(F.col("w") * F.element_at(_weight_map(weights), F.col("term")))).alias("score")
     )
@@ -200,12 +241,11 @@ def boost(matches: DataFrame, factor: float) -> DataFrame:
 # ---------------------------------------------------- phrase and proximity --
 
 
-def _phrase_candidates(index: Index, q: list[tuple[str, int]]) -> DataFrame:
+def _phrase_candidates(postings: DataFrame, q: list[tuple[str, int]]) -> DataFrame:
     """Posts holding every distinct query term: seq, dl, m (term -> positions)."""
     distinct = sorted({t for t, _ in q})
-    p = index.postings.where(F.col("term").isin(distinct))
     return (
-        p.groupBy("seq")
+        postings.groupBy("seq")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("term", "positions"))).alias("m"),
             F.first("dl").alias("dl"),
@@ -215,14 +255,10 @@ def _phrase_candidates(index: Index, q: list[tuple[str, int]]) -> DataFrame:
     )
 
 
-def _idf_sum(index: Index, q: list[tuple[str, int]], n_docs: float) -> float:
+def _idf_sum(postings: DataFrame, q: list[tuple[str, int]], n_docs: float) -> float:
+    """Summed idf of the query terms (one small row per distinct term)."""
     terms = [t for t, _ in q]
-    rows = (
-        index.postings.where(F.col("term").isin(sorted(set(terms))))
-        .groupBy("term")
-        .agg(F.count("*").alias("df"))
-        .collect()
-    )
+    rows = postings.groupBy("term").agg(F.count("*").alias("df")).collect()
     dfs = {r["term"]: r["df"] for r in rows}
     return sum(idf_value(dfs.get(t, 0), n_docs) for t in terms)
 
@@ -242,7 +278,8 @@ def search_phrase(index: Index, text: str, stats: tuple[float, float] | None = N
     q = analyze_query(spark, text)
     if not q:
         return _empty_matches(index)
-    stats = stats or corpus_stats(index)
+    postings, view_stats = term_view(index, [t for t, _ in q])
+    stats = stats or view_stats
     t0, q0 = q[0]
     m = F.col("m")
 
@@ -251,8 +288,8 @@ def search_phrase(index: Index, text: str, stats: tuple[float, float] | None = N
         return reduce(lambda a, b: a & b, conds, F.lit(True))
 
     freq = F.size(F.filter(F.element_at(m, t0), at_all)).cast("double")
-    cands = _phrase_candidates(index, q).withColumn("f", freq).where(F.col("f") > 0)
-    idf_total = _idf_sum(index, q, stats[0])
+    cands = _phrase_candidates(postings, q).withColumn("f", freq).where(F.col("f") > 0)
+    idf_total = _idf_sum(postings, q, stats[0])
     return cands.select("seq", _phrase_score(F.col("f"), idf_total, stats[1]).alias("score"))
 
 
@@ -271,10 +308,11 @@ def search_near(
     q = analyze_query(spark, text)
     if not q:
         return _empty_matches(index)
-    stats = stats or corpus_stats(index)
+    postings, view_stats = term_view(index, [t for t, _ in q])
+    stats = stats or view_stats
     t0, q0 = q[0]
     others = q[1:]
-    cands = _phrase_candidates(index, q)
+    cands = _phrase_candidates(postings, q)
     cands = cands.withColumn("s0", F.transform(F.element_at("m", t0), lambda x: x - F.lit(q0)))
     def shift_by(offset: int):
         return lambda x: x - F.lit(offset)
@@ -314,7 +352,7 @@ def search_near(
         + F.when(d.isNotNull() & (d <= slop), F.lit(1.0) / (F.lit(1.0) + d)).otherwise(F.lit(0.0)),
     )
     scored = cands.withColumn("f", freq).where(F.col("f") > 0)
-    idf_total = _idf_sum(index, q, stats[0])
+    idf_total = _idf_sum(postings, q, stats[0])
     return scored.select("seq", _phrase_score(F.col("f"), idf_total, stats[1]).alias("score"))
 
 

@@ -204,3 +204,10 @@ def test_stored_index_answers_like_derived(spark, tmp_path):
         stored = sorted(map(tuple, job(spark, tables, index_path=path).collect()))
         derived = sorted(map(tuple, job(spark, tables).collect()))
         assert stored == derived, job.__name__
+
+
+def test_pattern_and_range_dispatch(index):
+    assert scores(sx.search_pattern(index, "rid", "prefix")) == scores(sx.search_prefix(index, "rid"))
+    assert scores(sx.search_range(index, "cheap", "city")) == scores(sx.search_term_range(index, "cheap", "city"))
+    assert set(scores(sx.search_range(index, "2", "4", field="id"))) == {2, 3, 4}
+    assert set(scores(sx.search_range(index, "2", "4", False, field="id"))) == {3}
