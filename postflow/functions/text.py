@@ -44,7 +44,7 @@ def lower_cp(c: Column | str) -> Column:
     becomes 'ς', a dotted capital I becomes two code points); mapping those
     two letters first gives the simple per-code-point result.
     """
-    return F.lower(F.translate(_col(c), "İΣ", "iσ"))
+    return F.lower(F.replace(F.replace(_col(c), F.lit("İ"), F.lit("i")), F.lit("Σ"), F.lit("σ")))
 
 
 def words(c: Column | str) -> Column:

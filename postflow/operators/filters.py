@@ -154,11 +154,12 @@ def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
     words); qualifying posts are ranked newest first (then higher seq) and
     cut at ``max_posts`` when it is above zero.
 
-    Each criteria row is joined to posts on one equality key so no join is a
-    cross product: the author when set; else its longest keyword against
-    each distinct post word; else each UTC day of its range (open ends are
-    closed at the data's first and last day). The criteria side is small and
-    broadcast behind a size check, so posts are never shuffled for the join.
+    Each criteria row is joined to posts on one equality key, so no join is
+    a cross product: the author when set; else its longest keyword (posts
+    offer each distinct word); else each UTC day of its range (open ends are
+    closed at the data's first and last day). All three kinds are tagged keys
+    of one join, so posts are read and analysed once; the criteria side is
+    small and broadcast behind a size check, so posts are never shuffled.
     """
     c = criteria.select(
         "crawl_id",
@@ -178,41 +179,44 @@ def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
         F.coalesce(F.to_date("created_at"), F.lit(NO_DAY)).alias("p_day"),
     )
     has_words = F.col("c_words").isNotNull() & (F.size("c_words") > 0)
-
-    by_author = c.where(F.col("c_author").isNotNull())
-    a = p.join(bounded_broadcast(by_author), p["p_author"] == by_author["c_author"])
-
     # the longest keyword (then the smallest) is the join key: long words are usually rare
-    longest = F.array_sort(
-        "c_words",
-        lambda a, b: F.when(F.length(a) > F.length(b), -1)
-        .when(F.length(a) < F.length(b), 1)
-        .when(a < b, -1)
-        .when(a > b, 1)
-        .otherwise(0),
+    longest = F.element_at(
+        F.array_sort(
+            "c_words",
+            lambda a, b: F.when(F.length(a) > F.length(b), -1)
+            .when(F.length(a) < F.length(b), 1)
+            .when(a < b, -1)
+            .when(a > b, 1)
+            .otherwise(0),
+        ),
+        1,
     )
-    by_word = c.where(F.col("c_author").isNull() & has_words).withColumn("key", F.element_at(longest, 1))
-    pw = p.withColumn("key", F.explode("p_words"))
-    b = pw.join(bounded_broadcast(by_word), "key").drop("key")
-
-    by_day = c.where(F.col("c_author").isNull() & ~has_words)
     real_day = F.when(F.col("p_day") != F.lit(NO_DAY), F.col("p_day"))
     bounds = p.agg(F.min(real_day).alias("lo"), F.max(real_day).alias("hi")).first()
-    if bounds["lo"] is not None:
-        start = F.coalesce(F.col("c_since"), F.lit(bounds["lo"]))
-        stop = F.coalesce(F.date_sub(F.col("c_until"), 1), F.lit(bounds["hi"]))
-        in_range = F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<date>"))
-        unbounded = F.col("c_since").isNull() & F.col("c_until").isNull()
-        no_day = F.when(unbounded, F.array(F.lit(NO_DAY))).otherwise(F.array().cast("array<date>"))
-        days = by_day.withColumn("p_day", F.explode(F.concat(in_range, no_day)))
-        d = p.join(bounded_broadcast(days), "p_day")
-    else:
-        d = None
+    lo = bounds["lo"] or NO_DAY
+    hi = bounds["hi"] or NO_DAY
+    start = F.coalesce(F.col("c_since"), F.lit(lo))
+    stop = F.coalesce(F.date_sub(F.col("c_until"), 1), F.lit(hi))
+    no_days = F.array().cast("array<date>")
+    in_range = F.when(start <= stop, F.sequence(start, stop)).otherwise(no_days)
+    unbounded = F.col("c_since").isNull() & F.col("c_until").isNull()
+    days = F.concat(in_range, F.when(unbounded, F.array(F.lit(NO_DAY))).otherwise(no_days))
+    criteria_keys = F.when(F.col("c_author").isNotNull(), F.array(F.concat(F.lit("a:"), "c_author"))).when(
+        has_words, F.array(F.concat(F.lit("w:"), longest))
+    ).otherwise(F.transform(days, lambda d: F.concat(F.lit("d:"), d.cast("string"))))
+    keyed_criteria = c.select("*", F.explode(criteria_keys).alias("key"))
+    post_keys = F.concat(
+        F.array_compact(F.array(F.concat(F.lit("a:"), "p_author"))),
+        F.array(F.concat(F.lit("d:"), F.col("p_day").cast("string"))),
+        F.transform("p_words", lambda w: F.concat(F.lit("w:"), w)),
+    )
+    # explode_outer and a filter above it: a plain explode would get an
+    # inferred filter that analyses every text a second time
+    keyed_posts = p.select("*", F.explode_outer(post_keys).alias("key")).where(F.col("key").isNotNull())
+    pairs = keyed_posts.join(bounded_broadcast(keyed_criteria), "key")
 
     cols = ["crawl_id", "c_author", "c_since", "c_until", "c_words", "c_max", "seq", "id", "created_at", "p_author", "p_words"]
-    pairs = a.select(*cols).unionByName(b.select(*cols))
-    if d is not None:
-        pairs = pairs.unionByName(d.select(*cols))
+    pairs = pairs.select(*cols)
     ok = (
         (F.col("c_author").isNull() | (F.col("p_author") == F.col("c_author")))
         & (F.col("c_since").isNull() | (F.col("created_at") >= utc_day_start(F.col("c_since"))))

@@ -32,6 +32,8 @@ K1 = 1.2
 B = 0.75
 DEFAULT_TOP = 20
 FUZZY_MAX_TERMS = 50
+# Query vocabularies up to this size are matched in one analysis pass.
+MAX_VIEW_TERMS = 100_000
 
 
 # ---------------------------------------------------------------- scoring --
@@ -569,8 +571,6 @@ def search_many(
     cut to k is a row_number filter that Spark applies per partition before
     the shuffle, so no query's matches gather in one task.
     """
-    stats = corpus_stats(index)
-    n_docs, avgdl = stats
     req = requests.select(
         F.col(key_col).alias("_key"),
         F.transform(positioned_terms(text_col), lambda x: x["term"]).alias("terms"),
@@ -581,12 +581,19 @@ def search_many(
         .groupBy("qkey", "term")
         .agg(F.count("*").alias("mult"))
     )
-    vocab = bounded_broadcast(qterms.select("term").distinct())
-    postings = index.postings.join(vocab, "term", "left_semi")
-    dfs = postings.groupBy("term").agg(F.count("*").alias("df"))
-    contrib = postings.join(dfs, "term").withColumn(
-        "w", bm25(F.col("tf"), F.col("dl"), idf(F.col("df"), n_docs), avgdl)
-    )
+    vocab = qterms.select("term").distinct()
+    listed = vocab.limit(MAX_VIEW_TERMS + 1).collect()
+    if len(listed) <= MAX_VIEW_TERMS:
+        # a bounded vocabulary: one analysis pass gives its postings and the statistics
+        postings, stats = term_view(index, [r["term"] for r in listed])
+        contrib = contributions(postings, stats)
+    else:
+        stats = corpus_stats(index)
+        postings = index.postings.join(vocab, "term", "left_semi")
+        dfs = postings.groupBy("term").agg(F.count("*").alias("df"))
+        contrib = postings.join(dfs, "term").withColumn(
+            "w", bm25(F.col("tf"), F.col("dl"), idf(F.col("df"), stats[0]), stats[1])
+        )
     scored = (
         contrib.join(bounded_broadcast(qterms), "term")
         .groupBy("qkey", "seq")
