@@ -528,14 +528,18 @@ def search_fuzzy(
     contribution by w, all with the largest df among the kept terms."""
     spark = index.docs.sparkSession
     q = spark.range(1).select(lower_cp(F.lit(term)).alias("q")).first()["q"]
-    stats = stats or corpus_stats(index)
-    n_docs, avgdl = stats
-    kept = fuzzy_terms(index, q, max_edits).select("term", "w", "df")
-    kept = kept.withColumn("df_max", F.max("df").over(Window.partitionBy()))
     # at most FUZZY_MAX_TERMS rows: a proven bound
-    p = index.postings.join(F.broadcast(kept), "term")
-    w = F.col("w") * bm25(F.col("tf"), F.col("dl"), idf(F.col("df_max"), n_docs), avgdl)
-    return p.groupBy("seq").agg(_round(F.sum(w)).alias("score"))
+    kept = fuzzy_terms(index, q, max_edits).select("term", "w", "df").collect()
+    if not kept:
+        return _empty_matches(index)
+    weight = {r["term"]: float(r["w"]) for r in kept}
+    df_max = max(int(r["df"]) for r in kept)
+    postings, view_stats = term_view(index, sorted(weight))
+    n_docs, avgdl = stats or view_stats
+    w = F.element_at(_weight_map(weight), F.col("term")) * bm25(
+        F.col("tf"), F.col("dl"), F.lit(idf_value(df_max, n_docs)), avgdl
+    )
+    return postings.groupBy("seq").agg(_round(F.sum(w)).alias("score"))
 
 
 # ------------------------------------------------------------- ranking --

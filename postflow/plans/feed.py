@@ -22,15 +22,17 @@ def split_landed(statuses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return statuses.where(is_post()), statuses.where(~F.coalesce(is_post(), F.lit(False)))
 
 
-def set_aside_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many landed rows were set aside, by kind and reason."""
+def landed_set_aside_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many landed rows were set aside, by kind and reason: notices, and
+    statuses lacking an id or a text."""
+    prepare(spark)
     _, aside = split_landed(read_table(spark, tables_dir, "statuses"))
     reason = (
         F.when(F.col("kind") != "status", F.lit("notice"))
         .when(F.col("id").isNull(), F.lit("no id"))
         .otherwise(F.lit("no text"))
     )
-    return aside.groupBy("kind", reason.alias("reason")).count()
+    return aside.groupBy("kind", reason.alias("reason")).agg(F.count("*").alias("n_rows"))
 
 
 def read_landed_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,3 +217,9 @@ REPEATED_STATUS_IDS_SQL = (
     f"WITH {POSTS_SQL} SELECT id, count(*) AS n_deliveries, min(seq) AS first_seq, max(seq) AS last_seq, "
     "count(DISTINCT text) = 1 AS same_text FROM posts GROUP BY id HAVING count(*) >= 2"
 )
+
+LANDED_SET_ASIDE_COUNTS_SQL = (
+    "SELECT kind, CASE WHEN kind <> 'status' THEN 'notice' WHEN id IS NULL THEN 'no id' ELSE 'no text' END "
+    "AS reason, count(*) AS n_rows FROM statuses "
+    "WHERE NOT coalesce(kind = 'status' AND id IS NOT NULL AND text IS NOT NULL, false) GROUP BY 1, 2"
+)

@@ -94,6 +94,20 @@ def run_topic_to_store(
     return run
 
 
+REJECT_SCHEMA = "topic string, partition int, offset long, timestamp timestamp, value string, reason string"
+
+
+def topic_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined records of both topic streams into the store: per topic and
+    reason, the distinct records and the rows set aside."""
+    prepare(spark)
+    run = run_topic_to_store(spark, tables_dir, ("live", "archive"))
+    rejects = spark.read.schema(REJECT_SCHEMA).parquet(f"{run}/rejects/writer=*/batch_id=*")
+    return rejects.groupBy("topic", "reason").agg(
+        F.count_distinct("partition", "offset").alias("n_records"), F.count("*").alias("n_rows")
+    )
+
+
 def live_topic_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     run = run_topic_to_store(spark, tables_dir, ("live",))

@@ -115,3 +115,16 @@ def test_crawl_to_documents_matches_posts(spark, sf001):
         options.setdefault(p["id"], set()).add((p["username"], p["hashtags"], p["time_of_day"], p["text"]))
     for i, d in docs.items():
         assert (d["username"], d["hastag"], d["waktu"], d["text"]) in options[i]
+
+
+def test_topic_rejects_match_batch_decoding(spark, sf001):
+    got = {(r["topic"], r["reason"]): (r["n_records"], r["n_rows"]) for r in store_jobs.topic_rejects_by_reason(spark, sf001).collect()}
+    records = store_jobs.read_table(spark, sf001, "topic_records")
+    bad = store_jobs.decode_topic(records).where(~F.col("good"))
+    exp = {
+        (r["topic"], r["reason"]): (r["n_records"], r["n_rows"])
+        for r in bad.groupBy("topic", "reason")
+        .agg(F.count_distinct("partition", "offset").alias("n_records"), F.count("*").alias("n_rows"))
+        .collect()
+    }
+    assert got == exp
