@@ -10,6 +10,7 @@ so Parquet row-group statistics let a term lookup skip most of the table.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,38 +84,53 @@ def clustered_docs(docs: DataFrame) -> DataFrame:
 
 
 def append_index(path: str, posts: DataFrame, batch: str | int) -> None:
-    """Add one batch of posts to the index at ``path``; never rewrites other batches.
+    """Add one batch of posts to the index at ``path``; nothing is rewritten.
 
-    Each batch owns ``postings/batch=<b>`` and ``docs/batch=<b>``, overwritten
-    as a whole, so replaying a batch changes nothing. Postings are written
-    first, then docs, then a commit marker; readers only use committed
-    batches, so they never see half a batch.
+    Each call writes postings, then docs, into new folders
+    ``postings/batch=<b>/attempt=<a>`` and ``docs/batch=<b>/attempt=<a>``, and
+    then appends a commit record (batch, attempt). Readers use one committed
+    attempt per batch, so a replayed batch changes nothing and a reader never
+    sees half a batch.
     """
     spark = posts.sparkSession
     index = build_index(posts)
-    clustered_postings(index.postings).write.mode("overwrite").parquet(f"{path}/postings/batch={batch}")
-    clustered_docs(index.docs).write.mode("overwrite").parquet(f"{path}/docs/batch={batch}")
-    spark.range(1).select(F.current_timestamp().alias("committed_at")).write.mode("overwrite").parquet(
-        f"{path}/commits/batch={batch}"
-    )
+    attempt = f"a{uuid.uuid4().hex}"
+    clustered_postings(index.postings).write.parquet(f"{path}/postings/batch={batch}/attempt={attempt}")
+    clustered_docs(index.docs).write.parquet(f"{path}/docs/batch={batch}/attempt={attempt}")
+    spark.range(1).select(
+        F.lit(str(batch)).alias("batch"), F.lit(attempt).alias("attempt"), F.current_timestamp().alias("committed_at")
+    ).write.mode("append").parquet(f"{path}/commits")
+
+
+def committed_attempts(spark: SparkSession, path: str) -> DataFrame:
+    """(batch, attempt): the newest committed attempt of every batch."""
+    commits = spark.read.parquet(f"{path}/commits")
+    return commits.groupBy("batch").agg(F.max_by("attempt", "committed_at").alias("attempt"))
+
+
+def _committed(df: DataFrame, attempts: DataFrame) -> DataFrame:
+    keyed = df.withColumn("batch", F.col("batch").cast("string")).withColumn("attempt", F.col("attempt").cast("string"))
+    return keyed.join(F.broadcast(attempts), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
 def read_index(spark: SparkSession, path: str) -> Index:
-    """The committed batches of an appended index, read as one index."""
-    commits = spark.read.parquet(f"{path}/commits").select("batch").distinct()
-    docs = spark.read.parquet(f"{path}/docs").join(commits, "batch", "left_semi").drop("batch")
-    postings = spark.read.parquet(f"{path}/postings").join(commits, "batch", "left_semi").drop("batch")
+    """The committed batches of an appended index, read as one index.
+
+    The commit log has one row per committed batch attempt, so it is small
+    and broadcast; batch and attempt are partition columns of the tables.
+    """
+    attempts = committed_attempts(spark, path)
+    docs = _committed(spark.read.parquet(f"{path}/docs"), attempts)
+    postings = _committed(spark.read.parquet(f"{path}/postings"), attempts)
     return Index(docs, postings)
 
 
 def write_index(index: Index, path: str) -> None:
     """Write a whole index as one committed batch."""
-    spark = index.docs.sparkSession
-    clustered_postings(index.postings).write.mode("overwrite").parquet(f"{path}/postings/batch=0")
-    clustered_docs(index.docs).write.mode("overwrite").parquet(f"{path}/docs/batch=0")
-    spark.range(1).select(F.current_timestamp().alias("committed_at")).write.mode("overwrite").parquet(
-        f"{path}/commits/batch=0"
-    )
+    source = index.source
+    if source is None:
+        raise ValueError("write_index needs an index derived from posts")
+    append_index(path, source, 0)
 
 
 def term_statistics(postings: DataFrame) -> DataFrame:

@@ -147,7 +147,7 @@ def archive_crawl_to_documents(spark: SparkSession, tables_dir: str) -> DataFram
     base = new_run_folder(spark, "archive-run")
     pages, criteria = _tables(spark, tables_dir)
     run = crawl(spark, pages, criteria)
-    run.read.where(~F.col("good")).select("crawl_id", "page_no").write.mode("overwrite").parquet(
+    run.read.where(~F.col("good")).select("crawl_id", "page_no").write.parquet(
         f"{base}/rejected_pages"
     )
     publish_posts(spark, run.posts, f"{base}/topics")

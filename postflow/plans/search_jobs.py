@@ -64,7 +64,7 @@ def index_docs(spark: SparkSession, tables_dir: str, out: str | None = None) ->
     prepare(spark)
     out = out or new_run_folder(spark, "index-docs")
     docs = ix.index_docs(read_posts(spark, tables_dir))
-    ix.clustered_docs(docs).write.mode("overwrite").parquet(out)
+    ix.clustered_docs(docs).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -73,7 +73,7 @@ def index_postings(spark: SparkSession, tables_dir: str, out: str | None = None)
     prepare(spark)
     out = out or new_run_folder(spark, "index-postings")
     postings = ix.index_postings(read_posts(spark, tables_dir))
-    ix.clustered_postings(postings).write.mode("overwrite").parquet(out)
+    ix.clustered_postings(postings).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -94,7 +94,20 @@ def run_topic_to_store(
     return run
 
 
-REJECT_SCHEMA = "topic string, partition int, offset long, timestamp timestamp, value string, reason string"
+REJECT_SCHEMA = (
+    "topic string, partition int, offset long, timestamp timestamp, value string, reason string, "
+    "writer string, batch_id string, attempt string"
+)
+
+
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """Quarantined records, one attempt per (writer, batch): a replayed batch
+    writes a second, equal attempt."""
+    rejects = spark.read.schema(REJECT_SCHEMA).option("basePath", path).parquet(
+        f"{path}/writer=*/batch_id=*/attempt=*"
+    )
+    first = rejects.groupBy("writer", "batch_id").agg(F.min("attempt").alias("attempt"))
+    return rejects.join(F.broadcast(first), ["writer", "batch_id", "attempt"], "left_semi")
 
 
 def topic_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +115,7 @@ def topic_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     reason, the distinct records and the rows set aside."""
     prepare(spark)
     run = run_topic_to_store(spark, tables_dir, ("live", "archive"))
-    rejects = spark.read.schema(REJECT_SCHEMA).parquet(f"{run}/rejects/writer=*/batch_id=*")
+    rejects = read_rejects(spark, f"{run}/rejects")
     return rejects.groupBy("topic", "reason").agg(
         F.count_distinct("partition", "offset").alias("n_records"), F.count("*").alias("n_rows")
     )
@@ -162,7 +175,7 @@ def archive_store_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     marking the documents this run added."""
     prepare(spark)
     collection = f"{new_run_folder(spark, 'collection')}"
-    read_table(spark, tables_dir, "exported_docs").write.mode("overwrite").parquet(f"{collection}/run=initial")
+    read_table(spark, tables_dir, "exported_docs").write.parquet(f"{collection}/run=initial")
     export_store(spark, read_table(spark, tables_dir, "store_cells"), collection)
     all_docs = read_collection(spark, collection)
     return all_docs.select(

@@ -2,10 +2,11 @@
 
 A store is a folder of Parquet cell files with the columns row_key, family,
 qualifier, value, version_timestamp, version_partition, version_offset. Each
-writer owns ``writer=<name>/batch_id=<n>`` folders and overwrites a whole
-folder per batch, so replaying a batch changes nothing. Reads resolve every
-cell to its greatest version (timestamp, then partition, then offset), so a
-later write supersedes a cell and leaves the row's other cells alone.
+writer appends to ``writer=<name>/batch_id=<n>`` folders and never rewrites
+a file. Reads resolve every cell to its greatest version (timestamp, then
+partition, then offset), so a later write supersedes a cell and leaves the
+row's other cells alone, and a replayed batch (the same cells again)
+changes nothing.
 
 A collection is a folder of document files ``run=<id>``; inserting skips
 documents whose ``_id`` is already there.
@@ -23,10 +24,12 @@ DOC_COLUMNS = ["_id", "username", "hastag", "waktu", "text"]
 
 
 def upsert_cells(cells: DataFrame, path: str, writer: str, batch_id: int) -> None:
-    """Write one batch of cells; a rerun of the same batch replaces its own files."""
-    cells.select(*CELL_COLUMNS).write.mode("overwrite").parquet(
-        f"{path.rstrip('/')}/writer={writer}/batch_id={batch_id}"
-    )
+    """Append one batch of cells under ``writer=<w>/batch_id=<n>``.
+
+    Nothing is rewritten. A replayed batch appends the same cells again,
+    which changes no resolved value: copies share value and version.
+    """
+    cells.select(*CELL_COLUMNS).write.mode("append").parquet(f"{path.rstrip('/')}/writer={writer}/batch_id={batch_id}")
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
@@ -46,7 +49,7 @@ def insert_documents(docs: DataFrame, path: str, run_id: str, existing: DataFram
         existing = read_collection(spark, path)
     new = docs.select(*DOC_COLUMNS).join(existing.select("_id"), "_id", "left_anti")
     target = f"{path.rstrip('/')}/run={run_id}"
-    new.write.mode("overwrite").parquet(target)
+    new.write.parquet(target)
     return spark.read.parquet(target)
 
 

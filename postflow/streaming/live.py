@@ -64,9 +64,9 @@ def stream_to_index(
     """Make each tracked status searchable as it arrives.
 
     Every micro-batch is appended to the index as batch ``<batch_id>``
-    (postings, then docs, then the commit marker); a replayed batch
-    overwrites its own folders, and the checkpoint resumes after the last
-    committed batch.
+    (postings, then docs, then the commit record); a replayed batch adds a
+    new attempt of which readers use one, and the checkpoint resumes after
+    the last committed batch.
     """
     kept = tracked(statuses, phrase_rows(phrases)).select("seq", "id", "text")
 
@@ -84,7 +84,8 @@ def stream_to_index(
 
 def _upsert_updates(out: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        # append: a replayed batch writes the same updated counts again
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{out}/batch_id={batch_id}")
 
     return run
 
@@ -151,7 +152,7 @@ def preview_stream(records: DataFrame, n: int = 1, out: str | None = None, check
         first = batch.limit(n)
         first.show(n, truncate=False)
         if out:
-            first.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+            first.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
                 f"{out}/batch_id={batch_id}"
             )
 
@@ -182,7 +183,7 @@ def tail_values(records: DataFrame, after: dict[int, int] | None = None, out: st
         for row in batch.select("value").toLocalIterator():
             print(row["value"])
         if out:
-            batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+            batch.write.mode("append").parquet(f"{out}/batch_id={batch_id}")
 
     w = values.writeStream.foreachBatch(run).trigger(**(trigger or {"processingTime": "100 milliseconds"}))
     if checkpoint:

@@ -1,14 +1,18 @@
 """Topic streams into the keyed store.
 
 Each micro-batch is decoded once (persisted, since it feeds two outputs),
-good messages become cells upserted under the batch's own folder, and bad
-ones go to a reject table with a reason. Both writes overwrite folders named
-by the batch id, so a batch replayed after a failure changes nothing, and
-the checkpoint resumes the source where the last committed batch ended.
+good messages become cells appended under the batch's folder, and bad ones
+go to a reject table with a reason, one folder per attempt. Nothing is
+rewritten: a batch replayed after a failure appends cells equal to those
+already there (which resolve to the same values), readers of rejects keep
+one attempt per batch, and the checkpoint resumes the source where the last
+committed batch ended.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,8 +45,7 @@ def upsert_batch(records: DataFrame, layout: str, store: str, rejects: str, writ
         (
             decoded.where(~F.col("good"))
             .select("topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("value"), "reason")
-            .write.mode("overwrite")
-            .parquet(f"{rejects.rstrip('/')}/writer={writer}/batch_id={batch_id}")
+            .write.parquet(f"{rejects.rstrip('/')}/writer={writer}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
         )
     finally:
         decoded.unpersist()
