@@ -89,11 +89,18 @@ def extract_posts(read: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def page_post_counts(read: DataFrame, items: DataFrame) -> DataFrame:
-    """read pages with n_posts, the number of post items on each."""
+    """One small row per page: crawl_id, page_no, good, n_posts (post items on it).
+
+    It is checkpointed, because finding each crawl's first ending page joins
+    it with an aggregate of itself; the page bodies are parsed and the items
+    extracted once.
+    """
     counts = items.groupBy("crawl_id", "page_no").agg(F.count("*").cast("int").alias("n_posts"))
-    return read.join(counts, ["crawl_id", "page_no"], "left").withColumn(
+    pages = read.select("crawl_id", "page_no", "good")
+    joined = pages.join(counts, ["crawl_id", "page_no"], "left").withColumn(
         "n_posts", F.coalesce(F.col("n_posts"), F.lit(0))
     )
+    return checkpoint(joined)
 
 
 def counting_pages(pages_with_counts: DataFrame) -> DataFrame:
