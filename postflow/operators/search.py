@@ -566,14 +566,78 @@ def search_top(index: Index, text: str, k: int = DEFAULT_TOP) -> DataFrame:
     return rank_hits(fetch_hits(index, top)).select("rank", "id", "value", "score")
 
 
+# Safety margin of the pruning bound, above the rounding of scores to 6 places.
+PRUNE_MARGIN = 1e-5
+
+
+def exhaustive_scores(contrib: DataFrame, qterms: DataFrame) -> DataFrame:
+    """(qkey, seq, score) for every post holding any term of each query."""
+    return (
+        contrib.join(qterms, "term")
+        .groupBy("qkey", "seq")
+        .agg(_round(F.sum(F.col("w") * F.col("mult"))).alias("score"))
+    )
+
+
+def pruned_scores(contrib: DataFrame, qterms: DataFrame, k: int) -> DataFrame:
+    """(qkey, seq, score) for every post that can reach a query's top k.
+
+    Exact pruning in the MaxScore manner. A term's bound is its multiplicity
+    times its largest contribution. The k-th best partial score among posts
+    holding the query's strongest term is a lower bound theta of the k-th
+    best full score. The weakest terms whose bounds add up to less than
+    theta cannot lift a post that holds none of the other (essential) terms
+    into the top k, so only posts holding an essential term are scored, over
+    all the query's terms. Common words with tiny idf are then never
+    expanded across every post that holds them. Queries with fewer than k
+    posts holding their strongest term keep every term essential.
+    """
+    c = contrib.select("term", "seq", "w")
+    upper = c.groupBy("term").agg(F.max("w").alias("u"))
+    # one row per query vocabulary term, and per (query, term): proven bounds
+    qt = qterms.join(F.broadcast(upper), "term").withColumn("bound", F.col("mult") * F.col("u"))
+    strongest = Window.partitionBy("qkey").orderBy(F.desc("bound"), F.asc("term"))
+    top = qt.withColumn("_r", F.row_number().over(strongest)).where(F.col("_r") == 1).select("qkey", "term", "mult")
+    partial = c.join(F.broadcast(top), "term").select("qkey", "seq", (F.col("w") * F.col("mult")).alias("p"))
+    kth = Window.partitionBy("qkey").orderBy(F.desc("p"), F.asc("seq"))
+    theta = (
+        partial.withColumn("_n", F.row_number().over(kth))
+        .where(F.col("_n") <= k)
+        .groupBy("qkey")
+        .agg(F.count("*").alias("_c"), F.min("p").alias("_p"))
+        .select("qkey", F.when(F.col("_c") >= k, F.col("_p")).otherwise(F.lit(0.0)).alias("theta"))
+    )
+    weakest_first = (
+        Window.partitionBy("qkey").orderBy(F.asc("bound"), F.desc("term")).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    with_cum = qt.join(theta, "qkey", "left").withColumn("_cum", F.sum("bound").over(weakest_first))
+    essential = with_cum.where(
+        F.col("theta").isNull() | (F.col("_cum") >= F.col("theta") - F.lit(PRUNE_MARGIN))
+    ).select("qkey", "term")
+    candidates = c.join(F.broadcast(essential), "term").select("qkey", "seq").distinct()
+    pairs = candidates.join(F.broadcast(qterms.select("qkey", "term", "mult")), "qkey")
+    return (
+        pairs.join(c, ["term", "seq"])
+        .groupBy("qkey", "seq")
+        .agg(_round(F.sum(F.col("w") * F.col("mult"))).alias("score"))
+    )
+
+
 def search_many(
-    index: Index, requests: DataFrame, k: int = DEFAULT_TOP, text_col: str = "query_text", key_col: str = "request_id"
+    index: Index,
+    requests: DataFrame,
+    k: int = DEFAULT_TOP,
+    text_col: str = "query_text",
+    key_col: str = "request_id",
+    prune: bool = True,
 ) -> DataFrame:
     """Answer a table of requests in one job: key, rank, seq, id, score.
 
-    Requests with the same analysed term list share one scoring; the per-query
-    cut to k is a row_number filter that Spark applies per partition before
-    the shuffle, so no query's matches gather in one task.
+    Requests with the same analysed term list share one scoring; with a
+    bounded query vocabulary, posts that cannot reach a query's top k are
+    pruned exactly (``pruned_scores``). The per-query cut to k is a
+    row_number filter that Spark applies per partition before the shuffle,
+    so no query's matches gather in one task.
     """
     req = requests.select(
         F.col(key_col).alias("_key"),
@@ -591,6 +655,11 @@ def search_many(
         # a bounded vocabulary: one analysis pass gives its postings and the statistics
         postings, stats = term_view(index, [r["term"] for r in listed])
         contrib = contributions(postings, stats)
+        small_queries = bounded_broadcast(qterms)
+        if prune:
+            scored = pruned_scores(contrib, small_queries, k)
+        else:
+            scored = exhaustive_scores(contrib, small_queries)
     else:
         stats = corpus_stats(index)
         postings = index.postings.join(vocab, "term", "left_semi")
@@ -598,11 +667,7 @@ def search_many(
         contrib = postings.join(dfs, "term").withColumn(
             "w", bm25(F.col("tf"), F.col("dl"), idf(F.col("df"), stats[0]), stats[1])
         )
-    scored = (
-        contrib.join(bounded_broadcast(qterms), "term")
-        .groupBy("qkey", "seq")
-        .agg(_round(F.sum(F.col("w") * F.col("mult"))).alias("score"))
-    )
+        scored = exhaustive_scores(contrib, qterms)
     ranked = rank_hits(scored, ["qkey"]).where(F.col("rank") <= k)
     per_request = req.select("_key", "qkey").join(ranked, "qkey")
     # the hit side is small; a runtime bloom filter from it prunes docs before the shuffle

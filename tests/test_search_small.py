@@ -211,3 +211,15 @@ def test_pattern_and_range_dispatch(index):
     assert scores(sx.search_range(index, "cheap", "city")) == scores(sx.search_term_range(index, "cheap", "city"))
     assert set(scores(sx.search_range(index, "2", "4", field="id"))) == {2, 3, 4}
     assert set(scores(sx.search_range(index, "2", "4", False, field="id"))) == {3}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_pruned_requests_equal_exhaustive(spark, scale):
+    tables = tables_dir(scale)
+    idx = feed_index(spark, tables)
+    reqs = spark.read.parquet(f"{tables}/search_requests.parquet")
+    pruned = sorted(map(tuple, sx.search_many(idx, reqs, 20, prune=True).collect()))
+    full = sorted(map(tuple, sx.search_many(idx, reqs, 20, prune=False).collect()))
+    assert pruned == full
+    few = sorted(map(tuple, sx.search_many(idx, reqs, 3, prune=True).collect()))
+    assert few == sorted(map(tuple, sx.search_many(idx, reqs, 3, prune=False).collect()))
