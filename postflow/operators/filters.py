@@ -215,7 +215,10 @@ def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
     keyed_posts = p.select("*", F.explode_outer(post_keys).alias("key")).where(F.col("key").isNotNull())
     pairs = keyed_posts.join(bounded_broadcast(keyed_criteria), "key")
 
-    cols = ["crawl_id", "c_author", "c_since", "c_until", "c_words", "c_max", "seq", "id", "created_at", "p_author", "p_words"]
+    cols = [
+        "crawl_id", "c_author", "c_since", "c_until", "c_words", "c_max",
+        "seq", "id", "created_at", "p_author", "p_words",
+    ]
     pairs = pairs.select(*cols)
     ok = (
         (F.col("c_author").isNull() | (F.col("p_author") == F.col("c_author")))

@@ -24,7 +24,9 @@ from postflow.sources.topic import header_value, next_offset, read_topic, write_
 from postflow.streaming.store_stream import stream_to_store
 
 ARCHIVE_TOPIC = "archive_posts"
-POST_COLUMNS = ["crawl_id", "post_no", "id", "username", "text", "retweets", "time_of_day", "mentions", "hashtags", "geo"]
+POST_COLUMNS = [
+    "crawl_id", "post_no", "id", "username", "text", "retweets", "time_of_day", "mentions", "hashtags", "geo",
+]
 
 
 @dataclass

@@ -102,13 +102,23 @@ def term_document_frequency(spark: SparkSession, tables_dir: str, index_path: st
     return ix.term_statistics(feed_index(spark, tables_dir, index_path).postings)
 
 
-def search_terms_bm25(spark: SparkSession, tables_dir: str, query: str | None = None, index_path: str | None = None) -> DataFrame:
+def search_terms_bm25(
+    spark: SparkSession,
+    tables_dir: str,
+    query: str | None = None,
+    index_path: str | None = None,
+) -> DataFrame:
     prepare(spark)
     query = query if query is not None else phrase_text(spark, tables_dir, 10)
     return sx.search_terms(feed_index(spark, tables_dir, index_path), query)
 
 
-def search_top20_single(spark: SparkSession, tables_dir: str, query: str | None = None, index_path: str | None = None) -> DataFrame:
+def search_top20_single(
+    spark: SparkSession,
+    tables_dir: str,
+    query: str | None = None,
+    index_path: str | None = None,
+) -> DataFrame:
     prepare(spark)
     query = query if query is not None else phrase_text(spark, tables_dir, 10)
     return sx.search_top(feed_index(spark, tables_dir, index_path), query, 20)
@@ -135,29 +145,55 @@ def search_boolean(
     return sx.search_boolean(feed_index(spark, tables_dir, index_path), must, should, must_not)
 
 
-def search_phrase(spark: SparkSession, tables_dir: str, text: str | None = None, index_path: str | None = None) -> DataFrame:
+def search_phrase(
+    spark: SparkSession,
+    tables_dir: str,
+    text: str | None = None,
+    index_path: str | None = None,
+) -> DataFrame:
     prepare(spark)
     text = text if text is not None else phrase_text(spark, tables_dir, 2)
     return sx.search_phrase(feed_index(spark, tables_dir, index_path), text)
 
 
-def search_near(spark: SparkSession, tables_dir: str, text: str | None = None, slop: int = 2, index_path: str | None = None) -> DataFrame:
+def search_near(
+    spark: SparkSession,
+    tables_dir: str,
+    text: str | None = None,
+    slop: int = 2,
+    index_path: str | None = None,
+) -> DataFrame:
     prepare(spark)
     text = text if text is not None else phrase_text(spark, tables_dir, 2)
     return sx.search_near(feed_index(spark, tables_dir, index_path), text, slop)
 
 
-def search_prefix(spark: SparkSession, tables_dir: str, prefix: str = "kar", index_path: str | None = None) -> DataFrame:
+def search_prefix(
+    spark: SparkSession,
+    tables_dir: str,
+    prefix: str = "kar",
+    index_path: str | None = None,
+) -> DataFrame:
     prepare(spark)
     return sx.search_prefix(feed_index(spark, tables_dir, index_path), prefix)
 
 
-def search_wildcard(spark: SparkSession, tables_dir: str, pattern: str = "ka*a?", index_path: str | None = None) -> DataFrame:
+def search_wildcard(
+    spark: SparkSession,
+    tables_dir: str,
+    pattern: str = "ka*a?",
+    index_path: str | None = None,
+) -> DataFrame:
     prepare(spark)
     return sx.search_wildcard(feed_index(spark, tables_dir, index_path), pattern)
 
 
-def search_regex(spark: SparkSession, tables_dir: str, pattern: str = "ka(ra|mi)+.*", index_path: str | None = None) -> DataFrame:
+def search_regex(
+    spark: SparkSession,
+    tables_dir: str,
+    pattern: str = "ka(ra|mi)+.*",
+    index_path: str | None = None,
+) -> DataFrame:
     prepare(spark)
     return sx.search_regex(feed_index(spark, tables_dir, index_path), pattern)
 
@@ -184,7 +220,13 @@ def search_term_range(
     return sx.search_term_range(feed_index(spark, tables_dir, index_path), lo, hi, lo_inclusive, hi_inclusive)
 
 
-def search_id_range(spark: SparkSession, tables_dir: str, lo: str = "1875", hi: str = "1877", index_path: str | None = None) -> DataFrame:
+def search_id_range(
+    spark: SparkSession,
+    tables_dir: str,
+    lo: str = "1875",
+    hi: str = "1877",
+    index_path: str | None = None,
+) -> DataFrame:
     prepare(spark)
     return sx.search_id_range(feed_index(spark, tables_dir, index_path), lo, hi)
 

@@ -69,10 +69,8 @@ def test_archive_topic_round_trip(spark, sf001):
     for m in msgs:
         p = posts[(m["crawl_id"], m["post_no"])]
         v = json.loads(m["value"])
-        assert v == {"id": p["id"], "user": p["username"], "waktu": p["time_of_day"], "hastag": p["hashtags"], "text": p["text"]} or (
-            {k: x for k, x in v.items()}
-            == {k: x for k, x in {"id": p["id"], "user": p["username"], "waktu": p["time_of_day"], "hastag": p["hashtags"], "text": p["text"]}.items() if x is not None}
-        )
+        sent = {"id": p["id"], "user": p["username"], "waktu": p["time_of_day"], "hastag": p["hashtags"], "text": p["text"]}
+        assert v == {key: x for key, x in sent.items() if x is not None}
 
 
 def test_crawl_counts_match_posts(spark, sf001):
