@@ -115,6 +115,20 @@ def counting_pages(pages_with_counts: DataFrame) -> DataFrame:
     return joined.where(F.col("first_end").isNull() | (F.col("page_no") < F.col("first_end"))).drop("first_end")
 
 
+def set_aside_pages(pages_with_counts: DataFrame) -> DataFrame:
+    """Pages that do not count, with the reason: the page that ended its
+    crawl ('unreadable' or 'empty') and pages fetched after it ('after end')."""
+    ending = (~F.col("good")) | (F.col("n_posts") == 0)
+    ends = pages_with_counts.where(ending).groupBy("crawl_id").agg(F.min("page_no").alias("first_end"))
+    joined = pages_with_counts.join(ends, "crawl_id")
+    reason = (
+        F.when(F.col("page_no") > F.col("first_end"), F.lit("after end"))
+        .when(~F.col("good"), F.lit("unreadable"))
+        .otherwise(F.lit("empty"))
+    )
+    return joined.where(F.col("page_no") >= F.col("first_end")).select("crawl_id", "page_no", reason.alias("reason"))
+
+
 def page_offsets(counting: DataFrame) -> DataFrame:
     """Counting pages with ``before``: posts on the crawl's earlier counting pages."""
     total = running_sum(counting, ["crawl_id"], [F.col("page_no").asc()], F.col("n_posts").cast("long"), "_upto")

@@ -74,6 +74,15 @@ def crawl_pages_until_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cr.counting_pages(counts).select("crawl_id", "page_no", "n_posts")
 
 
+def crawl_set_aside_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl, the fetched pages that gave no posts to the crawl and why:
+    the unreadable or empty page that ended it, and pages fetched after."""
+    prepare(spark)
+    read = cr.read_pages(read_table(spark, tables_dir, "timeline_pages"))
+    counts = cr.page_post_counts(read, cr.raw_items(read))
+    return cr.set_aside_pages(counts)
+
+
 def cap_crawl_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     run = crawl(spark, *_tables(spark, tables_dir))

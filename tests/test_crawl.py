@@ -138,3 +138,30 @@ def test_cursor_chain_brute_force(spark):
     exp = walk(pages)
     assert {(r["crawl_id"], r["page_no"]): r["chain_no"] for r in got if r["reached"]} == exp
     assert {(r["crawl_id"], r["page_no"]) for r in got if not r["reached"]} == set(pages) - set(exp)
+
+
+def test_set_aside_pages_2_2_0_2(spark):
+    rows = []
+    n = 0
+    for page_no, k in enumerate([2, 2, 0, 2]):
+        rows.append(("c", page_no, None, None, body([item(str(n + i)) for i in range(k)], f"p{page_no}")))
+        n += k
+    rows.append(("d", 0, None, None, None))  # an unreadable first page
+    rows.append(("d", 1, "x", None, body([item("9")])))
+    read = cr.read_pages(spark.createDataFrame(rows, PAGE_SCHEMA))
+    counts = cr.page_post_counts(read, cr.raw_items(read))
+    got = sorted(tuple(r) for r in cr.set_aside_pages(counts).collect())
+    assert got == [("c", 2, "empty"), ("c", 3, "after end"), ("d", 0, "unreadable"), ("d", 1, "after end")]
+    counting = {(r["crawl_id"], r["page_no"]) for r in cr.counting_pages(counts).collect()}
+    assert counting == {("c", 0), ("c", 1)}
+
+
+def test_set_aside_and_counting_pages_partition_the_pages(spark):
+    from postflow.plans import archive
+    from tests.conftest import tables_dir
+
+    tables = tables_dir("sf0.01")
+    aside = {(r["crawl_id"], r["page_no"]) for r in archive.crawl_set_aside_pages(spark, tables).collect()}
+    counting = {(r["crawl_id"], r["page_no"]) for r in archive.crawl_pages_until_empty(spark, tables).collect()}
+    pages = {(r["crawl_id"], r["page_no"]) for r in spark.read.parquet(f"{tables}/timeline_pages.parquet").collect()}
+    assert not (aside & counting) and aside | counting == pages
