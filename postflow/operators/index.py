@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.text import positioned_terms
+from postflow.session import bounded_broadcast
 
 
 @dataclass(frozen=True)
@@ -110,16 +111,17 @@ def committed_attempts(spark: SparkSession, path: str) -> DataFrame:
 
 def _committed(df: DataFrame, attempts: DataFrame) -> DataFrame:
     keyed = df.withColumn("batch", F.col("batch").cast("string")).withColumn("attempt", F.col("attempt").cast("string"))
-    return keyed.join(F.broadcast(attempts), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+    return keyed.join(attempts, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
 def read_index(spark: SparkSession, path: str) -> Index:
     """The committed batches of an appended index, read as one index.
 
-    The commit log has one row per committed batch attempt, so it is small
-    and broadcast; batch and attempt are partition columns of the tables.
+    The commit log has one row per committed batch attempt; it grows with
+    every micro-batch, so it is broadcast only behind a size check. Batch and
+    attempt are partition columns of the tables.
     """
-    attempts = committed_attempts(spark, path)
+    attempts = bounded_broadcast(committed_attempts(spark, path))
     docs = _committed(spark.read.parquet(f"{path}/docs"), attempts)
     postings = _committed(spark.read.parquet(f"{path}/postings"), attempts)
     return Index(docs, postings)
