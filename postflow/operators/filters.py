@@ -20,6 +20,9 @@ from postflow.session import bounded_broadcast
 # live feed API caps tracked keywords far below it. Larger lists use a join.
 MAX_INLINE_PHRASES = 400
 
+# Keyword join keys up to this many are matched against post words in place.
+MAX_JOIN_WORDS = 100_000
+
 # Join key of posts without a creation time (no real post is that old).
 NO_DAY = dt.date(1900, 1, 1)
 
@@ -205,10 +208,23 @@ def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
         has_words, F.array(F.concat(F.lit("w:"), longest))
     ).otherwise(F.transform(days, lambda d: F.concat(F.lit("d:"), d.cast("string"))))
     keyed_criteria = c.select("*", F.explode(criteria_keys).alias("key"))
+    # Posts offer a word only if some criteria row joins on it: with a bounded
+    # keyword set (checked), the explode carries keyword hits, not every word.
+    join_words = (
+        keyed_criteria.where(F.col("key").startswith("w:"))
+        .select(F.substring("key", 3, 1 << 20).alias("w"))
+        .distinct()
+        .limit(MAX_JOIN_WORDS + 1)
+        .collect()
+    )
+    offered = F.col("p_words")
+    if len(join_words) <= MAX_JOIN_WORDS:
+        wanted = [r["w"] for r in join_words]
+        offered = F.filter("p_words", lambda w: w.isin(wanted)) if wanted else F.array().cast("array<string>")
     post_keys = F.concat(
         F.array_compact(F.array(F.concat(F.lit("a:"), "p_author"))),
         F.array(F.concat(F.lit("d:"), F.col("p_day").cast("string"))),
-        F.transform("p_words", lambda w: F.concat(F.lit("w:"), w)),
+        F.transform(offered, lambda w: F.concat(F.lit("w:"), w)),
     )
     # explode_outer and a filter above it: a plain explode would get an
     # inferred filter that analyses every text a second time
