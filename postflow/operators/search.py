@@ -453,7 +453,7 @@ def search_id_range(index: Index, lo: str, hi: str) -> DataFrame:
     )
 
 
-def search_ids(index: Index, ids: DataFrame) -> DataFrame:
+def search_id(index: Index, ids: DataFrame) -> DataFrame:
     """Exact lookup of stored ids (column ``id``, text), scored by the id's idf.
 
     N is the number of documents and df the documents carrying the id.

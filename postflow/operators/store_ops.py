@@ -119,6 +119,12 @@ def data_rows_with_version(cells: DataFrame) -> DataFrame:
     )
 
 
+def order_by_key(rows: DataFrame) -> DataFrame:
+    """Rows in the order a full scan returns them: unsigned byte order of the
+    key (Spark compares strings by their UTF-8 bytes), so '10' precedes '9'."""
+    return rows.orderBy("row_key")
+
+
 def key_scan_order(cells: DataFrame) -> DataFrame:
     """row_key, scan_no: place of each distinct key in unsigned byte order."""
     keys = cells.select("row_key").distinct()

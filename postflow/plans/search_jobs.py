@@ -236,7 +236,7 @@ def reply_parent_lookup(spark: SparkSession, tables_dir: str, index_path: str |
     prepare(spark)
     posts = read_posts(spark, tables_dir)
     parents = posts.select(F.col("in_reply_to_status_id").cast("string").alias("id"))
-    return sx.search_ids(feed_index(spark, tables_dir, index_path), parents)
+    return sx.search_id(feed_index(spark, tables_dir, index_path), parents)
 
 
 def search_all(spark: SparkSession, tables_dir: str, index_path: str | None = None) -> DataFrame:

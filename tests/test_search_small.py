@@ -100,7 +100,7 @@ def test_top_and_many(spark, index):
 
 def test_ids(spark, index):
     ids = spark.createDataFrame([("3",), ("9",), (None,)], "id string")
-    got = sx.search_ids(index, ids).collect()
+    got = sx.search_id(index, ids).collect()
     assert [(r["seq"], r["id"]) for r in got] == [(3, "3")]
     assert got[0]["score"] == round(math.log(1 + (6 - 1 + 0.5) / 1.5), 6)
 

@@ -57,6 +57,7 @@ def test_write_order_and_export(spark, tmp_path):
     assert rows["11"]["id"] is None and rows["11"]["live_text"] == "l11"
     order = [r["row_key"] for r in so.key_scan_order(cells).orderBy("scan_no").collect()]
     assert order == ["10", "11", "9"]
+    assert [r["row_key"] for r in so.order_by_key(so.store_rows(cells)).collect()] == ["10", "11", "9"]
     collection = str(tmp_path / "docs")
     first = {r["_id"] for r in export_store(spark, cells, collection).collect()}
     assert first == {"9", "10"}
