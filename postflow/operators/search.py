@@ -10,7 +10,7 @@ Scoring is BM25 (k1 = 1.2, b = 0.75) with a document length quantised to its
 four highest bits above 24 tokens, computed in double precision from stored
 counts and rounded to 6 decimals before ranking. Query terms never leave the
 cluster as data: only the (short) analysed query text and two corpus scalars
-(N and the mean length) are read by the driver to build the expressions.
+(N and the mean length) are read by the Spark driver to build the expressions.
 """
 
 from __future__ import annotations
