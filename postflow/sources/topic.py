@@ -139,3 +139,15 @@ def next_offset(spark: SparkSession, topic: str, path: str) -> int:
             return 0
         raise
     return 0 if row["m"] is None else int(row["m"]) + 1
+
+
+def end_offsets(spark: SparkSession, topic: str, path: str) -> dict[int, int]:
+    """Last offset of every partition of a file topic (empty when the topic
+    has no records yet): where a tail started now begins."""
+    try:
+        rows = read_topic(spark, topic, path).groupBy("partition").agg(F.max("offset").alias("m")).collect()
+    except Exception as e:  # an absent folder is an empty topic
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            return {}
+        raise
+    return {int(r["partition"]): int(r["m"]) for r in rows}

@@ -124,3 +124,26 @@ def test_store_stream_equals_batch(spark, landing, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exp.collect()))
     rejected = spark.read.parquet(f"{run}/rejects").where(F.col("reason").isNull()).count()
     assert rejected == 0
+
+
+def test_tail_prints_only_new_messages(spark, landing, tmp_path):
+    from postflow.sources.topic import end_offsets
+
+    src, dst, land_last = landing
+    phrases = read_table(spark, src, "tracked_phrases")
+    out, cp = str(tmp_path / "topics"), str(tmp_path / "cp")
+
+    def publish():
+        lv.stream_to_topic(stream_table(spark, dst, "statuses", 1), phrases, cp, out, trigger=NOW).awaitTermination()
+
+    publish()
+    before = {r["offset"] for r in read_topic(spark, lv.LIVE_TOPIC, out).collect()}
+    start = end_offsets(spark, lv.LIVE_TOPIC, out)
+    land_last()
+    publish()
+    records = read_topic(spark, lv.LIVE_TOPIC, out, streaming=True)
+    printed = str(tmp_path / "printed")
+    lv.tail_values(records, start, printed, str(tmp_path / "cp-tail"), NOW).awaitTermination()
+    shown = {r["offset"] for r in spark.read.parquet(printed).collect()}
+    after = {r["offset"] for r in read_topic(spark, lv.LIVE_TOPIC, out).collect()}
+    assert shown and shown == {o for o in after - before if o > max(start.values())}
