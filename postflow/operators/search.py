@@ -674,3 +674,70 @@ def search_many(
     return per_request.join(index.docs.select("seq", "id"), "seq").select(
         F.col("_key").alias(key_col), F.col("rank").cast("int").alias("rank"), "seq", "id", "score"
     )
+
+
+def search_many_phrases(
+    index: Index,
+    requests: DataFrame,
+    k: int = DEFAULT_TOP,
+    text_col: str = "query_text",
+    key_col: str = "request_id",
+) -> DataFrame:
+    """Answer a table of phrase requests in one job: key, rank, seq, id, score.
+
+    Each request's analysed terms and their offsets from the first term are
+    data, so the positional test is one higher-order expression for all
+    requests: a start position p of the first term counts when every term t
+    occurs at p + offset(t). Scoring and the cut to k are those of
+    ``search_phrase`` and ``search_many``.
+    """
+    req = requests.select(F.col(key_col).alias("_key"), positioned_terms(text_col).alias("q")).where(F.size("q") > 0)
+    first = F.col("q")[0]["pos"]
+    layout = F.transform("q", lambda x: F.struct(x["term"].alias("term"), (x["pos"] - first).alias("off")))
+    req = req.select("_key", layout.alias("layout")).withColumn("qkey", F.to_json("layout"))
+    queries = req.select("qkey", "layout").dropDuplicates(["qkey"])
+    entries = queries.select("qkey", F.inline("layout"))
+    vocab = entries.select("term").distinct().limit(MAX_VIEW_TERMS + 1).collect()
+    if len(vocab) > MAX_VIEW_TERMS:
+        raise ValueError(f"more than {MAX_VIEW_TERMS} distinct phrase terms")
+    postings, (n_docs, avgdl) = term_view(index, [r["term"] for r in vocab])
+    dfs = postings.groupBy("term").agg(F.count("*").alias("df"))
+    small_entries = bounded_broadcast(entries)
+    idf_total = (
+        small_entries.join(F.broadcast(dfs), "term", "left")
+        .groupBy("qkey")
+        .agg(F.sum(idf(F.coalesce(F.col("df"), F.lit(0)).cast("double"), n_docs)).alias("idf_total"))
+    )
+    distinct_terms = entries.select("qkey", "term").distinct()
+    n_terms = distinct_terms.groupBy("qkey").agg(F.count("*").alias("n_terms"))
+    cands = (
+        postings.join(bounded_broadcast(distinct_terms), "term")
+        .groupBy("qkey", "seq")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("term", "positions"))).alias("m"),
+            F.first("dl").alias("dl"),
+            F.count("*").alias("n"),
+        )
+        .join(F.broadcast(n_terms), "qkey")
+        .where(F.col("n") == F.col("n_terms"))
+        .join(bounded_broadcast(queries), "qkey")
+    )
+    m = F.col("m")
+    starts = F.element_at(m, F.col("layout")[0]["term"])
+    freq = F.size(
+        F.filter(
+            starts,
+            lambda p: F.forall("layout", lambda x: F.array_contains(F.element_at(m, x["term"]), p + x["off"])),
+        )
+    ).cast("double")
+    scored = (
+        cands.withColumn("f", freq)
+        .where(F.col("f") > 0)
+        .join(F.broadcast(idf_total), "qkey")
+        .select("qkey", "seq", _round(bm25(F.col("f"), F.col("dl"), F.col("idf_total"), avgdl)).alias("score"))
+    )
+    ranked = rank_hits(scored, ["qkey"]).where(F.col("rank") <= k)
+    per_request = req.select("_key", "qkey").join(ranked, "qkey")
+    return per_request.join(index.docs.select("seq", "id"), "seq").select(
+        F.col("_key").alias(key_col), F.col("rank").cast("int").alias("rank"), "seq", "id", "score"
+    )

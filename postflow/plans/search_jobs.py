@@ -130,6 +130,14 @@ def search_requests_top20(spark: SparkSession, tables_dir: str, index_path: str
     return sx.search_many(feed_index(spark, tables_dir, index_path), requests, 20)
 
 
+def search_requests_phrase(spark: SparkSession, tables_dir: str, index_path: str | None = None) -> DataFrame:
+    """Every logged search request answered as a phrase, in one job: its 20
+    best posts by phrase score."""
+    prepare(spark)
+    requests = read_table(spark, tables_dir, "search_requests")
+    return sx.search_many_phrases(feed_index(spark, tables_dir, index_path), requests, 20)
+
+
 def search_boolean(
     spark: SparkSession,
     tables_dir: str,

@@ -223,3 +223,22 @@ def test_pruned_requests_equal_exhaustive(spark, scale):
     assert pruned == full
     few = sorted(map(tuple, sx.search_many(idx, reqs, 3, prune=True).collect()))
     assert few == sorted(map(tuple, sx.search_many(idx, reqs, 3, prune=False).collect()))
+
+
+def test_many_phrases_equal_single_phrase_searches(spark):
+    tables = tables_dir("sf0.001")
+    idx = feed_index(spark, tables)
+    reqs = spark.read.parquet(f"{tables}/search_requests.parquet").orderBy("request_id").limit(40)
+    rows = reqs.collect()
+    many = {}
+    for r in sx.search_many_phrases(idx, reqs, 5).collect():
+        many.setdefault(r["request_id"], []).append((r["rank"], r["seq"], r["score"]))
+    docs = {r["seq"]: r["id"] for r in idx.docs.select("seq", "id").collect()}
+    for r in rows:
+        if r["query_text"] is None:
+            assert r["request_id"] not in many
+            continue
+        top = sx.top_hits(sx.search_phrase(idx, r["query_text"]), 5).collect()
+        expected = [(i + 1, t["seq"], t["score"]) for i, t in enumerate(top)]
+        assert sorted(many.get(r["request_id"], [])) == expected, r["query_text"]
+        assert all(docs[s] is not None for _, s, _ in expected)
