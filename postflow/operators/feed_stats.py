@@ -99,3 +99,24 @@ def retweet_quantiles(posts: DataFrame, quantiles=QUANTILES, accuracy: int = 100
     return est.select(
         F.inline(F.arrays_zip(qs.alias("q"), F.col("v").alias("value")))
     ).select(F.col("q").cast("double"), F.col("value").cast("int"))
+
+
+def hashtag_trend_by_day(posts: DataFrame) -> DataFrame:
+    """hashtag, day, n_posts, change: distinct statuses using the tag per UTC
+    day of creation, and the difference from the previous calendar day.
+
+    The previous day comes from an equi-join on (hashtag, day - 1), not a
+    window, so a tag used every day never sorts its whole history in one
+    task.
+    """
+    s = latest_per_id(posts, [F.to_date("created_at").alias("day"), hashtag_list("text").alias("tags")])
+    daily = (
+        s.where(F.col("day").isNotNull())
+        .select("day", F.explode(F.array_distinct("tags")).alias("hashtag"))
+        .groupBy("hashtag", "day")
+        .agg(F.count("*").alias("n_posts"))
+    )
+    prev = daily.select("hashtag", F.date_add("day", 1).alias("day"), F.col("n_posts").alias("n_prev"))
+    return daily.join(prev, ["hashtag", "day"], "left").select(
+        "hashtag", "day", "n_posts", (F.col("n_posts") - F.coalesce(F.col("n_prev"), F.lit(0))).alias("change")
+    )

@@ -119,6 +119,11 @@ def repeated_status_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fs.repeated_status_ids(read_posts(spark, tables_dir))
 
 
+def hashtag_trend_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return fs.hashtag_trend_by_day(read_posts(spark, tables_dir))
+
+
 def approx_distinct_authors_by_phrase(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     phrases = read_table(spark, tables_dir, "tracked_phrases")
@@ -223,3 +228,11 @@ LANDED_SET_ASIDE_COUNTS_SQL = (
     "AS reason, count(*) AS n_rows FROM statuses "
     "WHERE NOT coalesce(kind = 'status' AND id IS NOT NULL AND text IS NOT NULL, false) GROUP BY 1, 2"
 )
+
+HASHTAG_TREND_BY_DAY_SQL = (
+    f"WITH {_LATEST_SQL}, tags AS (SELECT DISTINCT id, CAST(created_at AS DATE) AS day, "
+    "unnest(regexp_extract_all(text, '#[A-Za-z0-9_]+')) AS tag FROM latest WHERE created_at IS NOT NULL), "
+    "daily AS (SELECT tag AS hashtag, day, count(*) AS n_posts FROM tags GROUP BY 1, 2) "
+    "SELECT d.hashtag, d.day, d.n_posts, d.n_posts - coalesce(p.n_posts, 0) AS change FROM daily d "
+    "LEFT JOIN daily p ON p.hashtag = d.hashtag AND p.day = d.day - INTERVAL 1 DAY"
+)
