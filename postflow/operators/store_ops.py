@@ -155,3 +155,26 @@ def rows_from_cells(cells: DataFrame, family: str, qualifiers: list[str]) -> Dat
     cell as a column (null when absent); other cells are ignored."""
     aggs = [_newest(family, q).alias(q) for q in qualifiers]
     return cells.groupBy("row_key").agg(*aggs)
+
+
+def cell_history(cells: DataFrame) -> DataFrame:
+    """Every distinct version of every cell, numbered from 1 (oldest) in
+    version order per cell, with ``newest`` marking the version a scan returns.
+
+    Copies of a cell version count once. Versions are numbered with the
+    bucketed helper, so a cell rewritten very often is not sorted in one task.
+    """
+    cell = ["row_key", "family", "qualifier"]
+    version = ["version_timestamp", "version_partition", "version_offset"]
+    distinct = cells.dropDuplicates(cell + version)
+    numbered = number_rows(distinct, cell, [F.col(c).asc() for c in version], "version_no")
+    last = numbered.groupBy(*cell).agg(F.max("version_no").alias("_last"))
+    return numbered.join(last, cell).select(
+        *cell,
+        "value",
+        F.col("version_timestamp").alias("timestamp"),
+        F.col("version_partition").alias("partition"),
+        F.col("version_offset").alias("offset"),
+        "version_no",
+        (F.col("version_no") == F.col("_last")).alias("newest"),
+    )

@@ -148,6 +148,12 @@ def latest_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return so.latest_cells(read_table(spark, tables_dir, "store_cells"))
 
 
+def store_row_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every stored cell in version order, to audit overwrites."""
+    prepare(spark)
+    return so.cell_history(read_table(spark, tables_dir, "store_cells"))
+
+
 def store_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return so.store_rows(read_table(spark, tables_dir, "store_cells"))
@@ -231,3 +237,12 @@ TOPIC_PARTITION_OFFSETS_SQL = (
     'max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS n_missing, '
     'count(DISTINCT "offset") FILTER (WHERE bad) AS bad_values FROM r GROUP BY topic, "partition"'
 )
+
+STORE_ROW_HISTORY_SQL = (
+    "WITH d AS (SELECT DISTINCT row_key, family, qualifier, value, version_timestamp, version_partition, "
+    "version_offset FROM store_cells), n AS (SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier "
+    "ORDER BY version_timestamp, version_partition, version_offset) AS version_no, count(*) OVER "
+    "(PARTITION BY row_key, family, qualifier) AS total FROM d) "
+    "SELECT row_key, family, qualifier, value, version_timestamp AS timestamp, version_partition AS partition, "
+    "version_offset AS offset, version_no, version_no = total AS newest FROM n"
+)
