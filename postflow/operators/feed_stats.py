@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.text import hashtag_list, lower_cp, mention_names
+from postflow.session import checkpoint
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
@@ -120,3 +121,52 @@ def hashtag_trend_by_day(posts: DataFrame) -> DataFrame:
     return daily.join(prev, ["hashtag", "day"], "left").select(
         "hashtag", "day", "n_posts", (F.col("n_posts") - F.coalesce(F.col("n_prev"), F.lit(0))).alias("change")
     )
+
+
+def reply_threads(posts: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """root_id, id, depth for every reply that reaches a thread root.
+
+    Each distinct status points to its parent when the parent is a known
+    status; the root is the topmost status reached. Roots are found by
+    pointer jumping: every round replaces each pointer by its target's
+    pointer and adds the distances, so a thread of depth D takes about
+    log2(D) rounds of joins, each checkpointed. A distance above the number
+    of statuses can only come from a reply cycle: such statuses (and those
+    leading into a cycle) stop moving and are left out.
+    """
+    latest = latest_per_id(posts, ["in_reply_to_status_id"])
+    ids = latest.select(F.col("id").alias("pid"))
+    known = latest.join(ids, latest["in_reply_to_status_id"] == ids["pid"], "left").select(
+        "id", F.col("pid").alias("ptr")
+    )
+    state = checkpoint(
+        known.select(
+            "id",
+            "ptr",
+            F.when(F.col("ptr").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("dist"),
+            F.lit(False).alias("cyclic"),
+        )
+    )
+    n_statuses = state.count()
+    for _ in range(max_rounds):
+        a, b = state.alias("a"), state.alias("b")
+        jump = F.col("b.ptr").isNotNull() & ~F.col("a.cyclic")
+        new_dist = F.when(jump, F.col("a.dist") + F.col("b.dist")).otherwise(F.col("a.dist"))
+        cyclic = F.col("a.cyclic") | F.coalesce(F.col("b.cyclic"), F.lit(False)) | (new_dist > n_statuses)
+        stepped = checkpoint(
+            a.join(b, F.col("a.ptr") == F.col("b.id"), "left").select(
+                F.col("a.id").alias("id"),
+                F.when(jump, F.col("b.ptr")).otherwise(F.col("a.ptr")).alias("ptr"),
+                new_dist.alias("dist"),
+                cyclic.alias("cyclic"),
+                (jump & ~cyclic).alias("moved"),
+            )
+        )
+        state = stepped.drop("moved")
+        if stepped.where("moved").limit(1).count() == 0:
+            break
+    settled = state.where(~F.col("cyclic"))
+    roots = settled.where(F.col("ptr").isNull()).select(F.col("id").alias("root"))
+    return settled.join(roots, settled["ptr"] == roots["root"]).select(
+        F.col("root").alias("root_id"), "id", F.col("dist").cast("int").alias("depth")
+    )

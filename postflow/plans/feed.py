@@ -124,6 +124,11 @@ def hashtag_trend_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fs.hashtag_trend_by_day(read_posts(spark, tables_dir))
 
 
+def reply_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return fs.reply_threads(read_posts(spark, tables_dir))
+
+
 def approx_distinct_authors_by_phrase(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     phrases = read_table(spark, tables_dir, "tracked_phrases")

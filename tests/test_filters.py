@@ -76,3 +76,34 @@ def test_select_posts_matching_and_table(spark):
         ("d", 1, 2), ("d", 2, 4), ("d", 3, 1), ("d", 4, 3), ("d", 5, 5),
     ]
     assert fl.count_results(fl.select_posts(posts, criteria)).first()["n"] == 11
+
+
+def test_reply_threads_made_up(spark):
+    from postflow.operators.feed_stats import reply_threads
+
+    # made-up reply graph: 1 <- 2 <- 3, 1 <- 4, 5 -> unknown 99, 6 <-> 7 (a cycle), 8 -> 6
+    parents = [(1, None), (2, 1), (3, 2), (4, 1), (5, 99), (6, 7), (7, 6), (8, 6)]
+    rows = [(i, i, "status", dt.datetime(2024, 1, 1, tzinfo=UTC), "t", "u", p) for i, p in parents]
+    posts = spark.createDataFrame(rows, POST + ", in_reply_to_status_id long")
+    got = sorted(tuple(r) for r in reply_threads(posts).collect())
+    assert got == [(1, 2, 1), (1, 3, 2), (1, 4, 1)]
+
+
+def test_reply_threads_brute_force(spark):
+    from postflow.plans import feed
+
+    tables = tables_dir("sf0.01")
+    got = {tuple(r) for r in feed.reply_threads(spark, tables).collect()}
+    parent = {}
+    for r in sorted(feed.read_posts(spark, tables).select("seq", "id", "in_reply_to_status_id").collect()):
+        parent[r["id"]] = r["in_reply_to_status_id"]
+    expected = set()
+    for i in parent:
+        cur, depth, seen = i, 0, set()
+        while parent.get(cur) is not None and parent[cur] in parent and cur not in seen:
+            seen.add(cur)
+            cur = parent[cur]
+            depth += 1
+        if depth > 0 and cur not in seen:
+            expected.add((cur, i, depth))
+    assert got == expected and expected
