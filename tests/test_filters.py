@@ -107,3 +107,15 @@ def test_reply_threads_brute_force(spark):
         if depth > 0 and cur not in seen:
             expected.add((cur, i, depth))
     assert got == expected and expected
+
+
+def test_single_request_path_equals_table_path(spark):
+    posts = read_posts(spark, tables_dir("sf0.01"))
+    criteria = read_table(spark, tables_dir("sf0.01"), "crawl_criteria")
+    table = {}
+    for r in fl.select_posts(posts, criteria).collect():
+        table.setdefault(r["crawl_id"], []).append((r["rank"], r["seq"]))
+    for c in criteria.collect():
+        one = fl.select_posts_matching(posts, c["username"], c["since"], c["until"], c["words"], c["max_posts"])
+        seqs = [r["seq"] for r in one.select("seq").collect()]
+        assert [s for _, s in sorted(table.get(c["crawl_id"], []))] == seqs, c["crawl_id"]
