@@ -1,0 +1,18 @@
+"""Intermediate tables of the operators in this package."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from postflow.session import new_run_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    Later steps then read the table instead of repeating the work, see the same
+    rows however often they run, and survive the loss of any executor.
+    """
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
