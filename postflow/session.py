@@ -8,7 +8,6 @@ handling), and a shared folder for checkpoints and the tables that jobs write.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,18 +58,15 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that materialise intermediate tables or streaming checkpoints write
-    below it, so a lost executor never takes state with it. In local mode an
-    unset setting is filled with a fresh temporary folder; on a cluster it
-    must be set, since a machine-local folder would not survive.
+    below it, so a lost executor never takes state with it. Where it is unset,
+    a folder below the warehouse (``spark.sql.warehouse.dir``), which all
+    executors share as well, takes its place.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder")
-        root = tempfile.mkdtemp(prefix="postflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/postflow-shared"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
