@@ -7,10 +7,12 @@ with digests in place of long values, so that runs can be compared.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm import decontaminate, exact_dedup, language, quality, samples, toxicity
+from postflow.llm import bpe, decontaminate, exact_dedup, language, near_duplicates, quality, samples, toxicity
 from postflow.llm.storage import stored
 from postflow.sources.tables import table_path
 
@@ -67,3 +69,20 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit(docs.where(~held_out))
     found = language.identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("similarity").alias("score"), "rejected")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the smallest id among those it is linked with by similar shingles."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Every document encoded and decoded again, as digests; by default with ``$TOKENIZER_DIR/byte_bpe_50k.json``."""
+    tokenizer = bpe.read_tokenizer(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = bpe.encode(_table(spark, tables_dir, "documents"), tokenizer)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.arrow_udf(bpe.ids_digest, "string")("ids").alias("ids_sha256"),
+        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+    )
