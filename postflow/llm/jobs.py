@@ -12,8 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm import bpe, decontaminate, exact_dedup, language, near_duplicates, quality, samples, toxicity
+from postflow.llm import (
+    bpe,
+    chat_format,
+    decontaminate,
+    exact_dedup,
+    language,
+    licenses,
+    main_text,
+    near_duplicates,
+    quality,
+    samples,
+    toxicity,
+)
 from postflow.llm.storage import stored
+from postflow.session import ship_package
 from postflow.sources.tables import table_path
 
 
@@ -86,3 +99,20 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_path: str |
         F.arrow_udf(bpe.ids_digest, "string")("ids").alias("ids_sha256"),
         F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every fetched page."""
+    ship_package(spark)
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", main_text.extract("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def chat_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged conversations that begin no longer one, rendered for training."""
+    return chat_format.render(chat_format.maximal_conversations(_table(spark, tables_dir, "conversations")))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that carry a licence notice, with the licences."""
+    return licenses.licenses(_table(spark, tables_dir, "documents"))
