@@ -5,10 +5,11 @@ when the sets' Jaccard similarity is at least 0.8, and links make components.
 Documents with equal sets are one node from the start. The join then takes
 three steps, none of which emits the pairs of a group:
 
-1. Similar documents are partitioned into groups. The shingle space is cut into
-   more parts than two linked documents can differ in, so linked documents
-   agree on all shingles of at least one part. A signature for each part of each
-   document, joined by value, brings all links inside groups.
+1. Similar documents are partitioned into groups by min-hash signatures, each of
+   ``ROWS`` smallest hashes; documents with any of ``BANDS`` signatures in common
+   share a group. Two documents that just link miss all of them with a
+   probability of 5 in 10 million, more similar ones less still, while
+   documents that only share passages have none in common.
 2. For each group the matrix holds which shingles its members have in common.
    A member can overlap no other by more than its shingles in the union of the
    rest; where that falls short of the similarity asked for, it is left out.
@@ -18,16 +19,14 @@ A group too large for one task is split into blocks. The best linked member
 of all blocks is looked up in each of them, then every document that this left
 outside the group's main component is too, so no link is missed.
 
-Shingles are 64-bit hashes. Each document has more parts than could differ by
-six standard deviations of how evenly its shingles spread. Documents without
-words are linked with nothing. Rows without an id get their component's
+Within groups all links are exact, up to 64-bit hashes of shingles. Documents
+without words are linked with nothing. Rows without an id get their component's
 smallest id like others, or null where none has one.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,7 +41,7 @@ from postflow.session import ship_package
 
 SHINGLE = 5
 PERCENT = 80  # similarity from which documents link
-SHORT = 64  # sets below this size are too small to be cut into parts
+BANDS, ROWS = 48, 6  # signatures of a document, and smallest hashes in each
 BLOCK_ROWS = 4096  # members of a group that one task compares, at most
 BLOCK_SHINGLES = 4_000_000  # and shingles
 
@@ -64,22 +63,20 @@ def set_key(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+# Odd factors: multiplying by one permutes the 32-bit numbers.
+_FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+_BAND = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
+
+
 def signatures(shingles: np.ndarray) -> np.ndarray:
-    """Hashes of which any two linked sets share one."""
-    n, found = len(shingles), []
-    least = -(-n * PERCENT // 100)  # the smallest set that can link with this one
-    if least < SHORT:
-        # sets that overlap by `least` share one of the first shingles in any fixed order
-        found.append(shingles[: n - least + 1])
-    for level in {n.bit_length(), least.bit_length()}:
-        top = 1 << level  # sets from half of this size up
-        if top <= SHORT:
-            continue
-        parts = math.ceil(0.28 * top + 1.4 * top**0.5)
-        part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-        found.append(mix(np.add.reduceat(shingles, first) ^ mix(part[first] + np.uint64(top << 32))))
-    return np.concatenate(found)
+    """One hash for each band, over the smallest of the shingles' hashes under the band's permutations."""
+    short, lowest = (shingles >> np.uint64(32)).astype(np.uint32), np.full(len(_FACTORS), 0xFFFFFFFF, np.uint32)
+    for lo in range(0, len(short), 2048):
+        np.minimum(lowest, (_FACTORS[:, None] * short[None, lo : lo + 2048]).min(axis=1), out=lowest)
+    found = _BAND.copy()
+    for row in lowest.reshape(BANDS, ROWS).T:
+        found = mix(found ^ row)
+    return found
 
 
 def _postings(parts: int):
@@ -274,7 +271,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     members = members.join(blocks, "group").select("group", "node", "row_key", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
     members = stored(members, "group-members")
-    texts = source.withColumn("row_key", row_key).join(members, "row_key").drop("row_key", "id")
+    # members grow with the corpus, so both sides are shuffled whatever their size today
+    texts = source.withColumn("row_key", row_key).join(members.hint("merge"), "row_key").drop("row_key", "id")
     local = texts.groupBy("group", "block").applyInArrow(_link_group, "group long, block long, node long, label long, degree long")
     local = stored(local, "block-components")
 
