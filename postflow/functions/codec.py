@@ -60,6 +60,18 @@ def _is_numeric(type_name: Column) -> Column:
     return type_name.isin(*_NUMERIC) | type_name.startswith("DECIMAL")
 
 
+def parse_json_value(value: Column) -> Column:
+    """The JSON value that ``value`` consists of, as a variant; null if anything else is in it.
+
+    The parser ignores what follows a first value, so the text also has to
+    stand as the only element of an array and as a field of an object.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
+    alone = listed.isNotNull() & field.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_parse_json(value))
+
+
 def decode_fields(
     value: Column,
     fields: tuple[str, ...],
@@ -72,11 +84,15 @@ def decode_fields(
     ``optional`` is present and not null, ``id`` is a non-empty string or a
     number, and each of ``string_fields`` is a JSON string.
     """
-    v = F.try_parse_json(value.cast("string"))
+    v = parse_json_value(value.cast("string"))
     shape = F.schema_of_variant(v)
     subs = {f: F.try_variant_get(v, f"$.{f}", "variant") for f in fields}
     types = {f: F.schema_of_variant(subs[f]) for f in fields}
-    decoded = {f: F.try_variant_get(v, f"$.{f}", "string") for f in fields}
+    # numbers as they are written, with every digit
+    written = F.from_json(value.cast("string"), ", ".join(f"`{f}` string" for f in fields))
+    decoded = {
+        f: F.when(_is_numeric(types[f]), written[f]).otherwise(F.try_variant_get(v, f"$.{f}", "string")) for f in fields
+    }
 
     missing = F.lit(False)
     for f in fields:

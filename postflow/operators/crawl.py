@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions import text as tx
+from postflow.functions.codec import parse_json_value
 from postflow.functions.html_items import RAW_ITEM_SCHEMA, items_from_batches
 from postflow.operators.ordering import running_sum
 from postflow.session import checkpoint, ship_package
@@ -25,7 +26,7 @@ def read_pages(pages: DataFrame) -> DataFrame:
     items_html; both are null otherwise.
     """
     distinct = pages.dropDuplicates(["crawl_id", "page_no"])
-    v = F.try_parse_json(F.col("body"))
+    v = parse_json_value(F.col("body"))
     mp_type = F.schema_of_variant(F.try_variant_get(v, "$.min_position", "variant"))
     html_type = F.schema_of_variant(F.try_variant_get(v, "$.items_html", "variant"))
     good = (
@@ -161,7 +162,7 @@ def crawl_counts(offsets: DataFrame, criteria: DataFrame) -> DataFrame:
     return j.select("crawl_id", capped.alias("n_posts"))
 
 
-def cursor_chain(read: DataFrame, max_rounds: int = 40) -> DataFrame:
+def cursor_chain(read: DataFrame) -> DataFrame:
     """Each crawl's page sequence following cursors from its first page.
 
     The successor of a good page is the crawl's smallest page whose
@@ -175,16 +176,16 @@ def cursor_chain(read: DataFrame, max_rounds: int = 40) -> DataFrame:
     src = pages.where(F.col("min_position").isNotNull()).select(
         "crawl_id", F.col("page_no").alias("src"), F.col("min_position").alias("cursor")
     )
-    dst = pages.where(F.col("request_cursor").isNotNull()).select(
-        "crawl_id", F.col("page_no").alias("dst"), F.col("request_cursor").alias("cursor")
-    )
-    jump = src.join(dst, ["crawl_id", "cursor"]).groupBy("crawl_id", "src").agg(F.min("dst").alias("dst"))
+    dst = pages.where(F.col("request_cursor").isNotNull()).groupBy(
+        "crawl_id", F.col("request_cursor").alias("cursor")
+    ).agg(F.min("page_no").alias("dst"))
+    jump = src.join(dst, ["crawl_id", "cursor"]).select("crawl_id", "src", "dst")
     starts = pages.where(F.col("request_cursor").isNull()).groupBy("crawl_id").agg(F.min("page_no").alias("node"))
     reached = checkpoint(starts.withColumn("d", F.lit(0).cast("long")))
     jump = checkpoint(jump)
     size = reached.count()
     step = 1
-    for _ in range(max_rounds):
+    while True:
         r, j = reached.alias("r"), jump.alias("j")
         moved = r.join(j, (F.col("r.crawl_id") == F.col("j.crawl_id")) & (F.col("r.node") == F.col("j.src"))).select(
             F.col("r.crawl_id").alias("crawl_id"), F.col("j.dst").alias("node"), (F.col("r.d") + F.lit(step)).alias("d")

@@ -41,7 +41,7 @@ def hashtag_counts(posts: DataFrame) -> DataFrame:
 
 def mention_pairs(posts: DataFrame) -> DataFrame:
     """author, mentioned, n_posts: distinct statuses by author mentioning that name."""
-    names = F.array_distinct(F.transform(mention_names("text"), lambda m: F.lower(F.substring(m, 2, 1 << 20))))
+    names = F.array_distinct(F.transform(mention_names("text"), lambda m: F.lower(m.substr(F.lit(2), F.length(m)))))
     s = latest_per_id(posts, [lower_cp("screen_name").alias("author"), names.alias("names")])
     pairs = s.where(F.col("author").isNotNull()).select("author", F.explode("names").alias("mentioned"))
     return pairs.groupBy("author", "mentioned").agg(F.count("*").alias("n_posts"))
@@ -123,7 +123,7 @@ def hashtag_trend_by_day(posts: DataFrame) -> DataFrame:
     )
 
 
-def reply_threads(posts: DataFrame, max_rounds: int = 64) -> DataFrame:
+def reply_threads(posts: DataFrame) -> DataFrame:
     """root_id, id, depth for every reply that reaches a thread root.
 
     Each distinct status points to its parent when the parent is a known
@@ -148,7 +148,7 @@ def reply_threads(posts: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
     )
     n_statuses = state.count()
-    for _ in range(max_rounds):
+    while True:
         a, b = state.alias("a"), state.alias("b")
         jump = F.col("b.ptr").isNotNull() & ~F.col("a.cyclic")
         new_dist = F.when(jump, F.col("a.dist") + F.col("b.dist")).otherwise(F.col("a.dist"))

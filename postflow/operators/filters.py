@@ -16,10 +16,6 @@ from postflow.functions.text import lower_cp, trim_all, utc_day_start, words
 from postflow.operators.ordering import number_rows
 from postflow.session import bounded_broadcast
 
-# Phrase lists up to this size are compiled into the filter expression; the
-# live feed API caps tracked keywords far below it. Larger lists use a join.
-MAX_INLINE_PHRASES = 400
-
 # Keyword join keys up to this many are matched against post words in place.
 MAX_JOIN_WORDS = 100_000
 
@@ -39,14 +35,14 @@ def matched_phrase_ids(post_words: Column, phrase_rows: list) -> Column:
     ``post_words`` (a column holding the post's words, computed once)."""
     if not phrase_rows:
         return F.array().cast("array<int>")
-    hits = [
-        F.when(
-            F.size(F.array_except(F.array(*[F.lit(w) for w in r["words"]]), post_words)) == 0,
-            F.lit(int(r["phrase_id"])),
-        )
-        for r in phrase_rows
-    ]
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*hits))))
+    phrases = F.array(
+        *[
+            F.struct(F.lit(int(r["phrase_id"])).alias("phrase_id"), F.array(*map(F.lit, r["words"])).alias("words"))
+            for r in phrase_rows
+        ]
+    )
+    hits = F.filter(phrases, lambda p: F.size(F.array_except(p["words"], post_words)) == 0)
+    return F.array_sort(F.array_distinct(F.transform(hits, lambda p: p["phrase_id"])))
 
 
 def with_matches(posts: DataFrame, phrase_rows: list, text_col: str = "text") -> DataFrame:
@@ -65,42 +61,17 @@ def with_matches(posts: DataFrame, phrase_rows: list, text_col: str = "text") ->
     return posts.select("*", F.inline_outer(kept)).where(F.col("phrase_ids").isNotNull())
 
 
-def collect_phrases(phrases: DataFrame, limit: int = MAX_INLINE_PHRASES) -> list | None:
-    """The phrase list if it is small enough to compile into expressions."""
-    rows = phrase_words(phrases).limit(limit + 1).collect()
-    return None if len(rows) > limit else rows
-
+def collect_phrases(phrases: DataFrame) -> list:
+    """The tracked phrases and their words, to be compiled into expressions.
 
-def with_phrase_ids(posts: DataFrame, phrases: DataFrame, text_col: str = "text") -> DataFrame:
-    """Posts matching at least one phrase, with ``phrase_ids`` (ascending).
-
-    Small phrase lists become one native expression per post (no shuffle);
-    larger ones are matched by joining distinct post words to phrase words.
+    The list is a setting of the feed, written by people, and of any length.
     """
-    rows = collect_phrases(phrases)
-    if rows is not None:
-        return with_matches(posts, rows, text_col)
-    pw = phrase_words(phrases).select(
-        "phrase_id", F.size("words").alias("n_words"), F.explode("words").alias("word")
-    )
-    post_words = posts.select("seq", F.explode(F.array_distinct(words(text_col))).alias("word"))
-    hits = (
-        post_words.join(bounded_broadcast(pw), "word")
-        .groupBy("seq", "phrase_id", "n_words")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") == F.col("n_words"))
-        .groupBy("seq")
-        .agg(F.array_sort(F.collect_set("phrase_id")).alias("phrase_ids"))
-    )
-    return posts.join(hits, "seq")
+    return phrase_words(phrases).collect()
 
 
-def filter_tracked(posts: DataFrame, phrases: DataFrame, text_col: str = "text") -> DataFrame:
-    """Posts where every word of at least one phrase occurs (streams too)."""
-    rows = collect_phrases(phrases)
-    if rows is None:
-        raise ValueError(f"more than {MAX_INLINE_PHRASES} tracked phrases")
-    return with_matches(posts, rows, text_col).drop("phrase_ids")
+def with_phrase_ids(posts: DataFrame, phrases: DataFrame, text_col: str = "text") -> DataFrame:
+    """Posts (also streamed) matching at least one phrase, with ``phrase_ids`` (ascending); no shuffle."""
+    return with_matches(posts, collect_phrases(phrases), text_col)
 
 
 def normalized_name(c: Column | str) -> Column:
@@ -212,7 +183,7 @@ def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
     # keyword set (checked), the explode carries keyword hits, not every word.
     join_words = (
         keyed_criteria.where(F.col("key").startswith("w:"))
-        .select(F.substring("key", 3, 1 << 20).alias("w"))
+        .select(F.expr("substring(key, 3)").alias("w"))
         .distinct()
         .limit(MAX_JOIN_WORDS + 1)
         .collect()

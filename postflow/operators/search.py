@@ -389,7 +389,7 @@ def wildcard_to_like(pattern: str) -> str:
 def search_wildcard(index: Index, pattern: str) -> DataFrame:
     """Whole-term wildcard match; a leading wildcard is refused (it would scan every term)."""
     spark = index.docs.sparkSession
-    p = spark.range(1).select(F.lower(F.lit(pattern)).alias("p")).first()["p"]
+    p = spark.range(1).select(lower_cp(F.lit(pattern)).alias("p")).first()["p"]
     if not p or p[0] in "*?":
         raise ValueError("a wildcard pattern may not start with '*' or '?'")
     return _constant(index.postings.where(F.col("term").like(wildcard_to_like(p))))

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.codec import ARCHIVE_FIELDS, decode_messages, decode_topic
+from postflow.functions.codec import ARCHIVE_FIELDS, decode_messages, decode_topic, parse_json_value
 from postflow.operators import store_ops as so
 from postflow.plans.common import prepare
 from postflow.session import bounded_broadcast, new_run_folder
@@ -38,7 +38,7 @@ def topic_partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: distinct offsets, rows, range, gaps and bad values."""
     prepare(spark)
     records = read_table(spark, tables_dir, "topic_records")
-    v = F.try_parse_json(F.col("value").cast("string"))
+    v = parse_json_value(F.col("value").cast("string"))
     bad = F.col("value").isNull() | v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT")
     g = records.groupBy("topic", "partition").agg(
         F.count_distinct("offset").alias("n_records"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.codec import live_message
-from postflow.operators.filters import MAX_INLINE_PHRASES, collect_phrases, with_matches
+from postflow.operators.filters import collect_phrases, with_matches
 from postflow.operators.index import append_index
 from postflow.sources.tables import posts
 from postflow.sources.topic import stream_writer
@@ -20,13 +20,6 @@ from postflow.sources.topic import stream_writer
 LIVE_TOPIC = "live_statuses"
 
 
-def phrase_rows(phrases: DataFrame) -> list:
-    rows = collect_phrases(phrases)
-    if rows is None:
-        raise ValueError(f"more than {MAX_INLINE_PHRASES} tracked phrases")
-    return rows
-
-
 def tracked(statuses: DataFrame, rows: list) -> DataFrame:
     """Statuses proper that match at least one tracked phrase, with phrase_ids."""
     return with_matches(posts(statuses), rows)
@@ -53,7 +46,7 @@ def stream_to_topic(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Continuously filter, encode and publish tracked statuses."""
-    kept = tracked(statuses, phrase_rows(phrases))
+    kept = tracked(statuses, collect_phrases(phrases))
     writer = stream_writer(live_records(kept), LIVE_TOPIC, checkpoint, topic_path, kafka_servers)
     return writer.trigger(**(trigger or {"processingTime": "1 second"})).queryName("live-to-topic").start()
 
@@ -68,7 +61,7 @@ def stream_to_index(
     new attempt of which readers use one, and the checkpoint resumes after
     the last committed batch.
     """
-    kept = tracked(statuses, phrase_rows(phrases)).select("seq", "id", "text")
+    kept = tracked(statuses, collect_phrases(phrases)).select("seq", "id", "text")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         append_index(index_path, batch, batch_id)
@@ -100,7 +93,7 @@ def stream_phrase_counts(
     micro-batch writes the updated phrases to its own folder; the newest
     update of a phrase is its current count.
     """
-    kept = tracked(statuses, phrase_rows(phrases)).select(
+    kept = tracked(statuses, collect_phrases(phrases)).select(
         F.explode("phrase_ids").alias("phrase_id"), "id", "received_at"
     )
     trigger = trigger or {"processingTime": "1 second"}

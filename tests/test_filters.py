@@ -36,16 +36,6 @@ def test_tracked_phrases(spark):
     assert got == {1: [1], 2: [2, 3], 5: [1]}
 
 
-def test_join_path_equals_inline_path(spark, monkeypatch):
-    posts = read_posts(spark, tables_dir("sf0.001"))
-    ph = read_table(spark, tables_dir("sf0.001"), "tracked_phrases")
-    inline = sorted(map(tuple, fl.with_phrase_ids(posts, ph).select("seq", "phrase_ids").collect()))
-    monkeypatch.setattr(fl, "MAX_INLINE_PHRASES", 2)
-    monkeypatch.setattr(fl.collect_phrases, "__defaults__", (2,))
-    joined = sorted(map(tuple, fl.with_phrase_ids(posts, ph).select("seq", "phrase_ids").collect()))
-    assert joined == inline
-
-
 def test_author_dates_keywords(spark):
     posts = made_up_posts(spark)
     assert {r["seq"] for r in fl.filter_author(posts, " ANN ").collect()} == {1, 5}
