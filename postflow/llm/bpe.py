@@ -37,7 +37,7 @@ WORD = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + _SPACE + r"\p{L}\p{N}]+"
     r"|[" + _SPACE + r"]+(?![^" + _SPACE + r"])|[" + _SPACE + r"]+"
 )
-_AT_A_TIME = 1 << 20  # ids put together at once
+_AT_A_TIME = 1 << 17  # ids put together at once
 
 
 def read_tokenizer(path: str) -> str:
@@ -76,7 +76,7 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-def _number_words(parts: int, schema: pa.Schema | None = None):
+def _number_words(parts: int):
     """For each batch of texts: one row with the texts as word numbers, and a row of distinct words for each part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,17 +91,19 @@ def _number_words(parts: int, schema: pa.Schema | None = None):
             number[order] = np.arange(len(order))
             lengths = np.diff(lists.offsets.to_numpy())
             ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch["id"])
-            docs = [pa.array([block]), pa.array([None], pa.int32()), pa.nulls(1, pa.list_(pa.string())), pa.nulls(1, pa.binary()), ids]
+            docs = [pa.array([block]), pa.array([None], pa.int32()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()), ids]
             yield pa.RecordBatch.from_arrays([*docs, pa.array([_pack(lengths)]), pa.array([_pack(number[code])])], ["block", "part", "words", "place", "ids", "lengths", "numbers"])
             if len(names):
-                target = pd.util.hash_array(names.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(parts)
+                ranked = names.take(pa.array(order))
+                target = pd.util.hash_array(ranked.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(parts)
                 by_part = np.argsort(target, kind="stable")
                 ends = np.searchsorted(target[by_part], np.arange(parts + 1))
-                used = np.flatnonzero(np.diff(ends))
-                listed = pa.ListArray.from_arrays(pa.array(np.r_[ends[used], len(names)], pa.int32()), names.take(pa.array(by_part)))
-                place = [_pack(number[by_part[ends[i] : ends[i + 1]]]) for i in used]
-                n = len(used)
-                columns = [pa.array(np.full(n, block)), pa.array(used, pa.int32()), listed, pa.array(place), pa.nulls(n, ids.type), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary())]
+                used, n = np.flatnonzero(np.diff(ends)), len(np.unique(target))
+                listed = ranked.cast(pa.binary()).take(pa.array(by_part)).to_pylist()
+                # 0xFF is in no UTF-8 text; numbers rise within a part, so their steps are small
+                some = [zstandard.compress(b"\xff".join(listed[ends[i] : ends[i + 1]]), 3) for i in used]
+                place = [_pack(np.diff(by_part[ends[i] : ends[i + 1]], prepend=0)) for i in used]
+                columns = [pa.array(np.full(n, block)), pa.array(used, pa.int32()), pa.array(some), pa.array(place), pa.nulls(n, ids.type), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["block", "part", "words", "place", "ids", "lengths", "numbers"])
             block += 1
 
@@ -125,11 +127,11 @@ def _encode_words(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = _tokenizer(shared.value), {}
         for batch in batches:
-            rows = batch["words"].to_pylist()
+            rows = [zstandard.decompress(x).split(b"\xff") for x in batch["words"].to_pylist()]
             new = list({w for row in rows for w in row if w not in known})
             for lo in range(0, len(new), 10_000):
                 some = new[lo : lo + 10_000]
-                known.update(zip(some, (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(some, add_special_tokens=False))))
+                known.update(zip(some, (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False))))
             counts, ids = [], []
             for row in rows:
                 found = [known[w] for w in row]
@@ -142,26 +144,29 @@ def _encode_words(shared):
 
 def spread(starts: np.ndarray, counts: np.ndarray, values: np.ndarray) -> np.ndarray:
     """``values[starts[i] : starts[i] + counts[i]]`` for every i, one after the other."""
-    ends = np.cumsum(counts)
+    ends = np.cumsum(counts, dtype=np.int64)
     return values[np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 def _assemble(docs: pa.Table, found: pa.Table) -> pa.Table:
     """The ids of every text of one block."""
-    place = [_unpack(x) for x in found["place"].to_pylist()]
+    place = [np.cumsum(_unpack(x), dtype=np.int64) for x in found["place"].to_pylist()]
     counts = [_unpack(x).astype(np.int64) for x in found["counts"].to_pylist()]
     values = np.concatenate([*(_unpack(x) for x in found["word_ids"].to_pylist()), np.empty(0, np.uint32)]).astype(np.int32)
     names = docs["ids"].combine_chunks().flatten()
     lengths, numbers = _unpack(docs["lengths"][0].as_py()), _unpack(docs["numbers"][0].as_py())
-    start, count = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    start, count = np.zeros(0, np.int64), np.zeros(0, np.int32)
     if place:
         where, listed = np.concatenate(place), np.concatenate(counts)
-        start, count = np.empty(len(where), np.int64), np.empty(len(where), np.int64)
+        start, count = np.empty(len(where), np.int64), np.empty(len(where), np.int32)
         start[where], count[where] = np.cumsum(listed) - listed, listed
-    ends = np.r_[0, np.cumsum(lengths.astype(np.int64))]
-    out = [spread(start[numbers[lo : lo + _AT_A_TIME]], count[numbers[lo : lo + _AT_A_TIME]], values) for lo in range(0, len(numbers), _AT_A_TIME)]
-    so_far = np.r_[0, np.cumsum(count[numbers])] if len(numbers) else np.zeros(1, np.int64)
-    ids = pa.ListArray.from_arrays(pa.array(so_far[ends], pa.int32()), pa.array(np.concatenate([*out, np.empty(0, np.int32)])))
+    so_far = np.zeros(len(numbers) + 1, np.int32)
+    np.cumsum(count[numbers], out=so_far[1:])
+    out = np.empty(so_far[-1], np.int32)
+    for lo in range(0, len(numbers), _AT_A_TIME):
+        some = numbers[lo : lo + _AT_A_TIME]
+        out[so_far[lo] : so_far[lo + len(some)]] = spread(start[some], count[some], values)
+    ids = pa.ListArray.from_arrays(pa.array(so_far[np.r_[0, np.cumsum(lengths.astype(np.int64))]]), pa.array(out))
     return pa.table({"id": names, "ids": ids})
 
 
@@ -172,7 +177,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     kind = docs.schema[id_col].dataType.simpleString()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     split = docs.select(F.col(id_col).alias("id"), words(text_col, tokenizer).alias("words"))
-    columns = f"block long, part int, words array<string>, place binary, ids array<{kind}>, lengths binary, numbers binary"
+    columns = f"block long, part int, words binary, place binary, ids array<{kind}>, lengths binary, numbers binary"
     split = stored(split.mapInArrow(_number_words(parts), columns), "numbered-words")
     lists = split.where("part is not null").select("block", "part", "words", "place").repartition(parts, "part")
     encoded = lists.mapInArrow(_encode_words(spark.sparkContext.broadcast(tokenizer)), "word_block long, place binary, counts binary, word_ids binary")
