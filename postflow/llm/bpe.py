@@ -167,7 +167,8 @@ def _assemble(docs: pa.Table, found: pa.Table) -> pa.Table:
         some = numbers[lo : lo + _AT_A_TIME]
         out[so_far[lo] : so_far[lo + len(some)]] = spread(start[some], count[some], values)
     ids = pa.ListArray.from_arrays(pa.array(so_far[np.r_[0, np.cumsum(lengths.astype(np.int64))]]), pa.array(out))
-    return pa.table({"id": names, "ids": ids})
+    # in small batches, which the JVM takes one by one
+    return pa.Table.from_batches(pa.table({"id": names, "ids": ids}).to_batches(max_chunksize=512))
 
 
 def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
