@@ -18,12 +18,13 @@ from postflow.operators.ordering import running_sum
 from postflow.session import checkpoint, ship_package
 
 
-def read_pages(pages: DataFrame) -> DataFrame:
+def read_pages(pages: DataFrame, need_cursor: bool = True) -> DataFrame:
     """crawl_id, page_no, request_cursor, good, min_position, items_html.
 
     Repeated pages (equal crawl_id and page_no) count once. A page is good
     when its body is one JSON object with string fields min_position and
-    items_html; both are null otherwise.
+    items_html; both are null otherwise. Crawls also take the posts of a page
+    that only lacks its cursor: they pass ``need_cursor=False``.
     """
     distinct = pages.dropDuplicates(["crawl_id", "page_no"])
     v = parse_json_value(F.col("body"))
@@ -32,7 +33,7 @@ def read_pages(pages: DataFrame) -> DataFrame:
     good = (
         v.isNotNull()
         & F.schema_of_variant(v).startswith("OBJECT")
-        & F.coalesce(mp_type == "STRING", F.lit(False))
+        & (F.coalesce(mp_type == "STRING", F.lit(False)) if need_cursor else F.lit(True))
         & F.coalesce(html_type == "STRING", F.lit(False))
     )
     return distinct.select(
@@ -40,7 +41,7 @@ def read_pages(pages: DataFrame) -> DataFrame:
         "page_no",
         "request_cursor",
         good.alias("good"),
-        F.when(good, F.try_variant_get(v, "$.min_position", "string")).alias("min_position"),
+        F.when(good & (mp_type == "STRING"), F.try_variant_get(v, "$.min_position", "string")).alias("min_position"),
         F.when(good, F.try_variant_get(v, "$.items_html", "string")).alias("items_html"),
     )
 

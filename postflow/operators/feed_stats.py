@@ -81,6 +81,22 @@ def approx_distinct_authors(matched: DataFrame, lg_config_k: int = 14) -> DataFr
     )
 
 
+def phrase_pairs(matched: DataFrame) -> DataFrame:
+    """phrase_id_a, phrase_id_b, n_statuses: distinct statuses matching both phrases.
+
+    Pairs are taken within a post's list of matched phrases, which is as short
+    as the tracked list, never across posts.
+    """
+    pairs = F.transform(
+        "phrase_ids",
+        lambda a: F.transform(
+            F.filter("phrase_ids", lambda b: b > a), lambda b: F.struct(a.alias("phrase_id_a"), b.alias("phrase_id_b"))
+        ),
+    )
+    together = matched.select("id", F.inline(F.flatten(pairs)))
+    return together.groupBy("phrase_id_a", "phrase_id_b").agg(F.count_distinct("id").alias("n_statuses"))
+
+
 def approx_top_hashtags(posts: DataFrame, k: int = 20, max_items_tracked: int = 100_000) -> DataFrame:
     """The k most used hashtags from a frequent-items sketch in one pass."""
     s = latest_per_id(posts, [hashtag_list("text").alias("tags")]).select(F.explode("tags").alias("tag"))

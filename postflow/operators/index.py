@@ -84,6 +84,20 @@ def clustered_docs(docs: DataFrame) -> DataFrame:
     return docs.repartitionByRange("seq").sortWithinPartitions("seq")
 
 
+# ``replaces`` names the batches that a merged one stands for.
+COMMITS = "batch string, attempt string, committed_at timestamp, replaces array<string>"
+
+
+def _write_batch(path: str, docs: DataFrame, postings: DataFrame, batch: str, replaces: DataFrame) -> None:
+    """Write a batch into new folders, then make it visible with one commit record."""
+    attempt = f"a{uuid.uuid4().hex}"
+    clustered_postings(postings).write.parquet(f"{path}/postings/batch={batch}/attempt={attempt}")
+    clustered_docs(docs).write.parquet(f"{path}/docs/batch={batch}/attempt={attempt}")
+    replaces.select(
+        F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt"), F.current_timestamp().alias("committed_at"), "replaces"
+    ).coalesce(1).write.mode("append").parquet(f"{path}/commits")
+
+
 def append_index(path: str, posts: DataFrame, batch: str | int) -> None:
     """Add one batch of posts to the index at ``path``; nothing is rewritten.
 
@@ -93,20 +107,32 @@ def append_index(path: str, posts: DataFrame, batch: str | int) -> None:
     attempt per batch, so a replayed batch changes nothing and a reader never
     sees half a batch.
     """
-    spark = posts.sparkSession
     index = build_index(posts)
-    attempt = f"a{uuid.uuid4().hex}"
-    clustered_postings(index.postings).write.parquet(f"{path}/postings/batch={batch}/attempt={attempt}")
-    clustered_docs(index.docs).write.parquet(f"{path}/docs/batch={batch}/attempt={attempt}")
-    spark.range(1).select(
-        F.lit(str(batch)).alias("batch"), F.lit(attempt).alias("attempt"), F.current_timestamp().alias("committed_at")
-    ).write.mode("append").parquet(f"{path}/commits")
+    none = posts.sparkSession.range(1).select(F.lit(None).cast("array<string>").alias("replaces"))
+    _write_batch(path, index.docs, index.postings, str(batch), none)
+
+
+def compact_index(spark: SparkSession, path: str) -> None:
+    """Merge all committed batches of an index into one clustered batch.
+
+    The merged batch's commit record names the batches it replaces, so readers
+    go from the old batches to the merged one in a single step, and a replay of
+    a replaced batch stays hidden. Old files are left in place for readers that
+    still use them. An index of one batch is left as it is. Appends may go on
+    meanwhile; run one compaction at a time.
+    """
+    attempts = committed_attempts(spark, path)
+    if attempts.limit(2).count() < 2:
+        return
+    index = _read_batches(spark, path, attempts)
+    _write_batch(path, index.docs, index.postings, f"merged-{uuid.uuid4().hex}", attempts.agg(F.collect_list("batch").alias("replaces")))
 
 
 def committed_attempts(spark: SparkSession, path: str) -> DataFrame:
-    """(batch, attempt): the newest committed attempt of every batch."""
-    commits = spark.read.parquet(f"{path}/commits")
-    return commits.groupBy("batch").agg(F.max_by("attempt", "committed_at").alias("attempt"))
+    """(batch, attempt): the newest committed attempt of every batch that no merged one replaces."""
+    commits = spark.read.schema(COMMITS).parquet(f"{path}/commits")
+    newest = commits.groupBy("batch").agg(F.max_by("attempt", "committed_at").alias("attempt"))
+    return newest.join(commits.select(F.explode("replaces").alias("batch")), "batch", "left_anti")
 
 
 def _committed(df: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -114,6 +140,13 @@ def _committed(df: DataFrame, attempts: DataFrame) -> DataFrame:
     return keyed.join(attempts, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
+def _read_batches(spark: SparkSession, path: str, attempts: DataFrame) -> Index:
+    attempts = bounded_broadcast(attempts)
+    docs = _committed(spark.read.parquet(f"{path}/docs"), attempts)
+    postings = _committed(spark.read.parquet(f"{path}/postings"), attempts)
+    return Index(docs, postings)
+
+
 def read_index(spark: SparkSession, path: str) -> Index:
     """The committed batches of an appended index, read as one index.
 
@@ -121,10 +154,7 @@ def read_index(spark: SparkSession, path: str) -> Index:
     every micro-batch, so it is broadcast only behind a size check. Batch and
     attempt are partition columns of the tables.
     """
-    attempts = bounded_broadcast(committed_attempts(spark, path))
-    docs = _committed(spark.read.parquet(f"{path}/docs"), attempts)
-    postings = _committed(spark.read.parquet(f"{path}/postings"), attempts)
-    return Index(docs, postings)
+    return _read_batches(spark, path, committed_attempts(spark, path))
 
 
 def write_index(index: Index, path: str) -> None:

@@ -32,6 +32,8 @@ K1 = 1.2
 B = 0.75
 DEFAULT_TOP = 20
 FUZZY_MAX_TERMS = 50
+# Stands for a position that a term doesn't have.
+_NO_PLACE = 1 << 29
 # Query vocabularies up to this size are matched in one analysis pass.
 MAX_VIEW_TERMS = 100_000
 
@@ -86,7 +88,7 @@ def query_terms(spark: SparkSession, text: str | None) -> list[str]:
     return [t for t, _ in analyze_query(spark, text)]
 
 
-def _weight_map(weights: dict[str, float]) -> Column:
+def weight_map(weights: dict[str, float]) -> Column:
     pairs = []
     for term, w in sorted(weights.items()):
         pairs += [F.lit(term), F.lit(float(w))]
@@ -172,7 +174,7 @@ def search_term_list(index: Index, terms: list[str], stats: tuple[float, float]
     weights = Counter(terms)
     contrib, _ = term_contributions(index, terms, stats)
     return contrib.groupBy("seq").agg(
-        _round(F.sum(F.col("w") * F.element_at(_weight_map(weights), F.col("term")))).alias("score")
+        _round(F.sum(F.col("w") * F.element_at(weight_map(weights), F.col("term")))).alias("score")
     )
 
 
@@ -205,7 +207,7 @@ def search_boolean(
     contrib = contributions(postings.where(F.col("term").isin(scored_terms)), stats or view_stats)
     is_must = F.col("term").isin(need) if need else F.lit(False)
     grouped = contrib.groupBy("seq").agg(
-        _round(F.sum(F.col("w") * F.element_at(_weight_map(weights), F.col("term")))).alias("score"),
+        _round(F.sum(F.col("w") * F.element_at(weight_map(weights), F.col("term")))).alias("score"),
         F.count_if(is_must).alias("n_must"),
     )
     if need:
@@ -232,14 +234,10 @@ def search_boosted(
         weights[t] = weights.get(t, 0.0) + c
     contrib, _ = term_contributions(index, a_t + b_t, stats)
     return contrib.groupBy("seq").agg(
-        _round(F.sum(F.col("w") * F.element_at(_weight_map(weights), F.col("term")))).alias("score")
+        _round(F.sum(F.col("w") * F.element_at(weight_map(weights), F.col("term")))).alias("score")
     )
 
 
-def boost(matches: DataFrame, factor: float) -> DataFrame:
-    return matches.withColumn("score", F.col("score") * F.lit(float(factor)))
-
-
 # ---------------------------------------------------- phrase and proximity --
 
 
@@ -266,7 +264,23 @@ def _idf_sum(postings: DataFrame, q: list[tuple[str, int]], n_docs: float) -> fl
 
 
 def _phrase_score(freq: Column, idf_total: float, avgdl: float) -> Column:
-    return _round(bm25(freq, F.col("dl"), F.lit(idf_total), avgdl))
+    return bm25(freq, F.col("dl"), F.lit(idf_total), avgdl)
+
+
+def phrase_scores(postings: DataFrame, q: list[tuple[str, int]], stats: tuple[float, float]) -> DataFrame:
+    """(seq, score), unrounded, of posts holding the analysed phrase ``q``;
+    ``postings`` are those of its terms."""
+    t0, q0 = q[0]
+    m = F.col("m")
+
+    def at_all(p: Column) -> Column:
+        conds = [F.array_contains(F.element_at(m, t), p + F.lit(qi - q0)) for t, qi in q[1:]]
+        return reduce(lambda a, b: a & b, conds, F.lit(True))
+
+    freq = F.size(F.filter(F.element_at(m, t0), at_all)).cast("double")
+    cands = _phrase_candidates(postings, q).withColumn("f", freq).where(F.col("f") > 0)
+    idf_total = _idf_sum(postings, q, stats[0])
+    return cands.select("seq", _phrase_score(F.col("f"), idf_total, stats[1]).alias("score"))
 
 
 def search_phrase(index: Index, text: str, stats: tuple[float, float] | None = None) -> DataFrame:
@@ -281,18 +295,7 @@ def search_phrase(index: Index, text: str, stats: tuple[float, float] | None = N
     if not q:
         return _empty_matches(index)
     postings, view_stats = term_view(index, [t for t, _ in q])
-    stats = stats or view_stats
-    t0, q0 = q[0]
-    m = F.col("m")
-
-    def at_all(p: Column) -> Column:
-        conds = [F.array_contains(F.element_at(m, t), p + F.lit(qi - q0)) for t, qi in q[1:]]
-        return reduce(lambda a, b: a & b, conds, F.lit(True))
-
-    freq = F.size(F.filter(F.element_at(m, t0), at_all)).cast("double")
-    cands = _phrase_candidates(postings, q).withColumn("f", freq).where(F.col("f") > 0)
-    idf_total = _idf_sum(postings, q, stats[0])
-    return cands.select("seq", _phrase_score(F.col("f"), idf_total, stats[1]).alias("score"))
+    return phrase_scores(postings, q, stats or view_stats).withColumn("score", _round(F.col("score")))
 
 
 def search_near(
@@ -300,11 +303,12 @@ def search_near(
 ) -> DataFrame:
     """The query terms within ``slop`` position moves of their query layout.
 
-    For each position x_0 of the first term, the other terms take positions
-    minimising the spread max(x_i - q_i) - min(x_i - q_i); each x_0 whose
-    smallest spread d is at most ``slop`` adds 1 / (1 + d) to the frequency.
-    The minimum is found by trying each shifted position as the window's low
-    end and taking, per term, the first shifted position at or above it.
+    For each position x_0 of the first term, the other terms take distinct
+    positions minimising the spread max(x_i - q_i) - min(x_i - q_i); each x_0
+    whose smallest spread d is at most ``slop`` adds 1 / (1 + d) to the
+    frequency. The minimum is found by trying each shifted position as the
+    window's low end: a term's occurrences in the query, in order, then take
+    the first free position at or above it.
     """
     spark = index.docs.sparkSession
     q = analyze_query(spark, text)
@@ -313,49 +317,42 @@ def search_near(
     postings, view_stats = term_view(index, [t for t, _ in q])
     stats = stats or view_stats
     t0, q0 = q[0]
-    others = q[1:]
-    cands = _phrase_candidates(postings, q)
-    cands = cands.withColumn("s0", F.transform(F.element_at("m", t0), lambda x: x - F.lit(q0)))
-    def shift_by(offset: int):
-        return lambda x: x - F.lit(offset)
-
-    for i, (t, qi) in enumerate(others):
-        cands = cands.withColumn(f"s{i + 1}", F.transform(F.element_at("m", t), shift_by(qi)))
-
-    def other_than(a: Column, qi: int):
-        return lambda v: v + F.lit(qi) != a + F.lit(q0)
-
-    def spread_for(a: Column) -> Column:
-        # shifted lists of the other terms; a repeated first term may not reuse x_0
-        lists = []
-        for i, (t, qi) in enumerate(others):
-            s = F.col(f"s{i + 1}")
-            if t == t0:
-                s = F.filter(s, other_than(a, qi))
-            lists.append(s)
-        if not lists:
-            return F.lit(0)
-        lows = F.filter(
-            F.concat(F.array(a), *lists), lambda v: (v <= a) & (v >= a - F.lit(slop))
-        )
+    layout: dict[str, list[int]] = {}
+    for t, qi in q[1:]:
+        layout.setdefault(t, []).append(qi)
+    m = F.col("m")
 
-        def spread_from(lo: Column) -> Column:
-            firsts = [F.array_min(F.filter(s, lambda v: v >= lo)) for s in lists]
-            missing = reduce(lambda x, y: x | y, [f.isNull() for f in firsts])
-            return F.when(missing, F.lit(None)).otherwise(F.greatest(a, *firsts) - lo)
+    def shifted(places: Column, qi: int) -> Column:
+        return F.transform(places, lambda p: p - F.lit(qi))
 
-        return F.array_min(F.transform(lows, spread_from))
+    def highest(places: Column, offsets: list[int], low: Column) -> Column:
+        """The largest shifted position that a term needs above ``low``."""
+
+        def take(taken: Column, qi: Column) -> Column:
+            free = F.filter(places, lambda p: (p >= low + qi) & (p > taken["last"]))
+            place = F.coalesce(F.array_min(free), F.lit(_NO_PLACE))
+            return F.struct(place.alias("last"), F.greatest(taken["high"], place - qi).alias("high"))
+
+        start = F.struct(F.lit(-1).alias("last"), F.lit(-_NO_PLACE).alias("high"))
+        return F.aggregate(F.array(*map(F.lit, offsets)), start, take, lambda taken: taken["high"])
+
+    def spread_for(x0: Column) -> Column:
+        a = x0 - F.lit(q0)
+        free = {t: F.filter(F.element_at(m, t), lambda p: p != x0) if t == t0 else F.element_at(m, t) for t in layout}
+        ends = [shifted(free[t], qi) for t, offsets in layout.items() for qi in offsets]
+        lows = F.filter(F.concat(F.array(a), *ends), lambda v: (v <= a) & (v >= a - F.lit(slop)))
+        return F.array_min(
+            F.transform(lows, lambda low: F.greatest(a, a, *(highest(free[t], o, low) for t, o in layout.items())) - low)
+        )
 
-    spreads = F.transform(F.col("s0"), spread_for)
     freq = F.aggregate(
-        spreads,
+        F.transform(F.element_at(m, t0), spread_for),
         F.lit(0.0),
-        lambda acc, d: acc
-        + F.when(d.isNotNull() & (d <= slop), F.lit(1.0) / (F.lit(1.0) + d)).otherwise(F.lit(0.0)),
+        lambda total, d: total + F.when(d <= slop, F.lit(1.0) / (F.lit(1.0) + d)).otherwise(F.lit(0.0)),
     )
-    scored = cands.withColumn("f", freq).where(F.col("f") > 0)
+    scored = _phrase_candidates(postings, q).withColumn("f", freq).where(F.col("f") > 0)
     idf_total = _idf_sum(postings, q, stats[0])
-    return scored.select("seq", _phrase_score(F.col("f"), idf_total, stats[1]).alias("score"))
+    return scored.select("seq", _round(_phrase_score(F.col("f"), idf_total, stats[1])).alias("score"))
 
 
 # ------------------------------------------------- constant-score queries --
@@ -536,7 +533,7 @@ def search_fuzzy(
     df_max = max(int(r["df"]) for r in kept)
     postings, view_stats = term_view(index, sorted(weight))
     n_docs, avgdl = stats or view_stats
-    w = F.element_at(_weight_map(weight), F.col("term")) * bm25(
+    w = F.element_at(weight_map(weight), F.col("term")) * bm25(
         F.col("tf"), F.col("dl"), F.lit(idf_value(df_max, n_docs)), avgdl
     )
     return postings.groupBy("seq").agg(_round(F.sum(w)).alias("score"))

@@ -46,8 +46,18 @@ def to_text_cells(messages: DataFrame) -> DataFrame:
     )
 
 
+def to_feed_cells(messages: DataFrame) -> DataFrame:
+    """As ``to_text_cells``, for messages whose offset is the feed's arrival
+    number: it alone orders the versions, since arrival times may go back."""
+    return to_text_cells(messages.withColumn("version_timestamp", F.timestamp_seconds(F.lit(0))))
+
+
 def to_post_cells(messages: DataFrame) -> DataFrame:
-    """Archive messages -> data:* cells (one per non-null field), under row key id."""
+    """Archive messages -> data:* cells, one per field, under row key id.
+
+    A missing field is stored as a null cell, so that an older post's value
+    does not show through in a newer post without one.
+    """
     cells = messages.select(
         F.col("id").alias("row_key"),
         "version_timestamp",
@@ -60,7 +70,7 @@ def to_post_cells(messages: DataFrame) -> DataFrame:
         "qualifier",
         "value",
     )
-    return cells.where(F.col("value").isNotNull()).select(
+    return cells.select(
         "row_key",
         F.lit("data").alias("family"),
         "qualifier",
@@ -150,6 +160,21 @@ def new_documents(docs: DataFrame, existing: DataFrame) -> DataFrame:
     return docs.join(existing.select("_id"), "_id", "left_anti")
 
 
+def export_drift(docs: DataFrame, exported: DataFrame) -> DataFrame:
+    """_id, state, changed_fields: how each exported document compares with
+    ``docs``, the documents that the store would give now.
+
+    The state is 'missing', 'same' or 'changed'; values are compared exactly,
+    and a null equals only a null.
+    """
+    fields = ["username", "hastag", "waktu", "text"]
+    joined = exported.join(docs.select("_id", F.struct(*fields).alias("now")), "_id", "left")
+    differs = [F.when(~F.col(f).eqNullSafe(F.col(f"now.{f}")), F.lit(f)) for f in fields]
+    changed = F.when(F.col("now").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))
+    state = F.when(F.col("now").isNull(), "missing").when(F.size("changed_fields") == 0, "same").otherwise("changed")
+    return joined.withColumn("changed_fields", changed).select("_id", state.alias("state"), "changed_fields")
+
+
 def rows_from_cells(cells: DataFrame, family: str, qualifiers: list[str]) -> DataFrame:
     """One row per row key with the newest value of each ``family:qualifier``
     cell as a column (null when absent); other cells are ignored."""

@@ -44,7 +44,7 @@ def crawl(spark: SparkSession, pages: DataFrame, criteria: DataFrame, zone: str
     Extracted items are checkpointed once, since page counts and the post
     list both read them.
     """
-    read = cr.read_pages(pages)
+    read = cr.read_pages(pages, need_cursor=False)
     items = checkpoint(cr.extract_posts(read, zone))
     counting = cr.counting_pages(cr.page_post_counts(read, items))
     offsets = cr.page_offsets(counting)
@@ -69,7 +69,7 @@ def extract_posts_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crawl_pages_until_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    read = cr.read_pages(read_table(spark, tables_dir, "timeline_pages"))
+    read = cr.read_pages(read_table(spark, tables_dir, "timeline_pages"), need_cursor=False)
     counts = cr.page_post_counts(read, cr.raw_items(read))
     return cr.counting_pages(counts).select("crawl_id", "page_no", "n_posts")
 
@@ -78,7 +78,7 @@ def crawl_set_aside_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per crawl, the fetched pages that gave no posts to the crawl and why:
     the unreadable or empty page that ended it, and pages fetched after."""
     prepare(spark)
-    read = cr.read_pages(read_table(spark, tables_dir, "timeline_pages"))
+    read = cr.read_pages(read_table(spark, tables_dir, "timeline_pages"), need_cursor=False)
     counts = cr.page_post_counts(read, cr.raw_items(read))
     return cr.set_aside_pages(counts)
 
@@ -98,7 +98,7 @@ def archive_pages_to_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crawl_result_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     pages, criteria = _tables(spark, tables_dir)
-    read = cr.read_pages(pages)
+    read = cr.read_pages(pages, need_cursor=False)
     counting = cr.counting_pages(cr.page_post_counts(read, cr.raw_items(read)))
     return cr.crawl_counts(counting, criteria)
 

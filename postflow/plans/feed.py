@@ -136,6 +136,13 @@ def approx_distinct_authors_by_phrase(spark: SparkSession, tables_dir: str) -> D
     return fs.approx_distinct_authors(matched)
 
 
+def phrase_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many statuses match each pair of tracked phrases, to find phrases that overlap."""
+    prepare(spark)
+    phrases = read_table(spark, tables_dir, "tracked_phrases")
+    return fs.phrase_pairs(fl.with_phrase_ids(read_posts(spark, tables_dir), phrases))
+
+
 def approx_top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return fs.approx_top_hashtags(read_posts(spark, tables_dir))
@@ -177,6 +184,12 @@ FILTER_TRACKED_PHRASES_SQL = (
     "WHERE len(pw.w) > 0 AND list_has_all(pp.w, pw.w) GROUP BY pp.seq, pp.id"
 )
 
+PHRASE_COOCCURRENCE_SQL = (
+    f"WITH m AS ({FILTER_TRACKED_PHRASES_SQL}), one AS (SELECT seq, id, unnest(phrase_ids) AS p FROM m) "
+    "SELECT a.p AS phrase_id_a, b.p AS phrase_id_b, count(DISTINCT a.id) AS n_statuses "
+    "FROM one a JOIN one b ON a.seq = b.seq AND a.p < b.p GROUP BY a.p, b.p"
+)
+
 _TRIM_USERNAME = r"regexp_replace(username, '^\s+|\s+$', '', 'g')"
 _TRIM_SCREEN_NAME = r"regexp_replace(screen_name, '^\s+|\s+$', '', 'g')"
 

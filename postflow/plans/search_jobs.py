@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postflow.operators import index as ix
 from postflow.operators import search as sx
+from postflow.operators.clauses import Clause, Group, Phrase, Prefix, Terms, search_clauses
 from postflow.plans.common import POSTS_SQL, bm25_sql, phrase_text, prepare, query_terms_sql, terms_sql
 from postflow.session import new_run_folder
 from postflow.sources.tables import read_posts, read_table
@@ -97,6 +98,15 @@ def index_append_batches(spark: SparkSession, tables_dir: str, out: str | None =
     return ix.read_index(spark, out).postings.select("term", "seq", "tf", "positions", "dl")
 
 
+def index_compaction(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Append the feed day by day, then merge the daily batches into one;
+    the merged index's postings."""
+    out = out or new_run_folder(spark, "index-compaction")
+    index_append_batches(spark, tables_dir, out)
+    ix.compact_index(spark, out)
+    return ix.read_index(spark, out).postings.select("term", "seq", "tf", "positions", "dl")
+
+
 def term_document_frequency(spark: SparkSession, tables_dir: str, index_path: str | None = None) -> DataFrame:
     prepare(spark)
     return ix.term_statistics(feed_index(spark, tables_dir, index_path).postings)
@@ -153,6 +163,19 @@ def search_boolean(
     return sx.search_boolean(feed_index(spark, tables_dir, index_path), must, should, must_not)
 
 
+def search_nested_boolean(
+    spark: SparkSession, tables_dir: str, query: Clause | None = None, index_path: str | None = None
+) -> DataFrame:
+    """Posts matching a tree of clauses; by default (phrase 2, twice as
+    important, or both phrases 1 and 13) and no word that begins with 'kar'."""
+    prepare(spark)
+    if query is None:
+        one, two, thirteen = (phrase_text(spark, tables_dir, n) for n in (1, 2, 13))
+        either = Group(should=(Phrase(two, boost=2.0), Group(must=(Terms(one), Terms(thirteen)))))
+        query = Group(must=(either,), must_not=(Prefix("kar"),))
+    return search_clauses(feed_index(spark, tables_dir, index_path), query)
+
+
 def search_phrase(
     spark: SparkSession,
     tables_dir: str,

@@ -170,6 +170,13 @@ def export_new_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return so.new_documents(docs, read_table(spark, tables_dir, "exported_docs"))
 
 
+def export_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported documents that no longer agree with the store, which later edits reach but exports don't."""
+    prepare(spark)
+    docs = so.to_documents(so.store_rows(read_table(spark, tables_dir, "store_cells")))
+    return so.export_drift(docs, read_table(spark, tables_dir, "exported_docs"))
+
+
 def export_store(spark: SparkSession, cells: DataFrame, collection: str) -> DataFrame:
     """Scan the store, insert its new archive documents into the collection,
     and return the inserted documents."""
@@ -229,6 +236,20 @@ EXPORT_NEW_DOCUMENTS_SQL = (
     "WHERE rn = 1 AND id NOT IN (SELECT _id FROM exported_docs)"
 )
 
+EXPORT_DRIFT_SQL = (
+    f"WITH {_LATEST_CELLS_SQL}, {_ROWS_SQL}, "
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY CAST(row_key AS BLOB)) AS rn FROM rows "
+    "WHERE id IS NOT NULL AND id <> ''), "
+    "c AS (SELECT e._id, d.id IS NULL AS missing, list_filter(["
+    "CASE WHEN e.username IS DISTINCT FROM d.user THEN 'username' END, "
+    "CASE WHEN e.hastag IS DISTINCT FROM d.hastag THEN 'hastag' END, "
+    "CASE WHEN e.waktu IS DISTINCT FROM d.waktu THEN 'waktu' END, "
+    "CASE WHEN e.text IS DISTINCT FROM d.text THEN 'text' END], lambda x: x IS NOT NULL) AS f "
+    "FROM exported_docs e LEFT JOIN (SELECT * FROM ranked WHERE rn = 1) d ON d.id = e._id) "
+    "SELECT _id, CASE WHEN missing THEN 'missing' WHEN len(f) = 0 THEN 'same' ELSE 'changed' END AS state, "
+    "CASE WHEN missing THEN [] ELSE f END AS changed_fields FROM c"
+)
+
 TOPIC_PARTITION_OFFSETS_SQL = (
     "WITH r AS (SELECT *, CASE WHEN value IS NULL THEN true WHEN NOT json_valid(decode(value)) THEN true "
     "ELSE json_type(decode(value)) <> 'OBJECT' END AS bad FROM topic_records) "

@@ -1,5 +1,5 @@
 """Live-feed streams: tracked statuses to the live topic, to the search
-index, and running per-phrase counts; plus console preview and tail.
+index, and running per-phrase counts; plus a console preview and a tail.
 
 Tracked phrases are compiled into the filter expression when a stream
 starts, as keywords are fixed when a filtered feed connects.
@@ -155,30 +155,28 @@ def preview_stream(records: DataFrame, n: int = 1, out: str | None = None, check
     return w.queryName("preview").start()
 
 
-def tail_values(records: DataFrame, after: dict[int, int] | None = None, out: str | None = None,
-                checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Print each new message value as it arrives.
+def tail_values(
+    records: DataFrame, out: str, checkpoint: str, after: dict[int, int] | None = None, trigger: dict | None = None
+) -> StreamingQuery:
+    """Deliver each new message value to the folder ``out`` as it arrives.
 
     ``after`` maps partition -> last offset already in the topic when the
     tail started (the file transport's "latest" position); Kafka readers use
-    ``startingOffsets=latest`` instead and pass nothing.
+    ``startingOffsets=latest`` instead and pass nothing. Tasks write the values
+    themselves, so a busy topic never passes through the driver.
     """
     new = records
     if after:
         cond = F.lit(False)
         for partition, offset in after.items():
             cond = cond | ((F.col("partition") == partition) & (F.col("offset") > offset))
-        known = list(after)
-        new = records.where(cond | ~F.col("partition").isin(known))
+        new = records.where(cond | ~F.col("partition").isin(list(after)))
     values = new.select("partition", "offset", F.col("value").cast("string").alias("value"))
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        for row in batch.select("value").toLocalIterator():
-            print(row["value"])
-        if out:
-            batch.write.mode("append").parquet(f"{out}/batch_id={batch_id}")
-
-    w = values.writeStream.foreachBatch(run).trigger(**(trigger or {"processingTime": "100 milliseconds"}))
-    if checkpoint:
-        w = w.option("checkpointLocation", checkpoint)
-    return w.queryName("tail").start()
+    return (
+        values.writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "100 milliseconds"}))
+        .queryName("tail")
+        .start()
+    )

@@ -18,16 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.codec import ARCHIVE_FIELDS, LIVE_FIELDS, decode_messages
-from postflow.operators.store_ops import to_post_cells, to_text_cells, version_columns
+from postflow.operators.store_ops import to_feed_cells, to_post_cells, to_text_cells, version_columns
 from postflow.sources.store import upsert_cells
 
 LAYOUTS = {
     # live statuses: id and a string text -> idTweet:data
     "live": (LIVE_FIELDS, ("text",), (), to_text_cells),
+    # the same from this package's own feed topic, whose offsets are arrival numbers
+    "feed": (LIVE_FIELDS, ("text",), (), to_feed_cells),
     # archive posts: five fields -> data:id, data:user, data:waktu, data:hastag, data:text
     "archive": (ARCHIVE_FIELDS, (), (), to_post_cells),
     # archive posts from this package's own crawl, whose time of day is left
-    # out when the page had no readable time: no data:waktu cell is written
+    # out when the page had no readable time: data:waktu is then a null cell
     "crawled": (ARCHIVE_FIELDS, (), ("waktu",), to_post_cells),
 }
 
@@ -66,7 +68,7 @@ def stream_to_store(
     """
     writer = writer or layout
     if trigger is None:
-        trigger = {"processingTime": LIVE_TRIGGER if layout == "live" else ARCHIVE_TRIGGER}
+        trigger = {"processingTime": LIVE_TRIGGER if layout in ("live", "feed") else ARCHIVE_TRIGGER}
 
     def run(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(batch, layout, store, rejects, writer, batch_id)

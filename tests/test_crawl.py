@@ -97,6 +97,14 @@ def test_pages_2_2_0_2(spark, cap, expected):
         assert counts[0]["n_posts"] == expected
 
 
+def test_a_page_without_a_cursor_does_not_end_its_crawl(spark):
+    bare = json.dumps({"items_html": item("2")})
+    rows = [("c", 0, None, None, body([item("1")])), ("c", 1, "c1", None, bare), ("c", 2, None, None, body([item("3")]))]
+    criteria = spark.createDataFrame([("c", 0)], "crawl_id string, max_posts int")
+    run = crawl(spark, spark.createDataFrame(rows, PAGE_SCHEMA), criteria)
+    assert sorted(r["id"] for r in run.posts.collect()) == ["1", "2", "3"]
+
+
 def walk(pages: dict) -> dict:
     """Brute-force chains: {(crawl, page_no): chain_no}."""
     out = {}

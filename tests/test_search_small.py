@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from postflow.operators import search as sx
-from postflow.operators.index import append_index, build_index, read_index
+from postflow.operators.clauses import Group, Phrase, Prefix, Terms, search_clauses
+from postflow.operators.index import append_index, build_index, committed_attempts, compact_index, read_index
 from postflow.plans.search_jobs import feed_index
 from tests.conftest import tables_dir
 
@@ -64,6 +66,66 @@ def test_near(index):
     assert set(scores(sx.search_near(index, "ride fare", 2))) == {1, 2, 4}
 
 
+def _near_frequency(words: list[str], q: list[str], slop: int) -> float:
+    """The frequency of a proximity query by trying every choice of positions."""
+    total = 0.0
+    for x in range(len(words)):
+        spreads = [
+            max(p - i for i, p in enumerate(places)) - min(p - i for i, p in enumerate(places))
+            for places in permutations(range(len(words)), len(q))
+            if places[0] == x and [words[p] for p in places] == q
+        ]
+        if spreads and min(spreads) <= slop:
+            total += 1 / (1 + min(spreads))
+    return total
+
+
+@pytest.mark.parametrize("text", ["ride fare fare", "ride ride fare", "fare cheap fare", "fare ride fare ride"])
+def test_near_takes_distinct_positions(spark, text):
+    corpus = ["ride fare", "ride fare fare", "fare cheap ride fare fare", "ride cheap ride fare ride", "fare cheap fare", "fare fare ride ride cheap"]
+    found = build_index(spark.createDataFrame([(i, str(i), t) for i, t in enumerate(corpus)], "seq long, id string, text string"))
+    stats = sx.corpus_stats(found)
+    df = {t: sum(t in c.split() for c in corpus) for t in text.split()}
+    weight = sum(sx.idf_value(df[t], stats[0]) for t in text.split())
+    for slop in (1, 3):
+        frequency = {i: _near_frequency(c.split(), text.split(), slop) for i, c in enumerate(corpus)}
+        expected = {i: round(_bm(f, len(corpus[i].split()), weight, stats[1]), 6) for i, f in frequency.items() if f}
+        assert scores(sx.search_near(found, text, slop)) == pytest.approx(expected, abs=2e-6)
+
+
+def test_nested_clauses(index):
+    ride, fare = scores(sx.search_terms(index, "ride")), scores(sx.search_terms(index, "fare"))
+    phrase = scores(sx.search_phrase(index, "ride fare"))
+    either = Group(should=(Phrase("ride fare", boost=2.0), Group(must=(Terms("ride"), Terms("fare")))))
+    expected = {s: 2 * phrase.get(s, 0) + ride[s] + fare[s] for s in (1, 2, 4)}
+    assert scores(search_clauses(index, either)) == pytest.approx(expected, abs=3e-6)
+    assert set(scores(search_clauses(index, Group(must=(either,), must_not=(Prefix("CHE"),))))) == {1, 4}
+    assert scores(search_clauses(index, Group(must_not=(Terms("ride"),)))) == {}
+    # clauses of stop words only, and empty groups, are left out
+    assert scores(search_clauses(index, Group(must=(Terms("the"), Group(), Terms("ride", boost=3.0))))) == pytest.approx({s: 3 * x for s, x in ride.items()}, abs=3e-6)
+    assert scores(search_clauses(index, Terms("the"))) == {}
+
+
+def test_appends_after_a_compaction_are_found(spark, tmp_path):
+    path = str(tmp_path / "index")
+
+    def posts(rows):
+        return spark.createDataFrame([(s, str(s), t) for s, t in rows], "seq long, id string, text string")
+
+    for s, t in CORPUS[:4]:
+        append_index(path, posts([(s, t)]), s)
+    before = scores(sx.search_terms(read_index(spark, path), "ride fare"))
+    for _ in range(2):  # the second one changes nothing
+        compact_index(spark, path)
+        assert committed_attempts(spark, path).count() == 1
+        assert scores(sx.search_terms(read_index(spark, path), "ride fare")) == before
+    append_index(path, posts(CORPUS[:1]), 1)  # a replay of a merged batch
+    append_index(path, posts(CORPUS[4:]), 5)
+    for _ in range(2):
+        assert sorted(r["seq"] for r in read_index(spark, path).docs.collect()) == [1, 2, 3, 4, 5, 6]
+        compact_index(spark, path)
+
+
 def test_patterns_and_ranges(index):
     assert set(scores(sx.search_prefix(index, "RIDE"))) == {1, 2, 3, 4, 6}
     assert set(scores(sx.search_wildcard(index, "ri?e*"))) == {1, 2, 3, 4, 6}
@@ -85,7 +147,10 @@ def test_osa_distance():
     assert sx.osa_distance("", "ab") == 2
 
 
-def test_boost_factor_one_equals_terms(index):
+def test_boosted_clauses_add(index):
+    ride, cheap = scores(sx.search_terms(index, "ride")), scores(sx.search_terms(index, "cheap"))
+    twice = {s: 2 * ride[s] + cheap.get(s, 0) for s in ride}
+    assert scores(sx.search_boosted(index, "ride", "cheap", 2.0)) == pytest.approx(twice, abs=3e-6)
     a = scores(sx.search_boosted(index, "ride", "cheap", 1.0))
     assert a == scores(sx.search_terms(index, "ride cheap"))
 

@@ -66,6 +66,23 @@ def test_write_order_and_export(spark, tmp_path):
     assert read_collection(spark, collection).count() == 2
 
 
+def test_a_newer_post_without_time_hides_the_older_time(spark, tmp_path):
+    store, rejects = str(tmp_path / "store"), str(tmp_path / "rejects")
+    newer = '{"id":"9","user":"v","hastag":"","text":"new"}'
+    upsert_batch(records(spark, "archive_posts", [arch(9, "old"), newer]), "crawled", store, rejects, "crawled", 0)
+    [row] = so.store_rows(read_cells(spark, store)).collect()
+    assert (row["user"], row["waktu"], row["text"]) == ("v", None, "new")
+
+
+def test_the_feed_keeps_the_text_that_arrived_last_by_number(spark, tmp_path):
+    store, rejects = str(tmp_path / "store"), str(tmp_path / "rejects")
+    late = dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc)
+    first = records(spark, "live_statuses", ['{"id":9,"text":"first"}'], 0).withColumn("timestamp", F.lit(late))
+    both = first.unionByName(records(spark, "live_statuses", ['{"id":9,"text":"second"}'], 1))
+    upsert_batch(both, "feed", store, rejects, "feed", 0)
+    assert so.latest_cells(read_cells(spark, store)).first()["value"] == "second"
+
+
 def test_latest_cell_per_cell_not_per_row(spark):
     t = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
     rows = [

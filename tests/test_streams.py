@@ -126,7 +126,7 @@ def test_store_stream_equals_batch(spark, landing, tmp_path):
     assert rejected == 0
 
 
-def test_tail_prints_only_new_messages(spark, landing, tmp_path):
+def test_tail_delivers_only_new_messages(spark, landing, tmp_path):
     from postflow.sources.topic import end_offsets
 
     src, dst, land_last = landing
@@ -142,8 +142,8 @@ def test_tail_prints_only_new_messages(spark, landing, tmp_path):
     land_last()
     publish()
     records = read_topic(spark, lv.LIVE_TOPIC, out, streaming=True)
-    printed = str(tmp_path / "printed")
-    lv.tail_values(records, start, printed, str(tmp_path / "cp-tail"), NOW).awaitTermination()
-    shown = {r["offset"] for r in spark.read.parquet(printed).collect()}
+    delivered = str(tmp_path / "delivered")
+    lv.tail_values(records, delivered, str(tmp_path / "cp-tail"), start, NOW).awaitTermination()
+    shown = {r["offset"] for r in spark.read.parquet(delivered).collect()}
     after = {r["offset"] for r in read_topic(spark, lv.LIVE_TOPIC, out).collect()}
     assert shown and shown == {o for o in after - before if o > max(start.values())}
