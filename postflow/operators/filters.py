@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import lower_cp, trim_all, utc_day_start, words
 from postflow.operators.ordering import number_rows
-from postflow.session import bounded_broadcast
-
-# Keyword join keys up to this many are matched against post words in place.
-MAX_JOIN_WORDS = 100_000
 
 # Join key of posts without a creation time (no real post is that old).
 NO_DAY = dt.date(1900, 1, 1)
@@ -132,8 +128,8 @@ def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
     a cross product: the author when set; else its longest keyword (posts
     offer each distinct word); else each UTC day of its range (open ends are
     closed at the data's first and last day). All three kinds are tagged keys
-    of one join, so posts are read and analysed once; the criteria side is
-    small and broadcast behind a size check, so posts are never shuffled.
+    of one join, so posts are read and analysed once. Spark chooses the join by
+    the criteria's size in bytes; posts aren't shuffled where those are few.
     """
     c = criteria.select(
         "crawl_id",
@@ -179,28 +175,15 @@ def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
         has_words, F.array(F.concat(F.lit("w:"), longest))
     ).otherwise(F.transform(days, lambda d: F.concat(F.lit("d:"), d.cast("string"))))
     keyed_criteria = c.select("*", F.explode(criteria_keys).alias("key"))
-    # Posts offer a word only if some criteria row joins on it: with a bounded
-    # keyword set (checked), the explode carries keyword hits, not every word.
-    join_words = (
-        keyed_criteria.where(F.col("key").startswith("w:"))
-        .select(F.expr("substring(key, 3)").alias("w"))
-        .distinct()
-        .limit(MAX_JOIN_WORDS + 1)
-        .collect()
-    )
-    offered = F.col("p_words")
-    if len(join_words) <= MAX_JOIN_WORDS:
-        wanted = [r["w"] for r in join_words]
-        offered = F.filter("p_words", lambda w: w.isin(wanted)) if wanted else F.array().cast("array<string>")
     post_keys = F.concat(
         F.array_compact(F.array(F.concat(F.lit("a:"), "p_author"))),
         F.array(F.concat(F.lit("d:"), F.col("p_day").cast("string"))),
-        F.transform(offered, lambda w: F.concat(F.lit("w:"), w)),
+        F.transform("p_words", lambda w: F.concat(F.lit("w:"), w)),
     )
     # explode_outer and a filter above it: a plain explode would get an
     # inferred filter that analyses every text a second time
     keyed_posts = p.select("*", F.explode_outer(post_keys).alias("key")).where(F.col("key").isNotNull())
-    pairs = keyed_posts.join(bounded_broadcast(keyed_criteria), "key")
+    pairs = keyed_posts.join(keyed_criteria, "key")
 
     cols = [
         "crawl_id", "c_author", "c_since", "c_until", "c_words", "c_max",

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.text import positioned_terms
-from postflow.session import bounded_broadcast
 
 
 @dataclass(frozen=True)
@@ -141,7 +140,6 @@ def _committed(df: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def _read_batches(spark: SparkSession, path: str, attempts: DataFrame) -> Index:
-    attempts = bounded_broadcast(attempts)
     docs = _committed(spark.read.parquet(f"{path}/docs"), attempts)
     postings = _committed(spark.read.parquet(f"{path}/postings"), attempts)
     return Index(docs, postings)
@@ -150,9 +148,8 @@ def _read_batches(spark: SparkSession, path: str, attempts: DataFrame) -> Index:
 def read_index(spark: SparkSession, path: str) -> Index:
     """The committed batches of an appended index, read as one index.
 
-    The commit log has one row per committed batch attempt; it grows with
-    every micro-batch, so it is broadcast only behind a size check. Batch and
-    attempt are partition columns of the tables.
+    The commit log has one row per committed batch attempt. Batch and attempt
+    are partition columns of the tables.
     """
     return _read_batches(spark, path, committed_attempts(spark, path))
 

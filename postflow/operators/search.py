@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 from functools import reduce
 
 import pandas as pd
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 
 from postflow.functions.text import lower_cp, positioned_terms
 from postflow.operators.index import Index
-from postflow.session import bounded_broadcast, new_run_folder, ship_package
+from postflow.session import new_run_folder, ship_package, stored
 
 K1 = 1.2
 B = 0.75
@@ -34,8 +35,6 @@ DEFAULT_TOP = 20
 FUZZY_MAX_TERMS = 50
 # Stands for a position that a term doesn't have.
 _NO_PLACE = 1 << 29
-# Query vocabularies up to this size are matched in one analysis pass.
-MAX_VIEW_TERMS = 100_000
 
 
 # ---------------------------------------------------------------- scoring --
@@ -107,11 +106,27 @@ def term_view(index: Index, terms: list[str]) -> tuple[DataFrame, tuple[float, f
     wanted = sorted(set(terms))
     if index.source is None:
         return index.postings.where(F.col("term").isin(wanted)), corpus_stats(index)
-    spark = index.source.sparkSession
-    analysed = index.source.select("seq", positioned_terms("text").alias("t")).select(
-        "seq",
-        F.size("t").cast("int").alias("dl"),
-        F.filter("t", lambda x: x["term"].isin(wanted)).alias("m"),
+    matched, stats = _analysed(index.source, lambda t: F.filter(t, lambda x: x["term"].isin(wanted)))
+    return _postings(matched.select("seq", "dl", F.inline("m"))), stats
+
+
+def request_view(index: Index, vocabulary: DataFrame) -> tuple[DataFrame, tuple[float, float]]:
+    """As ``term_view``, for a table of distinct terms of any length, which is joined.
+
+    The postings are stored, for the steps of a request job that read them again.
+    """
+    if index.source is None:
+        postings, stats = index.postings.join(vocabulary, "term", "left_semi"), corpus_stats(index)
+    else:
+        analysed, stats = _analysed(index.source, lambda t: t)
+        postings = _postings(analysed.select("seq", "dl", F.inline("m")).join(vocabulary, "term", "left_semi"))
+    return stored(postings, "request-postings"), stats
+
+
+def _analysed(source: DataFrame, tokens: Callable[[Column], Column]) -> tuple[DataFrame, tuple[float, float]]:
+    """Posts with the tokens asked for (seq, dl, m), written in one pass that also observes (N, avgdl)."""
+    analysed = source.select("seq", positioned_terms("text").alias("t")).select(
+        "seq", F.size("t").cast("int").alias("dl"), tokens(F.col("t")).alias("m")
     )
     corpus = Observation("corpus")
     observed = analysed.observe(
@@ -119,18 +134,19 @@ def term_view(index: Index, terms: list[str]) -> tuple[DataFrame, tuple[float, f
         F.count_if(F.col("dl") > 0).alias("n"),
         F.sum(F.when(F.col("dl") > 0, F.col("dl"))).alias("total"),
     )
-    out = new_run_folder(spark, "query-terms")
+    out = new_run_folder(source.sparkSession, "query-terms")
     observed.where(F.size("m") > 0).write.parquet(out)
     metrics = corpus.get
     n = float(metrics["n"] or 0)
-    stats = (n, float(metrics["total"] or 0) / n if n else 0.0)
-    matched = spark.read.parquet(out).select("seq", "dl", F.inline("m"))
-    postings = matched.groupBy("term", "seq").agg(
+    return source.sparkSession.read.parquet(out), (n, float(metrics["total"] or 0) / n if n else 0.0)
+
+
+def _postings(tokens: DataFrame) -> DataFrame:
+    return tokens.groupBy("term", "seq").agg(
         F.count("*").cast("int").alias("tf"),
         F.sort_array(F.collect_list(F.col("pos").cast("int"))).alias("positions"),
         F.first("dl").alias("dl"),
     )
-    return postings, stats
 
 
 def term_contributions(
@@ -579,7 +595,7 @@ def exhaustive_scores(contrib: DataFrame, qterms: DataFrame) -> DataFrame:
 def pruned_scores(contrib: DataFrame, qterms: DataFrame, k: int) -> DataFrame:
     """(qkey, seq, score) for every post that can reach a query's top k.
 
-    Exact pruning in the MaxScore manner. A term's bound is its multiplicity
+    Exact pruning in the MaxScore manner. A term's ``bound`` is its multiplicity
     times its largest contribution. The k-th best partial score among posts
     holding the query's strongest term is a lower bound theta of the k-th
     best full score. The weakest terms whose bounds add up to less than
@@ -589,13 +605,9 @@ def pruned_scores(contrib: DataFrame, qterms: DataFrame, k: int) -> DataFrame:
     expanded across every post that holds them. Queries with fewer than k
     posts holding their strongest term keep every term essential.
     """
-    c = contrib.select("term", "seq", "w")
-    upper = c.groupBy("term").agg(F.max("w").alias("u"))
-    # one row per query vocabulary term, and per (query, term): proven bounds
-    qt = qterms.join(F.broadcast(upper), "term").withColumn("bound", F.col("mult") * F.col("u"))
     strongest = Window.partitionBy("qkey").orderBy(F.desc("bound"), F.asc("term"))
-    top = qt.withColumn("_r", F.row_number().over(strongest)).where(F.col("_r") == 1).select("qkey", "term", "mult")
-    partial = c.join(F.broadcast(top), "term").select("qkey", "seq", (F.col("w") * F.col("mult")).alias("p"))
+    top = qterms.withColumn("_r", F.row_number().over(strongest)).where(F.col("_r") == 1).select("qkey", "term", "mult")
+    partial = contrib.join(top, "term").select("qkey", "seq", (F.col("w") * F.col("mult")).alias("p"))
     kth = Window.partitionBy("qkey").orderBy(F.desc("p"), F.asc("seq"))
     theta = (
         partial.withColumn("_n", F.row_number().over(kth))
@@ -607,14 +619,14 @@ def pruned_scores(contrib: DataFrame, qterms: DataFrame, k: int) -> DataFrame:
     weakest_first = (
         Window.partitionBy("qkey").orderBy(F.asc("bound"), F.desc("term")).rowsBetween(Window.unboundedPreceding, 0)
     )
-    with_cum = qt.join(theta, "qkey", "left").withColumn("_cum", F.sum("bound").over(weakest_first))
+    with_cum = qterms.join(theta, "qkey", "left").withColumn("_cum", F.sum("bound").over(weakest_first))
     essential = with_cum.where(
         F.col("theta").isNull() | (F.col("_cum") >= F.col("theta") - F.lit(PRUNE_MARGIN))
     ).select("qkey", "term")
-    candidates = c.join(F.broadcast(essential), "term").select("qkey", "seq").distinct()
-    pairs = candidates.join(F.broadcast(qterms.select("qkey", "term", "mult")), "qkey")
+    candidates = contrib.join(stored(essential, "essential-terms"), "term").select("qkey", "seq").distinct()
+    pairs = candidates.join(qterms.select("qkey", "term", "mult"), "qkey")
     return (
-        pairs.join(c, ["term", "seq"])
+        pairs.join(contrib, ["term", "seq"])
         .groupBy("qkey", "seq")
         .agg(_round(F.sum(F.col("w") * F.col("mult"))).alias("score"))
     )
@@ -630,11 +642,13 @@ def search_many(
 ) -> DataFrame:
     """Answer a table of requests in one job: key, rank, seq, id, score.
 
-    Requests with the same analysed term list share one scoring; with a
-    bounded query vocabulary, posts that cannot reach a query's top k are
-    pruned exactly (``pruned_scores``). The per-query cut to k is a
-    row_number filter that Spark applies per partition before the shuffle,
-    so no query's matches gather in one task.
+    Requests with the same analysed term list share one scoring, and posts
+    that cannot reach a query's top k are pruned exactly (``pruned_scores``).
+    The per-query cut to k is a row_number filter that Spark applies per
+    partition before the shuffle, so no query's matches gather in one task.
+
+    Requests and their terms may be any number. Tables of them are stored, so
+    Spark knows their size in bytes when it chooses how to join them.
     """
     req = requests.select(
         F.col(key_col).alias("_key"),
@@ -646,24 +660,18 @@ def search_many(
         .groupBy("qkey", "term")
         .agg(F.count("*").alias("mult"))
     )
-    vocab = qterms.select("term").distinct()
-    listed = vocab.limit(MAX_VIEW_TERMS + 1).collect()
-    if len(listed) <= MAX_VIEW_TERMS:
-        # a bounded vocabulary: one analysis pass gives its postings and the statistics
-        postings, stats = term_view(index, [r["term"] for r in listed])
-        contrib = contributions(postings, stats)
-        small_queries = bounded_broadcast(qterms)
-        if prune:
-            scored = pruned_scores(contrib, small_queries, k)
-        else:
-            scored = exhaustive_scores(contrib, small_queries)
+    qterms = stored(qterms, "request-terms")
+    postings, (n_docs, avgdl) = request_view(index, qterms.select("term").distinct())
+    share = bm25(F.col("tf"), F.col("dl"), F.lit(1.0), avgdl)
+    terms = postings.groupBy("term").agg(F.count("*").alias("df"), F.max(share).alias("best"))
+    terms = stored(terms.withColumn("idf", idf(F.col("df"), n_docs)), "term-weights")
+    weight = bm25(F.col("tf"), F.col("dl"), F.col("idf"), avgdl)
+    contrib = postings.join(terms, "term").select("term", "seq", weight.alias("w"))
+    if prune:
+        bound = F.col("mult") * F.col("idf") * F.col("best")
+        bounds = qterms.join(terms, "term").select("qkey", "term", "mult", bound.alias("bound"))
+        scored = pruned_scores(contrib, stored(bounds, "term-bounds"), k)
     else:
-        stats = corpus_stats(index)
-        postings = index.postings.join(vocab, "term", "left_semi")
-        dfs = postings.groupBy("term").agg(F.count("*").alias("df"))
-        contrib = postings.join(dfs, "term").withColumn(
-            "w", bm25(F.col("tf"), F.col("dl"), idf(F.col("df"), stats[0]), stats[1])
-        )
         scored = exhaustive_scores(contrib, qterms)
     ranked = rank_hits(scored, ["qkey"]).where(F.col("rank") <= k)
     per_request = req.select("_key", "qkey").join(ranked, "qkey")
@@ -692,32 +700,25 @@ def search_many_phrases(
     first = F.col("q")[0]["pos"]
     layout = F.transform("q", lambda x: F.struct(x["term"].alias("term"), (x["pos"] - first).alias("off")))
     req = req.select("_key", layout.alias("layout")).withColumn("qkey", F.to_json("layout"))
-    queries = req.select("qkey", "layout").dropDuplicates(["qkey"])
+    queries = stored(req.select("qkey", "layout").dropDuplicates(["qkey"]), "phrase-requests")
     entries = queries.select("qkey", F.inline("layout"))
-    vocab = entries.select("term").distinct().limit(MAX_VIEW_TERMS + 1).collect()
-    if len(vocab) > MAX_VIEW_TERMS:
-        raise ValueError(f"more than {MAX_VIEW_TERMS} distinct phrase terms")
-    postings, (n_docs, avgdl) = term_view(index, [r["term"] for r in vocab])
+    postings, (n_docs, avgdl) = request_view(index, entries.select("term").distinct())
     dfs = postings.groupBy("term").agg(F.count("*").alias("df"))
-    small_entries = bounded_broadcast(entries)
-    idf_total = (
-        small_entries.join(F.broadcast(dfs), "term", "left")
-        .groupBy("qkey")
-        .agg(F.sum(idf(F.coalesce(F.col("df"), F.lit(0)).cast("double"), n_docs)).alias("idf_total"))
+    totals = entries.join(dfs, "term", "left").groupBy("qkey").agg(
+        F.sum(idf(F.coalesce(F.col("df"), F.lit(0)).cast("double"), n_docs)).alias("idf_total"),
+        F.count_distinct("term").alias("n_terms"),
     )
-    distinct_terms = entries.select("qkey", "term").distinct()
-    n_terms = distinct_terms.groupBy("qkey").agg(F.count("*").alias("n_terms"))
+    phrases = stored(queries.join(totals, "qkey"), "phrase-weights")
     cands = (
-        postings.join(bounded_broadcast(distinct_terms), "term")
+        postings.join(entries.select("qkey", "term").distinct(), "term")
         .groupBy("qkey", "seq")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("term", "positions"))).alias("m"),
             F.first("dl").alias("dl"),
             F.count("*").alias("n"),
         )
-        .join(F.broadcast(n_terms), "qkey")
+        .join(phrases, "qkey")
         .where(F.col("n") == F.col("n_terms"))
-        .join(bounded_broadcast(queries), "qkey")
     )
     m = F.col("m")
     starts = F.element_at(m, F.col("layout")[0]["term"])
@@ -730,7 +731,6 @@ def search_many_phrases(
     scored = (
         cands.withColumn("f", freq)
         .where(F.col("f") > 0)
-        .join(F.broadcast(idf_total), "qkey")
         .select("qkey", "seq", _round(bm25(F.col("f"), F.col("dl"), F.col("idf_total"), avgdl)).alias("score"))
     )
     ranked = rank_hits(scored, ["qkey"]).where(F.col("rank") <= k)

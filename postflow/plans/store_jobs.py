@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from postflow.functions.codec import ARCHIVE_FIELDS, decode_messages, decode_topic, parse_json_value
 from postflow.operators import store_ops as so
 from postflow.plans.common import prepare
-from postflow.session import bounded_broadcast, new_run_folder
+from postflow.session import new_run_folder
 from postflow.sources.store import insert_documents, read_cells, read_collection
 from postflow.sources.tables import read_table, stream_table
 from postflow.streaming.store_stream import stream_to_store
@@ -107,8 +107,7 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
         f"{path}/writer=*/batch_id=*/attempt=*"
     )
     first = rejects.groupBy("writer", "batch_id").agg(F.min("attempt").alias("attempt"))
-    # one row per written batch: it grows with the stream, so the broadcast is size-checked
-    return rejects.join(bounded_broadcast(first), ["writer", "batch_id", "attempt"], "left_semi")
+    return rejects.join(first, ["writer", "batch_id", "attempt"], "left_semi")
 
 
 def topic_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,10 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest side we broadcast without asking Spark's runtime statistics.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def build_session(
@@ -77,22 +73,24 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/postflow-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new run folder and read it back.
+
+    Later steps then read the table instead of repeating the work, see the same
+    rows however often they run, and survive the loss of any executor. Spark
+    also knows the table's size, and broadcasts it only if it is small.
+    """
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder: cuts lineage, survives executor loss."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows.
-
-    Counting runs the (small) side once. Above the bound the plain frame is
-    returned and Spark shuffles both sides, with adaptive skew handling.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 _SHIPPED: set[str] = set()
 
 
