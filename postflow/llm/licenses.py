@@ -78,6 +78,8 @@ RULES: list[tuple[str, list[str]]] = [
 
 # A sentence ends at a stop, colon or semicolon before white space, or at an empty line or a list mark.
 _END = r"(?<=[.;:])\s+|\n\s*\n|\n\s*[-*\d]+[.)]?\s+"
+# What stands before the words of a line: blanks, the marks of a comment (*, //, #, --, ;) or a list, "a)".
+_LINE_MARKS = r"(?:^|\n)[^a-z0-9\n]*(?:(?:\d{1,2}|[a-z])\)[^a-z0-9\n]+)?"
 
 
 def _plain(text: str) -> str:
@@ -89,6 +91,12 @@ def _sentences(text: str) -> list[str]:
     return [p for s in re.split(_END, text) if len((p := _plain(s)).split()) > 2]
 
 
+def _wrapped_end() -> str:
+    """Where sentences end in wrapped lines without marks: at a stop, an empty line, or a line that begins as a notice does."""
+    openings = sorted({r"[^a-z0-9]+".join(_plain(notice[0]).split()[:4]) for _, notice in RULES})
+    return r"(?<=[.;:])\s+|\n\s*\n|\n(?=(?:" + "|".join(openings) + r")\b)"
+
+
 def known_sentences() -> tuple[dict[str, int], list[tuple[str, tuple[int, ...]]]]:
     """Numbers of all normalised sentences, and the rules as sequences of them."""
     numbers: dict[str, int] = {}
@@ -106,8 +114,9 @@ def licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     text = F.lower(F.col(text_col))
     rows = docs.where(text.rlike("|".join(marks))).select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text.alias("text"))
     sentence = F.trim(F.regexp_replace("s", "[^a-z0-9]+", " "))
-    # a notice may run over several lines, or be a line of its own beside lines without a stop: both readings are tried
-    readings = F.array(F.split("text", _END), F.split("text", _END + r"|\n"))
+    # a notice may run over several lines, be a line of its own beside lines without a stop, or be wrapped in a comment: all readings are tried
+    unmarked = F.regexp_replace(F.regexp_replace("text", r"\r\n?", "\n"), _LINE_MARKS, "\n")
+    readings = F.array(F.split("text", _END), F.split("text", _END + r"|\n"), F.split(unmarked, _wrapped_end()))
     split = rows.select("row", "id", F.posexplode(readings).alias("reading", "list")).select("row", "id", "reading", F.posexplode("list").alias("at", "s"))
     split = split.select("row", "id", "reading", "at", sentence.alias("sentence"))
     table = docs.sparkSession.createDataFrame(list(numbers.items()), "sentence string, number int")

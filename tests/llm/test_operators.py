@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import textwrap
 from itertools import combinations
 
 import pytest
@@ -163,6 +164,19 @@ def test_licenses_by_sentence_rules(spark):
     assert {r["doc_id"]: r["licenses"] for r in found} == {1: ["MIT"], 2: ["BSD-3-Clause"]}
 
 
+@pytest.mark.parametrize("first, mark, last", [("/*", " * ", " */"), ("", "-- ", ""), ("", "# ", ""), ("", "// ", "")])
+def test_licenses_in_wrapped_comments(spark, first, mark, last):
+    # source headers made up for the test
+    def header(notice, width=60):
+        lines = ["Copyright (c) 2020 A. Nobody"] + [line for part in notice for line in [*textwrap.wrap(part, width), ""]]
+        return "\n".join([first, *((mark + line).rstrip() for line in lines), last, "int x = 1;"])
+
+    notices = {i: rule for i, rule in enumerate(licenses.RULES) if len(rule[1][0]) > 100}
+    rows = [(i, header(notice)) for i, (_, notice) in notices.items()] + [(100 + i, header(notice, 31)) for i, (_, notice) in notices.items()]
+    found = licenses.licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["licenses"] for r in found} == {i + more: [name] for i, (name, _) in notices.items() for more in (0, 100)}
+
+
 def test_operators_take_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
