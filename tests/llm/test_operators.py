@@ -172,9 +172,39 @@ def test_licenses_in_wrapped_comments(spark, first, mark, last):
         return "\n".join([first, *((mark + line).rstrip() for line in lines), last, "int x = 1;"])
 
     notices = {i: rule for i, rule in enumerate(licenses.RULES) if len(rule[1][0]) > 100}
-    rows = [(i, header(notice)) for i, (_, notice) in notices.items()] + [(100 + i, header(notice, 31)) for i, (_, notice) in notices.items()]
+    rows = [(i, header(notice)) for i, (_, notice) in notices.items()] + [(1000 + i, header(notice, 31)) for i, (_, notice) in notices.items()]
     found = licenses.licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r["doc_id"]: r["licenses"] for r in found} == {i + more: [name] for i, (name, _) in notices.items() for more in (0, 100)}
+    assert {r["doc_id"]: r["licenses"] for r in found} == {i + more: [name] for i, (name, _) in notices.items() for more in (0, 1000)}
+
+
+def test_licenses_by_short_statements_and_tags(spark):
+    gnu = "Foo is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; {} of the License{}."
+    later = ", or (at your option) any later version"
+    # made up for the test
+    expected = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "## Licence\n\nThis project is licensed under the MIT Licence - see the [LICENSE](LICENSE) file for details": ["MIT"],
+        "Foo is dual licensed under the [MIT](LICENSE-MIT) and Apache 2.0 licenses.": ["Apache-2.0", "MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR BSD-3-Clause */": ["BSD-3-Clause", "GPL-2.0-or-later"],
+        "# License\n\nISC © Nobody": ["ISC"],
+        "Released under GPLv3.": ["GPL-3.0-only"],
+        "It is distributed under the terms of the GNU Affero General Public License, version 3 or later.": ["AGPL-3.0-or-later"],
+        "Distributed under the GPL.\nLicense: GPL v2": ["GPL-2.0-only"],
+        "Distributed under the GNU General Public License.": ["LicenseRef-GPL"],
+        "Text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+        "This file is made available under the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+        "To the extent possible under law, A. Nobody has waived all copyright and related or neighboring rights to this work.": ["CC0-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        gnu.format("Lesser General Public License", "either version 2.1", later): ["LGPL-2.1-or-later"],
+        gnu.format("Affero General Public License", "either version 3", later): ["AGPL-3.0-or-later"],
+        gnu.format("General Public License", "version 2", ""): ["GPL-2.0-only"],
+        "This software is not licensed under the MIT License.": None,
+        "The report was published by MIT. Apache is a software foundation.": None,
+    }
+    found = licenses.licenses(spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string"))
+    found = {r["doc_id"]: r["licenses"] for r in found.collect()}
+    assert {text: found.get(i) for i, text in enumerate(expected)} == expected
+    assert all(len({name for name, other in licenses.known_sentences()[1] if other == rule}) == 1 for _, rule in licenses.known_sentences()[1])
 
 
 def test_operators_take_empty_tables(spark, docs):
