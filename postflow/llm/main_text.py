@@ -6,8 +6,7 @@ length zero. The lengths are summed over a sliding window of lines: where the su
 surges from zero a stretch of text begins, and where it dives back to zero it
 ends. The longest stretch is the article, and all its text is kept.
 
-Marked parts inside an article element leave no line, so an advert between
-paragraphs doesn't cut the text in two. A null or empty page, and one without
+Marked parts inside an article element leave no line. A null or empty page, and one without
 any text, gives the empty string.
 """
 
@@ -15,6 +14,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -39,19 +40,47 @@ _BESIDE_NAME = re.compile(
 )
 
 
-def lines(page: str) -> list[tuple[str, int]]:
-    """The blocks of a page: their text, and its length outside of links (0 for parts beside the article)."""
+# Elements whose end tag may be omitted: which of them a new one ends, and the elements beyond which it ends none.
+_ENDS = {
+    "li": (("li",), ("ul", "ol", "menu")),
+    "dt": (("dt", "dd"), ("dl",)),
+    "dd": (("dt", "dd"), ("dl",)),
+    "tr": (("tr",), ("table",)),
+    "tbody": (("tr", "thead", "tbody", "tfoot"), ("table",)),
+    "tfoot": (("tr", "thead", "tbody", "tfoot"), ("table",)),
+    "option": (("option",), ("datalist",)),
+    "optgroup": (("option", "optgroup"), ("datalist",)),
+}
+_ENDS_P = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+
+
+@dataclass
+class Element:
+    name: str
+    parent: int
+    article: bool = False  # is or lies in an article or main element
+    beside: bool = False  # left out with all it contains
+    named: bool = False  # left out for its name only, or for being a form
+    links: int = 0  # whether a link was open before it
+
+
+def _blocks(page: str) -> tuple[list[Element], list[tuple[str, int, int]]]:
+    """The block elements of a page, parents first, and its lines: text, length outside of links, element."""
     page = _UNSEEN.sub(" ", page)
-    found: list[tuple[str, int]] = []
+    elements = [Element("", 0)]
+    stack = [0]
+    opened: Counter[str] = Counter()
+    found: list[tuple[str, int, int]] = []
     text: list[str] = []
-    own = at = links = articles = 0
-    beside, depth = "", 0  # the element that is left out, and how many of its name are open
+    own = at = links = 0
 
     def end() -> None:
         nonlocal own
         line = " ".join(html.unescape("".join(text)).split())
         if line:
-            found.append((line, 0 if beside else max(own, min(articles, 1))))
+            found.append((line, own, stack[-1]))
         text.clear()
         own = 0
 
@@ -60,6 +89,31 @@ def lines(page: str) -> list[tuple[str, int]]:
         text.append(part)
         own += 0 if links else len(part.strip())
 
+    def close(names: tuple[str, ...], within: tuple[str, ...]) -> None:
+        """End the outermost open element of these names that lies within the innermost of the others."""
+        nonlocal links
+        if not any(opened[name] for name in names):
+            return
+        last, table = 0, False
+        for i in range(len(stack) - 1, 0, -1):
+            name = elements[stack[i]].name
+            if name in names:
+                # an end tag in a table ends nothing around the table, unless that is left out
+                if not table or elements[stack[i]].beside:
+                    last = i
+                if not within:
+                    break
+            elif name in within or within and name == "table":
+                break
+            table |= name == "table"
+        if last:
+            for i in stack[last:]:
+                if elements[i].beside:
+                    links = elements[i].links
+                    break
+            opened.subtract(elements[i].name for i in stack[last:])
+            del stack[last:]
+
     for tag in _TAG.finditer(page):
         if tag.start() > at:
             add(page[at : tag.start()])
@@ -68,45 +122,66 @@ def lines(page: str) -> list[tuple[str, int]]:
         if not name:
             continue
         closing = bool(tag[1])
-        if name not in _INLINE:
-            if beside and articles:
-                text.clear()
-            end()
-        elif name in ("br", "td", "th"):
-            text.append(" ")
-        if beside:
-            if name == beside and name not in _EMPTY:
-                depth += -1 if closing else 1
-                if not depth:
-                    beside = ""
+        if name in _INLINE:
+            if name in ("br", "td", "th"):
+                text.append(" ")
+            elif name == "a":
+                links = 0 if closing else 1
             continue
-        if name == "a":
-            links = 0 if closing else 1
-        elif name in ("article", "main"):
-            articles = max(0, articles + (-1 if closing else 1))
-        elif not closing and name not in _EMPTY and name not in _INLINE and name not in ("html", "body"):
+        end()
+        if name in ("html", "body"):
+            continue
+        if closing:
+            close((name,), ())
+            continue
+        if name in _ENDS_P and elements[stack[-1]].name == "p":
+            close(("p",), ())
+        if name in _ENDS:
+            close(*_ENDS[name])
+        if name in _EMPTY:
+            continue
+        element = Element(name, stack[-1], elements[stack[-1]].article, links=links)
+        if name in ("article", "main"):
+            element.article = True
+        else:
             names = " ".join(a or b or c for a, b, c in _NAMED.findall(tag[3])) if tag[3] else ""
-            if name in _BESIDE and not (name == "header" and articles) or names and _BESIDE_NAME.search(names):
-                beside, depth = name, 1
+            always = name in _BESIDE and name != "form" and not (name == "header" and element.article)
+            element.named = not always and (name == "form" or bool(names and _BESIDE_NAME.search(names)))
+            element.beside = always or element.named
+        opened[name] += 1
+        stack.append(len(elements))
+        elements.append(element)
     add(page[at:])
     end()
-    return found
+    return elements, found
+
+
+def _outermost(elements: list[Element]) -> list[int]:
+    """For every element the outermost one around it that is left out, or 0."""
+    outer = [0] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        outer[i] = outer[e.parent] or (i if e.beside else 0)
+    return outer
 
 
 def main_text(page: str | None) -> str:
     """The text between the surge and the dive around most of a page's text, one block a line."""
-    blocks = lines(page or "")
-    sums = [sum(n for _, n in blocks[i : i + WINDOW]) for i in range(len(blocks))]
-    best, size, start = (0, 0), 0, None
+    elements, found = _blocks(page or "")
+    outer = _outermost(elements)
+    # parts beside the article have length 0, and leave no line inside of it
+    blocks = [
+        (line, 0 if outer[i] else max(n, int(elements[i].article)), i) for line, n, i in found if not (outer[i] and elements[elements[outer[i]].parent].article)
+    ]
+    sums = [sum(n for _, n, _ in blocks[i : i + WINDOW]) for i in range(len(blocks))]
+    stretches, start = [], None
     for i in range(len(blocks) + 1):
         if start is None and i < len(blocks) and blocks[i][1]:
             start = i  # surge: the first line with text of its own
         elif start is not None and (i == len(blocks) or not sums[i]):
-            total = sum(n for _, n in blocks[start:i])
-            if total > size:
-                best, size = (start, i), total
+            stretches.append(blocks[start:i])
             start = None
-    return "\n".join(line for line, n in blocks[best[0] : best[1]] if n)
+    best = max(stretches, key=lambda lines: sum(n for _, n, _ in lines), default=[])
+    return "\n".join(line for line, n, _ in best if n)
 
 
 def extract(page: Column | str) -> Column:

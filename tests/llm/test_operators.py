@@ -144,6 +144,14 @@ def test_main_text_keeps_the_article_only():
     assert [main_text.main_text(p) for p in (None, "", "<p>", "just text", "<article><p>cut")] == ["", "", "", "just text", "cut"]
 
 
+def test_main_text_ends_parts_without_end_tag():
+    # made up for the test
+    assert main_text.main_text("<div><p class=ad>Buy<p>One<p>two</div>") == "One\ntwo"
+    assert main_text.main_text("<article><ul><li class=share>Tell<li>one</ul><p>two</article>") == "one\ntwo"
+    assert main_text.main_text("<article><div><p class=ad>Buy</div>one<dl><dt class=ad>x<dd>two</dl></article>") == "one\ntwo"
+    assert main_text.main_text("<article><table><tr class=ad><td>x<tr><td>one</table><p>two</article>") == "one\ntwo"
+
+
 def test_snapshots_collapse_to_the_longest_conversation(spark):
     # made-up turns: 1 begins 2; 3 equals 2; 4 differs in its last turn; 5 has odd rows
     a, b, c = ("user", "hi"), ("assistant", "hello"), ("user", "bye")
