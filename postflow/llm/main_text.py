@@ -6,6 +6,10 @@ length zero. The lengths are summed over a sliding window of lines: where the su
 surges from zero a stretch of text begins, and where it dives back to zero it
 ends. The longest stretch is the article, and all its text is kept.
 
+Parts are taken for adverts, comments and so on by their element or by a word in
+its class or id. The word can also describe a wrapper of the whole page, as in
+"has-sidebar", so an element that holds the article is never left out for it.
+
 Marked parts inside an article element leave no line. A null or empty page, and one without
 any text, gives the empty string.
 """
@@ -22,6 +26,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW = 3  # lines
+PARAGRAPH = 80  # characters from which a line is a paragraph and not a label
 
 _UNSEEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|head|noscript|template|svg|math|iframe|object|textarea|select)\b[^>]*+>.*?(?:</\1\s*>|\Z)", re.S | re.I
@@ -164,9 +169,40 @@ def _outermost(elements: list[Element]) -> list[int]:
     return outer
 
 
+def _keep_wrappers(elements: list[Element], found: list[tuple[str, int, int]]) -> None:
+    """Take back the mark of elements that are left out for their name but hold the article."""
+    if not any(e.named for e in elements):
+        return
+    size = [0] * len(elements)
+    for _, n, i in found:
+        size[i] += n
+    mains = [e.name == "main" for e in elements]
+    article = [0] * len(elements)  # length of the longest article inside
+    for i in range(len(elements) - 1, 0, -1):
+        e = elements[i]
+        if e.name == "article":
+            article[i] = max(article[i], size[i])
+        size[e.parent] += size[i]
+        mains[e.parent] |= mains[i]
+        article[e.parent] = max(article[e.parent], article[i])
+    for i, e in enumerate(elements):
+        if not e.named or elements[e.parent].article or not (mains[i] or article[i] or 2 * size[i] > size[0]):
+            continue
+        outer = _outermost(elements)
+        if outer[i] != i:
+            continue
+        # what is left of the page without this element
+        rest = [(n, elements[at].article) for _, n, at in found if not outer[at]]
+        holds_article = article[i] > sum(n for n, _ in rest) and not any(inside for _, inside in rest)
+        holds_most = 2 * size[i] > size[0] and all(n < PARAGRAPH for n, _ in rest)
+        if mains[i] or holds_article or holds_most:
+            e.beside = e.named = False
+
+
 def main_text(page: str | None) -> str:
     """The text between the surge and the dive around most of a page's text, one block a line."""
     elements, found = _blocks(page or "")
+    _keep_wrappers(elements, found)
     outer = _outermost(elements)
     # parts beside the article have length 0, and leave no line inside of it
     blocks = [

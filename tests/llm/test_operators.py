@@ -144,6 +144,22 @@ def test_main_text_keeps_the_article_only():
     assert [main_text.main_text(p) for p in (None, "", "<p>", "just text", "<article><p>cut")] == ["", "", "", "just text", "cut"]
 
 
+# Pages made up for the test: wrappers whose class names a part that they only have or lack.
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="site has-sidebar"><article><p>{0}</p></article><div class="sidebar"><p>{1}</p></div></div>',
+        '<div class="site has-sidebar"><div><p>{0}</p></div><div class="sidebar"><p>short</p></div></div>',
+        '<section class="post no-comments"><article><p>{0}</p></article></section><div id="comments"><p>{1}{1}{1}</p></div>',
+        '<div class="with-ads"><main><p>{0}</p></main></div><footer>Copyright</footer>',
+        '<form id="page"><div><p>{0}</p></div></form>',
+        '<div><p>{0}</p></div><div id="comments"><p>{1}{1}{1}</p></div>',
+    ],
+)
+def test_main_text_keeps_wrappers_of_the_article(page):
+    assert main_text.main_text(page.format(sentence(1, 30), sentence(2, 20))) == sentence(1, 30)
+
+
 def test_main_text_ends_parts_without_end_tag():
     # made up for the test
     assert main_text.main_text("<div><p class=ad>Buy<p>One<p>two</div>") == "One\ntwo"
