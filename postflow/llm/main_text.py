@@ -4,7 +4,9 @@ Markup is stripped to lines, one for each block of the page. Menus, headers,
 footers, notices, adverts, forms, comments and lists of links leave lines of
 length zero. The lengths are summed over a sliding window of lines: where the sum
 surges from zero a stretch of text begins, and where it dives back to zero it
-ends. The longest stretch is the article, and all its text is kept.
+ends. The longest stretch is the article, and all its text is kept, together with
+the other stretches in the same parent element: an advert or a list of links
+between paragraphs doesn't end the article.
 
 Parts are taken for adverts, comments and so on by their element or by a word in
 its class or id. The word can also describe a wrapper of the whole page, as in
@@ -216,8 +218,28 @@ def main_text(page: str | None) -> str:
         elif start is not None and (i == len(blocks) or not sums[i]):
             stretches.append(blocks[start:i])
             start = None
-    best = max(stretches, key=lambda lines: sum(n for _, n, _ in lines), default=[])
-    return "\n".join(line for line, n, _ in best if n)
+    if len(stretches) > 1:
+        best = max(stretches, key=lambda lines: sum(n for _, n, _ in lines))
+        inside = _around(elements, blocks, best)
+        stretches = [lines if lines is best else [x for x in lines if inside[x[2]]] for lines in stretches]
+    return "\n".join(line for lines in stretches for line, n, _ in lines if n)
+
+
+def _around(elements: list[Element], blocks: list[tuple[str, int, int]], best: list[tuple[str, int, int]]) -> list[bool]:
+    """Which elements lie in the one that is the parent of most of a stretch's text."""
+    direct = Counter(i for _, _, i in blocks)
+    sizes: Counter[int] = Counter()
+    for _, n, i in best:
+        # an element with one line is a paragraph, one with more holds text between its blocks
+        sizes[i if direct[i] > 1 else elements[i].parent] += n
+    parent = sizes.most_common(1)[0][0]
+    while elements[parent].name == "section" and elements[parent].parent:
+        parent = elements[parent].parent
+    inside = [i == parent for i in range(len(elements))]
+    for i, e in enumerate(elements[1:], 1):
+        # all that lies in it, but of the page's body only what lies directly in it
+        inside[i] |= inside[e.parent] if parent else e.parent == 0
+    return inside
 
 
 def extract(page: Column | str) -> Column:

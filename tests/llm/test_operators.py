@@ -168,6 +168,16 @@ def test_main_text_ends_parts_without_end_tag():
     assert main_text.main_text("<article><table><tr class=ad><td>x<tr><td>one</table><p>two</article>") == "one\ntwo"
 
 
+def test_main_text_goes_on_after_an_advert():
+    # made up for the test
+    advert = "<div class=ad><p>Buy<p>this<p>now<p>!</div>"
+    links = "<ul>" + "<li><a href=/>more</a>" * 4 + "</ul>"
+    for between in (advert, links):
+        page = f"<div id=top><div>Site</div>{links}</div><div><h1>Title</h1><p>One two three</p>{between}<p>four</p>{between}<blockquote><p>five</p></blockquote></div>{links}<div>Other</div>"
+        assert main_text.main_text(page) == "Title\nOne two three\nfour\nfive"
+        assert main_text.main_text(f"<div><section><p>One two</p></section>{between}<section><p>three</p></section></div>") == "One two\nthree"
+
+
 def test_snapshots_collapse_to_the_longest_conversation(spark):
     # made-up turns: 1 begins 2; 3 equals 2; 4 differs in its last turn; 5 has odd rows
     a, b, c = ("user", "hi"), ("assistant", "hello"), ("user", "bye")
