@@ -66,8 +66,21 @@ def collect_phrases(phrases: DataFrame) -> list:
 
 
 def with_phrase_ids(posts: DataFrame, phrases: DataFrame, text_col: str = "text") -> DataFrame:
-    """Posts (also streamed) matching at least one phrase, with ``phrase_ids`` (ascending); no shuffle."""
-    return with_matches(posts, collect_phrases(phrases), text_col)
+    """Stored posts matching at least one phrase, with ``phrase_ids`` (ascending).
+
+    Every phrase is joined on one of its words, the longest, to the posts that
+    have the word; pairs stay whose other words are all present. So a post meets
+    only phrases it shares a word with, and the list can be of any length.
+    """
+    anchor = F.array_max(F.transform("words", lambda w: F.struct(F.length(w).alias("n"), w.alias("w"))))["w"]
+    anchored = phrase_words(phrases).select(F.col("phrase_id").cast("int").alias("phrase_id"), F.col("words").alias("phrase_words"), anchor.alias("anchor"))
+    rows = posts.select(
+        F.monotonically_increasing_id().alias("row"), F.struct("*").alias("post"), F.array_distinct(words(text_col)).alias("post_words")
+    )
+    pairs = rows.select("*", F.explode_outer("post_words").alias("anchor")).join(anchored, "anchor")
+    pairs = pairs.where(F.size(F.array_except("phrase_words", "post_words")) == 0)
+    matched = pairs.groupBy("row").agg(F.first("post").alias("post"), F.array_sort(F.collect_set("phrase_id")).alias("phrase_ids"))
+    return matched.select("post.*", "phrase_ids")
 
 
 def normalized_name(c: Column | str) -> Column:
