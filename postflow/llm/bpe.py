@@ -111,7 +111,8 @@ def _number_words(parts: int):
 
 
 @cache
-def _tokenizer(text: str):
+def load_tokenizer(text: str):
+    """The tokenizer of a file's text, kept for the worker's lifetime; no truncation or padding."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
@@ -125,7 +126,7 @@ def _encode_words(shared):
     """Ids for lists of distinct words; all lists with a word are in one task, which encodes it once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = _tokenizer(shared.value), {}
+        tokenizer, known = load_tokenizer(shared.value), {}
         for batch in batches:
             rows = [zstandard.decompress(x).split(b"\xff") for x in batch["words"].to_pylist()]
             new = list({w for row in rows for w in row if w not in known})

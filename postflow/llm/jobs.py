@@ -7,6 +7,7 @@ with digests in place of long values, so that runs can be compared.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,9 @@ from postflow.llm import (
     near_duplicates,
     quality,
     samples,
+    token_counts,
     toxicity,
+    vector_codes,
 )
 from postflow.llm.storage import stored
 from postflow.session import ship_package
@@ -116,3 +119,23 @@ def chat_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that carry a licence notice, with the licences."""
     return licenses.licenses(_table(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None, limit: int = 512) -> DataFrame:
+    """How many tokens every document has, and whether they exceed a context of ``limit`` tokens."""
+    tokenizer = bpe.read_tokenizer(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = _table(spark, tables_dir, "documents")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counted = docs.select("doc_id", n_bytes.alias("n_bytes"), token_counts.count_tokens(spark, "text", tokenizer).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as eight hexadecimal pairs, with its error and that of all embeddings with its label."""
+    codes, codebooks = vector_codes.compress(_table(spark, tables_dir, "embeddings"), keep=("label",))
+    codes = stored(codes, "vector-codes")
+    totals = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
