@@ -18,7 +18,7 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -38,6 +38,7 @@ WORD = (
     r"|[" + _SPACE + r"]+(?![^" + _SPACE + r"])|[" + _SPACE + r"]+"
 )
 _AT_A_TIME = 1 << 17  # ids put together at once
+_KNOWN = 1 << 20  # encoded words that a task remembers
 
 
 def read_tokenizer(path: str) -> str:
@@ -123,22 +124,26 @@ def load_tokenizer(text: str):
 
 
 def _encode_words(shared):
-    """Ids for lists of distinct words; all lists with a word are in one task, which encodes it once."""
+    """Ids for lists of distinct words; all lists with a word are in one task, which encodes it once.
+
+    Past ``_KNOWN`` words the task forgets what it has encoded, so its memory stays bounded.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = load_tokenizer(shared.value), {}
         for batch in batches:
-            rows = [zstandard.decompress(x).split(b"\xff") for x in batch["words"].to_pylist()]
-            new = list({w for row in rows for w in row if w not in known})
-            for lo in range(0, len(new), 10_000):
-                some = new[lo : lo + 10_000]
-                known.update(zip(some, (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False))))
-            counts, ids = [], []
-            for row in rows:
+            for i in range(batch.num_rows):  # a list at a time: packed, a batch is many times smaller
+                row = zstandard.decompress(batch["words"][i].as_py()).split(b"\xff")
+                if len(known) > _KNOWN:
+                    known.clear()
+                new = [w for w in row if w not in known]
+                for lo in range(0, len(new), 10_000):
+                    some = new[lo : lo + 10_000]
+                    known.update(zip(some, (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False))))
                 found = [known[w] for w in row]
-                counts.append(_pack(np.fromiter(map(len, found), np.uint32, len(found)) // 4))
-                ids.append(_pack(np.frombuffer(b"".join(found), "<u4")))
-            yield pa.RecordBatch.from_arrays([batch["block"], batch["place"], pa.array(counts), pa.array(ids)], ["word_block", "place", "counts", "word_ids"])
+                counts = _pack(np.fromiter(map(len, found), np.uint32, len(found)) // 4)
+                ids = _pack(np.frombuffer(b"".join(found), "<u4"))
+                yield pa.RecordBatch.from_arrays([batch["block"].slice(i, 1), batch["place"].slice(i, 1), pa.array([counts]), pa.array([ids])], ["word_block", "place", "counts", "word_ids"])
 
     return run
 
@@ -149,43 +154,67 @@ def spread(starts: np.ndarray, counts: np.ndarray, values: np.ndarray) -> np.nda
     return values[np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-def _assemble(docs: pa.Table, found: pa.Table) -> pa.Table:
-    """The ids of every text of one block."""
-    place = [np.cumsum(_unpack(x), dtype=np.int64) for x in found["place"].to_pylist()]
-    counts = [_unpack(x).astype(np.int64) for x in found["counts"].to_pylist()]
-    values = np.concatenate([*(_unpack(x) for x in found["word_ids"].to_pylist()), np.empty(0, np.uint32)]).astype(np.int32)
-    names = docs["ids"].combine_chunks().flatten()
-    lengths, numbers = _unpack(docs["lengths"][0].as_py()), _unpack(docs["numbers"][0].as_py())
-    start, count = np.zeros(0, np.int64), np.zeros(0, np.int32)
-    if place:
-        where, listed = np.concatenate(place), np.concatenate(counts)
-        start, count = np.empty(len(where), np.int64), np.empty(len(where), np.int32)
-        start[where], count[where] = np.cumsum(listed) - listed, listed
-    so_far = np.zeros(len(numbers) + 1, np.int32)
-    np.cumsum(count[numbers], out=so_far[1:])
-    out = np.empty(so_far[-1], np.int32)
-    for lo in range(0, len(numbers), _AT_A_TIME):
-        some = numbers[lo : lo + _AT_A_TIME]
-        out[so_far[lo] : so_far[lo + len(some)]] = spread(start[some], count[some], values)
-    ids = pa.ListArray.from_arrays(pa.array(so_far[np.r_[0, np.cumsum(lengths.astype(np.int64))]]), pa.array(out))
-    # in small batches, which the JVM takes one by one
-    return pa.Table.from_batches(pa.table({"id": names, "ids": ids}).to_batches(max_chunksize=512))
-
-
-def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``ids`` (array of int) for each row of ``docs``; ``tokenizer`` is a tokenizer file's text."""
+def _assemble(finish: Callable[[pa.Array], dict[str, pa.Array]]):
+    """For the texts of one block, what ``finish`` makes of their ids; a few texts at a time."""
+
+    def run(docs: pa.Table, found: pa.Table) -> pa.Table:
+        names = docs["ids"].combine_chunks().flatten()
+        lengths, numbers = _unpack(docs["lengths"][0].as_py()), _unpack(docs["numbers"][0].as_py())
+        place = [np.cumsum(_unpack(x), dtype=np.int64) for x in found["place"].to_pylist()]
+        start, count, values = np.zeros(0, np.int64), np.zeros(0, np.int32), np.empty(0, np.int32)
+        if place:
+            where, listed = np.concatenate(place), np.concatenate([_unpack(x) for x in found["counts"].to_pylist()]).astype(np.int64)
+            start, count = np.empty(len(where), np.int64), np.empty(len(where), np.int32)
+            start[where], count[where] = np.cumsum(listed) - listed, listed
+            values = np.concatenate([_unpack(x).view(np.int32) for x in found["word_ids"].to_pylist()])
+        ends, parts, lo = np.cumsum(lengths, dtype=np.int64), [], 0
+        while lo < len(ends) or not parts:
+            first = int(ends[lo - 1]) if lo else 0
+            hi = min(lo + 512, max(lo + 1, int(np.searchsorted(ends, first + _AT_A_TIME, "right"))))
+            some = numbers[first : ends[hi - 1] if len(ends) else 0]
+            so_far = np.r_[0, np.cumsum(count[some], dtype=np.int64)]
+            ids = np.empty(so_far[-1], np.int32)
+            for i in range(0, len(some), _AT_A_TIME):
+                now = some[i : i + _AT_A_TIME]
+                ids[so_far[i] : so_far[i + len(now)]] = spread(start[now], count[now], values)
+            lists = pa.ListArray.from_arrays(pa.array(so_far[np.r_[0, ends[lo:hi] - first]], pa.int32()), pa.array(ids))
+            parts.append(pa.RecordBatch.from_pydict({"id": names[lo:hi], **finish(lists)}))
+            lo = hi
+        # in small batches, which the JVM takes one by one
+        return pa.Table.from_batches(parts)
+
+    return run
+
+
+def _as_they_are(ids: pa.Array) -> dict[str, pa.Array]:
+    return {"ids": ids}
+
+
+def encode(
+    docs: DataFrame,
+    tokenizer: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    finish: Callable[[pa.Array], dict[str, pa.Array]] = _as_they_are,
+    columns: str = "ids array<int>",
+) -> DataFrame:
+    """``id_col`` and ``ids`` (array of int) for each row of ``docs``; ``tokenizer`` is a tokenizer file's text.
+
+    Where the ids themselves aren't needed, ``finish`` turns the lists of some texts
+    into other ``columns`` in the task that puts them together.
+    """
     spark = docs.sparkSession
     ship_package(spark)
     kind = docs.schema[id_col].dataType.simpleString()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     split = docs.select(F.col(id_col).alias("id"), words(text_col, tokenizer).alias("words"))
-    columns = f"block long, part int, words binary, place binary, ids array<{kind}>, lengths binary, numbers binary"
-    split = stored(split.mapInArrow(_number_words(parts), columns), "numbered-words")
+    packed = f"block long, part int, words binary, place binary, ids array<{kind}>, lengths binary, numbers binary"
+    split = stored(split.mapInArrow(_number_words(parts), packed), "numbered-words")
     lists = split.where("part is not null").select("block", "part", "words", "place").repartition(parts, "part")
     encoded = lists.mapInArrow(_encode_words(spark.sparkContext.broadcast(tokenizer)), "word_block long, place binary, counts binary, word_ids binary")
     texts = split.where("part is null").select("block", "ids", "lengths", "numbers")
     pairs = texts.groupBy("block").cogroup(encoded.groupBy("word_block"))
-    return pairs.applyInArrow(_assemble, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
+    return pairs.applyInArrow(_assemble(finish), f"id {kind}, {columns}").withColumnRenamed("id", id_col)
 
 
 def pieces(tokenizer: str) -> list[bytes]:
@@ -199,28 +228,48 @@ def pieces(tokenizer: str) -> list[bytes]:
     return [table.get(i, b"") for i in range(max(table) + 1)]
 
 
-def decode(ids: Column | str, tokenizer: str) -> Column:
-    """The text of an array of ids. Bytes that aren't UTF-8 become U+FFFD; unknown ids are left out."""
+def _texts_of(tokenizer: str) -> Callable[[pa.Array], Iterator[str]]:
+    """A function from lists of ids to their texts."""
     table = [*pieces(tokenizer), b""]
     data, sizes = np.frombuffer(b"".join(table), np.uint8), np.array([len(p) for p in table], np.int64)
     starts = np.cumsum(sizes) - sizes
 
-    def join(lists: pa.Array) -> pa.Array:
-        out, values, ends = [], lists.flatten().to_numpy(zero_copy_only=False), np.r_[0, np.cumsum(np.diff(lists.offsets.to_numpy()))]
+    def texts(lists: pa.Array) -> Iterator[str]:
+        values, ends = lists.flatten().to_numpy(zero_copy_only=False), np.r_[0, np.cumsum(np.diff(lists.offsets.to_numpy()))]
         for lo, hi in zip(ends[:-1], ends[1:]):
-            text = b""
+            text = []
             for i in range(lo, hi, _AT_A_TIME):
                 some = values[i : min(hi, i + _AT_A_TIME)]
                 some = np.where((some < 0) | (some >= len(sizes)), len(sizes) - 1, some)
-                text += spread(starts[some], sizes[some], data).tobytes()
-            out.append(text.decode("utf-8", "replace"))
-        return pa.array(out, pa.string())
+                text.append(spread(starts[some], sizes[some], data).tobytes())
+            yield b"".join(text).decode("utf-8", "replace")
+
+    return texts
+
+
+def decode(ids: Column | str, tokenizer: str) -> Column:
+    """The text of an array of ids. Bytes that aren't UTF-8 become U+FFFD; unknown ids are left out."""
+    texts = _texts_of(tokenizer)
+
+    def join(lists: pa.Array) -> pa.Array:
+        return pa.array(texts(lists), pa.string())
 
     join.__annotations__ = {"lists": pa.Array, "return": pa.Array}
     return F.arrow_udf(join, "string")(ids)
 
 
-def ids_digest(lists: pa.Array) -> pa.Array:
-    """SHA-256 of ids as little-endian unsigned 32-bit numbers, in hexadecimal."""
-    values, ends = lists.flatten().to_numpy(zero_copy_only=False).astype("<u4"), np.r_[0, np.cumsum(np.diff(lists.offsets.to_numpy()))]
-    return pa.array([hashlib.sha256(values[lo:hi].tobytes()).hexdigest() for lo, hi in zip(ends[:-1], ends[1:])], pa.string())
+DIGESTS = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+
+
+def digests(tokenizer: str) -> Callable[[pa.Array], dict[str, pa.Array]]:
+    """For ``encode``: the number of ids, and SHA-256 in hexadecimal of the ids, as
+    little-endian unsigned 32-bit numbers, and of the text they decode to."""
+    texts = _texts_of(tokenizer)
+
+    def finish(lists: pa.Array) -> dict[str, pa.Array]:
+        values, ends = lists.flatten().to_numpy(zero_copy_only=False).astype("<u4"), np.r_[0, np.cumsum(np.diff(lists.offsets.to_numpy()))]
+        of_ids = [hashlib.sha256(values[lo:hi]).hexdigest() for lo, hi in zip(ends[:-1], ends[1:])]
+        of_texts = [hashlib.sha256(text.encode()).hexdigest() for text in texts(lists)]
+        return {"n_tokens": pa.array(np.diff(ends), pa.int64()), "ids_sha256": pa.array(of_ids, pa.string()), "decoded_sha256": pa.array(of_texts, pa.string())}
+
+    return finish

@@ -95,13 +95,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, as digests; by default with ``$TOKENIZER_DIR/byte_bpe_50k.json``."""
     tokenizer = bpe.read_tokenizer(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = bpe.encode(_table(spark, tables_dir, "documents"), tokenizer)
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(bpe.ids_digest, "string")("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
-    )
+    return bpe.encode(_table(spark, tables_dir, "documents"), tokenizer, finish=bpe.digests(tokenizer), columns=bpe.DIGESTS)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
