@@ -3,8 +3,8 @@
 Most words of a text are tokens as they stand. Which vocabulary strings those
 are is settled once, before any text is read: each string is encoded on its own,
 and the ones that come out as a single token are the table that every task
-gets. Words found in the table count as one; only the others are merged, each
-distinct one once for every ``WORDS_AT_A_TIME`` words.
+gets. Words found in the table count as one; only the others are merged, and a
+task remembers up to ``KNOWN_WORDS`` of them.
 
 A null text counts as empty and has no tokens. Special tokens written out in a
 text count as one each.
@@ -22,6 +22,7 @@ from postflow.llm.bpe import load_tokenizer, pieces, words
 from postflow.session import ship_package
 
 WORDS_AT_A_TIME = 1 << 19  # bounds a task's memory, however long a text is
+KNOWN_WORDS = 1 << 20
 
 
 def whole_tokens(tokenizer: str) -> list[str]:
@@ -36,29 +37,40 @@ def whole_tokens(tokenizer: str) -> list[str]:
     return [s for s, e in zip(strings, encoded) if len(e.ids) == 1]
 
 
-def word_counts(found: pa.Array, whole: pa.Array, tokenizer: str) -> np.ndarray:
-    """The number of tokens of each word."""
-    counts = np.ones(len(found), np.int64)
-    rest = np.flatnonzero(~pc.is_in(found, value_set=whole).to_numpy(zero_copy_only=False))
-    if len(rest):
-        distinct = found.take(pa.array(rest)).dictionary_encode()
-        encoded = load_tokenizer(tokenizer).encode_batch(distinct.dictionary.to_pylist(), add_special_tokens=False)
-        sizes = np.fromiter((len(e.ids) for e in encoded), np.int64, len(encoded))
-        counts[rest] = sizes[distinct.indices.to_numpy()]
-    return counts
+class WordCounts:
+    """The number of tokens of words, by a table that starts with the whole tokens and learns merged words."""
+
+    def __init__(self, tokenizer: str, whole: pa.Array):
+        self.tokenizer, self.whole = load_tokenizer(tokenizer), whole
+        self.known, self.sizes = whole, np.ones(len(whole), np.int64)
+
+    def __call__(self, found: pa.Array) -> np.ndarray:
+        at = pc.index_in(found, value_set=self.known).fill_null(-1).to_numpy()
+        counts, rest = self.sizes[at], np.flatnonzero(at < 0)
+        if len(rest):
+            merged = found.take(pa.array(rest)).dictionary_encode()
+            encoded = self.tokenizer.encode_batch(merged.dictionary.to_pylist(), add_special_tokens=False)
+            sizes = np.fromiter((len(e.ids) for e in encoded), np.int64, len(encoded))
+            counts[rest] = sizes[merged.indices.to_numpy()]
+            if len(self.known) > KNOWN_WORDS:  # forgotten words are merged again when they come back
+                self.known, self.sizes = self.whole, self.sizes[: len(self.whole)]
+            self.known, self.sizes = pa.concat_arrays([self.known, merged.dictionary]), np.r_[self.sizes, sizes]
+        return counts
 
 
 def count_tokens(spark: SparkSession, text: Column | str, tokenizer: str) -> Column:
     """The number of tokens of a text column; ``tokenizer`` is a tokenizer file's text."""
     ship_package(spark)
     shared = spark.sparkContext.broadcast((tokenizer, pa.array(whole_tokens(tokenizer), pa.string())))
+    counters: list[WordCounts] = []  # one in each task
 
     def count(lists: pa.Array) -> pa.Array:
-        source, whole = shared.value
+        counter = counters[0] if counters else WordCounts(*shared.value)
+        counters[:] = [counter]
         ends = lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py()
         flat, total = lists.flatten(), np.zeros(len(lists), np.int64)
         for lo in range(0, len(flat), WORDS_AT_A_TIME):
-            some = word_counts(flat.slice(lo, WORDS_AT_A_TIME), whole, source)
+            some = counter(flat.slice(lo, WORDS_AT_A_TIME))
             so_far = np.r_[0, np.cumsum(some)]
             total += np.diff(so_far[np.clip(ends - lo, 0, len(some))])
         return pa.array(total)
