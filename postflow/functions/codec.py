@@ -8,6 +8,8 @@ instead of failing the batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,57 +65,70 @@ def _is_numeric(type_name: Column) -> Column:
 def parse_json_value(value: Column) -> Column:
     """The JSON value that ``value`` consists of, as a variant; null if anything else is in it.
 
-    The parser ignores what follows a first value, so the text also has to
-    stand as the only element of an array and as a field of an object.
+    The parser ignores what follows a first value. So the text is parsed as the first
+    element of an array whose second is the text's own hash: only a text that is one
+    value and nothing more leaves the hash there.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    field = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
-    alone = listed.isNotNull() & field.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_parse_json(value))
+    mark = F.xxhash64(value).cast("string")
+    listed = F.array(F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), mark, F.lit('"]'))))
+    alone = F.transform(
+        listed,
+        lambda v: F.when(
+            (F.try_variant_get(v, "$[1]", "string") == mark) & F.try_variant_get(v, "$[2]", "variant").isNull(),
+            F.try_variant_get(v, "$[0]", "variant"),
+        ),
+    )
+    return F.element_at(alone, 1)
 
 
-def decode_fields(
-    value: Column,
-    fields: tuple[str, ...],
-    string_fields: tuple[str, ...] = (),
-    optional: tuple[str, ...] = (),
-) -> tuple[dict[str, Column], Column]:
-    """Decoded field columns (strings) and a reason column (null when good).
+def _as_text(value: Column, v: Column, field: str, kind: Column) -> Column:
+    """A field as text; numbers as decimals with every digit."""
+    found = F.try_variant_get(v, f"$.{field}", "string")
+    # fractions, exponents and very long numbers: the variant may round them
+    written = F.from_json(value, f"`{field}` string")[field]
+    plain = F.regexp_replace(written.try_cast("decimal(38,15)").cast("string"), r"\.?0*$", "")
+    exact = F.when(written.rlike(r"[eE]|\.0$"), F.coalesce(plain, written)).otherwise(written)
+    return F.when(_is_numeric(kind) & (kind != "BIGINT"), exact).otherwise(found)
+
+
+def _decoded(value: Column, v: Column, fields: tuple[str, ...], string_fields: tuple[str, ...], optional: tuple[str, ...], keep: tuple[str, ...]) -> Column:
+    """struct<reason, *keep> of a parsed value ``v``; the fields are null unless it is good (reason null).
 
     A value is good when it is one JSON object, every field not in
     ``optional`` is present and not null, ``id`` is a non-empty string or a
     number, and each of ``string_fields`` is a JSON string.
     """
-    v = parse_json_value(value.cast("string"))
-    shape = F.schema_of_variant(v)
-    subs = {f: F.try_variant_get(v, f"$.{f}", "variant") for f in fields}
-    types = {f: F.schema_of_variant(subs[f]) for f in fields}
-    # numbers as they are written, with every digit
-    written = F.from_json(value.cast("string"), ", ".join(f"`{f}` string" for f in fields))
-    decoded = {
-        f: F.when(_is_numeric(types[f]), written[f]).otherwise(F.try_variant_get(v, f"$.{f}", "string")) for f in fields
-    }
-
-    missing = F.lit(False)
+    types = {f: F.schema_of_variant(F.try_variant_get(v, f"$.{f}", "variant")) for f in fields}
+    missing = bad_type = F.lit(False)
     for f in fields:
-        if f in optional:
-            continue
-        m = types[f].isNull() | (types[f] == "VOID")
-        missing = missing | m
-    bad_type = F.lit(False)
+        if f not in optional:
+            missing = missing | types[f].isNull() | (types[f] == "VOID")
     for f in string_fields:
         bad_type = bad_type | (types[f] != "STRING")
-    id_type = types["id"]
     reason = (
         F.when(value.isNull(), F.lit("null value"))
         .when(v.isNull(), F.lit("bad JSON"))
-        .when(~shape.startswith("OBJECT"), F.lit("not an object"))
+        .when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not an object"))
         .when(missing, F.lit("missing field"))
-        .when(~((id_type == "STRING") | _is_numeric(id_type)), F.lit("bad id type"))
-        .when(decoded["id"] == "", F.lit("empty id"))
+        .when(~((types["id"] == "STRING") | _is_numeric(types["id"])), F.lit("bad id type"))
+        .when(F.try_variant_get(v, "$.id", "string") == "", F.lit("empty id"))
         .when(bad_type, F.lit("wrong field type"))
     )
-    return decoded, reason
+    found = F.transform(
+        F.array(reason), lambda r: F.struct(r.alias("reason"), *[F.when(r.isNull(), _as_text(value, v, f, types[f])).alias(f) for f in keep])
+    )
+    return F.element_at(found, 1)
+
+
+def _with_decoded(records: DataFrame, decode: Callable[[Column, Column], Column], *columns: str) -> DataFrame:
+    """``columns`` of the records and the fields of the struct that ``decode`` makes of text and parsed value.
+
+    Each value is parsed once: the lambda binds it, and no filter on what
+    comes out of a generator is moved below it, where it would parse again.
+    """
+    text = F.array(F.col("value").cast("string"))
+    found = F.transform(text, lambda value: F.element_at(F.transform(F.array(parse_json_value(value)), lambda v: decode(value, v)), 1))
+    return records.select(*columns, F.inline_outer(found))
 
 
 def decode_messages(
@@ -122,13 +137,9 @@ def decode_messages(
     string_fields: tuple[str, ...] = (),
     optional: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Records plus ``good``, ``reason`` and one string column per field
-    (null unless good)."""
-    decoded, reason = decode_fields(F.col("value"), fields, string_fields, optional)
-    out = records.withColumn("reason", reason).withColumn("good", F.col("reason").isNull())
-    for f in fields:
-        out = out.withColumn(f, F.when(F.col("good"), decoded[f]))
-    return out
+    """Records plus ``reason``, ``good`` and one string column per field (null unless good)."""
+    out = _with_decoded(records, lambda value, v: _decoded(value, v, fields, string_fields, optional, fields), "*")
+    return out.select(*records.columns, "reason", F.col("reason").isNull().alias("good"), *fields)
 
 
 def decode_topic(records: DataFrame) -> DataFrame:
@@ -136,17 +147,10 @@ def decode_topic(records: DataFrame) -> DataFrame:
 
     Live values need id and text; archive values need all five fields.
     """
-    live_dec, live_reason = decode_fields(F.col("value"), LIVE_FIELDS)
-    arch_dec, arch_reason = decode_fields(F.col("value"), ARCHIVE_FIELDS)
-    is_live = F.col("topic") == "live_statuses"
-    reason = F.when(is_live, live_reason).otherwise(arch_reason)
-    good = reason.isNull()
-    return records.select(
-        "topic",
-        "partition",
-        "offset",
-        good.alias("good"),
-        F.when(good, F.when(is_live, live_dec["id"]).otherwise(arch_dec["id"])).alias("id"),
-        F.when(good, F.when(is_live, live_dec["text"]).otherwise(arch_dec["text"])).alias("text"),
-        reason.alias("reason"),
-    )
+
+    def decode(value: Column, v: Column) -> Column:
+        live, archive = (_decoded(value, v, fields, (), (), LIVE_FIELDS) for fields in (LIVE_FIELDS, ARCHIVE_FIELDS))
+        return F.when(F.col("topic") == "live_statuses", live).otherwise(archive)
+
+    out = _with_decoded(records, decode, "topic", "partition", "offset")
+    return out.select("topic", "partition", "offset", F.col("reason").isNull().alias("good"), "id", "text", "reason")

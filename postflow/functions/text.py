@@ -98,9 +98,14 @@ def parse_count(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), ",", "").try_cast("int")
 
 
+# Milliseconds that a timestamp can hold, in microseconds, a day off either end.
+_MOST_MS = (1 << 63) // 1000 - 86_400_000
+
+
 def time_of_day(epoch_ms: Column | str, zone: str = "UTC") -> Column:
-    """Epoch milliseconds as a 24-hour 'HH:mm:ss' in ``zone`` (session zone UTC)."""
-    ts = F.timestamp_millis(_col(epoch_ms))
+    """Epoch milliseconds as a 24-hour 'HH:mm:ss' in ``zone`` (session zone UTC); null when no timestamp can hold them."""
+    ms = _col(epoch_ms)
+    ts = F.timestamp_millis(F.when(ms.between(-_MOST_MS, _MOST_MS), ms))
     return timestamp_time_of_day(ts, zone)
 
 
@@ -122,7 +127,7 @@ def collapse_whitespace(c: Column | str) -> Column:
 
 def trim_all(c: Column | str) -> Column:
     """Trim any Unicode white space from both ends."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def utc_day_start(day: Column) -> Column:

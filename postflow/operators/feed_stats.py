@@ -8,10 +8,11 @@ status delivered many times never gathers its rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postflow.functions.text import hashtag_list, lower_cp, mention_names
+from postflow.functions.text import hashtag_list, lower_cp, mention_names, positioned_terms, words
+from postflow.operators.filters import phrase_matches
 from postflow.session import checkpoint
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
@@ -186,3 +187,40 @@ def reply_threads(posts: DataFrame) -> DataFrame:
     return settled.join(roots, settled["ptr"] == roots["root"]).select(
         F.col("root").alias("root_id"), "id", F.col("dist").cast("int").alias("depth")
     )
+
+
+def phrase_related_terms(posts: DataFrame, phrases: DataFrame, k: int = 20) -> DataFrame:
+    """phrase_id, rank, term, n_statuses, score: the ``k`` terms most typical of each phrase's statuses.
+
+    The score is the log-likelihood ratio of the four counts of statuses that match the
+    phrase or not and hold the term or not. Only terms found with a phrase are counted for it;
+    the other three counts follow from totals, which are counted along with them as those of
+    the empty term and of no phrase. The phrase's own words and terms that are rarer in
+    its statuses than elsewhere are left out.
+    """
+    latest = checkpoint(latest_per_id(posts, ["text"]).select("id", "text"))
+    terms = F.array_distinct(F.transform(positioned_terms("text"), lambda t: t["term"]))
+    term = F.explode(F.concat(terms, F.array(F.lit("")))).alias("term")
+    matches = phrase_matches(latest, phrases).select("phrase_id", "id", "text").dropDuplicates(["phrase_id", "id"])
+    held = latest.select(F.lit(None).cast("int").alias("phrase_id"), term).union(matches.select("phrase_id", term))
+    counts = checkpoint(held.groupBy("phrase_id", "term").agg(F.count(F.lit(1)).alias("n")))
+    whole = counts.where("phrase_id is null and term = ''").first()
+    n = whole["n"] if whole else 0
+    own = phrases.select(F.col("phrase_id").cast("int").alias("phrase_id"), F.explode(words("phrase")).alias("term"))
+    found = counts.where("phrase_id is not null and term != ''").join(own, ["phrase_id", "term"], "left_anti")
+    found = found.join(counts.where("phrase_id is null").select("term", F.col("n").alias("n_term")), "term")
+    found = found.join(counts.where("term = ''").select("phrase_id", F.col("n").alias("n_phrase")), "phrase_id")
+    a = F.col("n")
+    b, c = F.col("n_phrase") - a, F.col("n_term") - a
+    d = F.lit(n) - a - b - c
+
+    def part(count: Column, row: Column, column: Column) -> Column:
+        expected = row.cast("double") * column / F.lit(n)
+        return F.when(count == 0, 0.0).otherwise(count * F.ln(count / expected))
+
+    score = 2 * (part(a, a + b, a + c) + part(b, a + b, b + d) + part(c, c + d, a + c) + part(d, c + d, b + d))
+    # shares compared as decimals: products of counts outgrow 64 bits
+    typical = a.cast("decimal(19,0)") * (c + d) > c.cast("decimal(19,0)") * (a + b)
+    scored = found.where(typical).select("phrase_id", "term", a.alias("n_statuses"), F.round(score, 6).alias("score"))
+    rank = F.row_number().over(Window.partitionBy("phrase_id").orderBy(F.desc("score"), "term"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("phrase_id", "rank", "term", "n_statuses", "score")

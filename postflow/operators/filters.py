@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.text import lower_cp, trim_all, utc_day_start, words
@@ -18,6 +18,9 @@ from postflow.operators.ordering import number_rows
 # Join key of posts without a creation time (no real post is that old).
 NO_DAY = dt.date(1900, 1, 1)
 
+# Requests for at most this many posts are cut early (Spark's own limit for ranks before a shuffle).
+SMALL_CAP = 1000
+
 
 def phrase_words(phrases: DataFrame) -> DataFrame:
     """(phrase_id, words): distinct words of each phrase that has any."""
@@ -26,59 +29,25 @@ def phrase_words(phrases: DataFrame) -> DataFrame:
     ).where(F.size("words") > 0)
 
 
-def matched_phrase_ids(post_words: Column, phrase_rows: list) -> Column:
-    """Ascending distinct ids of the phrases whose words all occur in
-    ``post_words`` (a column holding the post's words, computed once)."""
-    if not phrase_rows:
-        return F.array().cast("array<int>")
-    phrases = F.array(
-        *[
-            F.struct(F.lit(int(r["phrase_id"])).alias("phrase_id"), F.array(*map(F.lit, r["words"])).alias("words"))
-            for r in phrase_rows
-        ]
-    )
-    hits = F.filter(phrases, lambda p: F.size(F.array_except(p["words"], post_words)) == 0)
-    return F.array_sort(F.array_distinct(F.transform(hits, lambda p: p["phrase_id"])))
-
-
-def with_matches(posts: DataFrame, phrase_rows: list, text_col: str = "text") -> DataFrame:
-    """Posts with ``phrase_ids``, keeping only posts that match a phrase.
-
-    The words are extracted once per post and bound to a lambda argument, so
-    every phrase test reads the same array. The match comes out of an outer
-    generator and is filtered above it: a filter on the match (or the one
-    Spark infers for a plain generator) would otherwise be pushed below the
-    projection and evaluate the whole test a second time.
-    """
-    ids = F.element_at(
-        F.transform(F.array(words(text_col)), lambda ws: matched_phrase_ids(ws, phrase_rows)), 1
-    )
-    kept = F.filter(F.array(F.struct(ids.alias("phrase_ids"))), lambda s: F.size(s["phrase_ids"]) > 0)
-    return posts.select("*", F.inline_outer(kept)).where(F.col("phrase_ids").isNotNull())
-
-
-def collect_phrases(phrases: DataFrame) -> list:
-    """The tracked phrases and their words, to be compiled into expressions.
-
-    The list is a setting of the feed, written by people, and of any length.
-    """
-    return phrase_words(phrases).collect()
-
-
-def with_phrase_ids(posts: DataFrame, phrases: DataFrame, text_col: str = "text") -> DataFrame:
-    """Stored posts matching at least one phrase, with ``phrase_ids`` (ascending).
+def phrase_matches(posts: DataFrame, phrases: DataFrame, text_col: str = "text") -> DataFrame:
+    """One row per post and phrase whose words the post all has: the post's columns, ``post_words`` and ``phrase_id``.
 
     Every phrase is joined on one of its words, the longest, to the posts that
     have the word; pairs stay whose other words are all present. So a post meets
-    only phrases it shares a word with, and the list can be of any length.
+    only phrases it shares a word with, and the list can be of any length. Posts may be a
+    stream; each of its batches then reads the phrases anew.
     """
     anchor = F.array_max(F.transform("words", lambda w: F.struct(F.length(w).alias("n"), w.alias("w"))))["w"]
     anchored = phrase_words(phrases).select(F.col("phrase_id").cast("int").alias("phrase_id"), F.col("words").alias("phrase_words"), anchor.alias("anchor"))
-    rows = posts.select(
-        F.monotonically_increasing_id().alias("row"), F.struct("*").alias("post"), F.array_distinct(words(text_col)).alias("post_words")
-    )
-    pairs = rows.select("*", F.explode_outer("post_words").alias("anchor")).join(anchored, "anchor")
-    pairs = pairs.where(F.size(F.array_except("phrase_words", "post_words")) == 0)
+    pairs = posts.select("*", F.array_distinct(words(text_col)).alias("post_words")).select("*", F.explode_outer("post_words").alias("anchor"))
+    pairs = pairs.join(anchored, "anchor").where(F.size(F.array_except("phrase_words", "post_words")) == 0)
+    return pairs.drop("anchor", "phrase_words")
+
+
+def with_phrase_ids(posts: DataFrame, phrases: DataFrame, text_col: str = "text") -> DataFrame:
+    """Stored posts matching at least one phrase, with ``phrase_ids`` (ascending)."""
+    rows = posts.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("post"), F.col(text_col).alias("_text"))
+    pairs = phrase_matches(rows, phrases, "_text")
     matched = pairs.groupBy("row").agg(F.first("post").alias("post"), F.array_sort(F.collect_set("phrase_id")).alias("phrase_ids"))
     return matched.select("post.*", "phrase_ids")
 
@@ -178,8 +147,9 @@ def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
     bounds = p.agg(F.min(real_day).alias("lo"), F.max(real_day).alias("hi")).first()
     lo = bounds["lo"] or NO_DAY
     hi = bounds["hi"] or NO_DAY
-    start = F.coalesce(F.col("c_since"), F.lit(lo))
-    stop = F.coalesce(F.date_sub(F.col("c_until"), 1), F.lit(hi))
+    # days without posts need no keys, however far a range reaches
+    start = F.greatest(F.col("c_since"), F.lit(lo))
+    stop = F.least(F.date_sub(F.col("c_until"), 1), F.lit(hi))
     no_days = F.array().cast("array<date>")
     in_range = F.when(start <= stop, F.sequence(start, stop)).otherwise(no_days)
     unbounded = F.col("c_since").isNull() & F.col("c_until").isNull()
@@ -213,7 +183,13 @@ def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
         )
     )
     kept = pairs.where(ok).select("crawl_id", "c_max", "seq", "id", "created_at")
-    ranked = number_rows(kept, ["crawl_id"], [F.desc_nulls_last("created_at"), F.desc("seq")], "rank")
+    newest = [F.desc_nulls_last("created_at"), F.desc("seq")]
+    capped = F.col("c_max").between(1, SMALL_CAP)
+    # with a literal limit on the rank, every task keeps only its first SMALL_CAP posts of a request before the shuffle
+    few = kept.where(capped).withColumn("rank", F.row_number().over(Window.partitionBy("crawl_id").orderBy(*newest))).where(F.col("rank") <= SMALL_CAP)
+    ranked = few.withColumn("rank", F.col("rank").cast("long"))
+    if criteria.where(~F.coalesce(F.col("max_posts").between(1, SMALL_CAP), F.lit(False))).limit(1).count():
+        ranked = ranked.unionByName(number_rows(kept.where(~capped), ["crawl_id"], newest, "rank"))
     return ranked.where((F.col("c_max") <= 0) | (F.col("rank") <= F.col("c_max"))).select(
         "crawl_id", F.col("rank").cast("int").alias("rank"), "seq", "id"
     )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.text import positioned_terms
+from postflow.sources.batches import deleted_keys, live_batches, mark_deleted, read_batches, write_batch
 
 
 @dataclass(frozen=True)
@@ -40,14 +41,26 @@ def analyze(df: DataFrame, text_col: str = "text", key_col: str = "seq") -> Data
     )
 
 
+def _analysed(posts: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
+    return posts.select("seq", F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("value"), positioned_terms(text_col).alias("terms"))
+
+
+def _docs_of(analysed: DataFrame) -> DataFrame:
+    return analysed.select("seq", "id", "value", F.size("terms").cast("int").alias("dl"))
+
+
+def _postings_of(analysed: DataFrame) -> DataFrame:
+    exploded = analysed.select("seq", F.size("terms").cast("int").alias("dl"), F.inline_outer("terms")).where(F.col("term").isNotNull())
+    return exploded.groupBy("term", "seq").agg(
+        F.count("*").cast("int").alias("tf"),
+        F.sort_array(F.collect_list(F.col("pos").cast("int"))).alias("positions"),
+        F.first("dl").alias("dl"),
+    ).select("term", "seq", "tf", "positions", "dl")
+
+
 def index_docs(posts: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
     """Stored documents: one per post (a repeated id is a second document)."""
-    return posts.select(
-        F.col("seq"),
-        F.col(id_col).cast("string").alias("id"),
-        F.col(text_col).alias("value"),
-        F.size(positioned_terms(text_col)).cast("int").alias("dl"),
-    )
+    return _docs_of(_analysed(posts, id_col, text_col))
 
 
 def index_postings(posts: DataFrame, text_col: str = "text") -> DataFrame:
@@ -56,16 +69,7 @@ def index_postings(posts: DataFrame, text_col: str = "text") -> DataFrame:
     Tokens are exploded next to their post (no shuffle), then one shuffle on
     (term, seq) groups them; the seq in the key spreads very common terms.
     """
-    exploded = (
-        posts.select(F.col("seq"), positioned_terms(text_col).alias("t"))
-        .select("seq", F.size("t").cast("int").alias("dl"), F.inline_outer("t"))
-        .where(F.col("term").isNotNull())
-    )
-    return exploded.groupBy("term", "seq").agg(
-        F.count("*").cast("int").alias("tf"),
-        F.sort_array(F.collect_list(F.col("pos").cast("int"))).alias("positions"),
-        F.first("dl").alias("dl"),
-    ).select("term", "seq", "tf", "positions", "dl")
+    return _postings_of(_analysed(posts, "seq", text_col))
 
 
 def build_index(posts: DataFrame, id_col: str = "id", text_col: str = "text") -> Index:
@@ -83,75 +87,63 @@ def clustered_docs(docs: DataFrame) -> DataFrame:
     return docs.repartitionByRange("seq").sortWithinPartitions("seq")
 
 
-# ``replaces`` names the batches that a merged one stands for.
-COMMITS = "batch string, attempt string, committed_at timestamp, replaces array<string>"
+DOCS = "seq long, id string, value string, dl int"
+POSTINGS = "term string, seq long, tf int, positions array<int>, dl int"
 
 
-def _write_batch(path: str, docs: DataFrame, postings: DataFrame, batch: str, replaces: DataFrame) -> None:
-    """Write a batch into new folders, then make it visible with one commit record."""
-    attempt = f"a{uuid.uuid4().hex}"
-    clustered_postings(postings).write.parquet(f"{path}/postings/batch={batch}/attempt={attempt}")
-    clustered_docs(docs).write.parquet(f"{path}/docs/batch={batch}/attempt={attempt}")
-    replaces.select(
-        F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt"), F.current_timestamp().alias("committed_at"), "replaces"
-    ).coalesce(1).write.mode("append").parquet(f"{path}/commits")
+def _write_batch(path: str, docs: DataFrame, postings: DataFrame, batch: str, replaces: list[str] | None = None) -> None:
+    write_batch(path, {"postings": clustered_postings(postings), "docs": clustered_docs(docs)}, batch, replaces)
 
 
 def append_index(path: str, posts: DataFrame, batch: str | int) -> None:
     """Add one batch of posts to the index at ``path``; nothing is rewritten.
 
-    Each call writes postings, then docs, into new folders
-    ``postings/batch=<b>/attempt=<a>`` and ``docs/batch=<b>/attempt=<a>``, and
-    then appends a commit record (batch, attempt). Readers use one committed
-    attempt per batch, so a replayed batch changes nothing and a reader never
-    sees half a batch.
+    A replayed batch changes nothing (see ``postflow.sources.batches``). Every
+    text is analysed once, for postings and documents together.
     """
-    index = build_index(posts)
-    none = posts.sparkSession.range(1).select(F.lit(None).cast("array<string>").alias("replaces"))
-    _write_batch(path, index.docs, index.postings, str(batch), none)
+    analysed = _analysed(posts).persist()
+    try:
+        _write_batch(path, _docs_of(analysed), _postings_of(analysed), str(batch))
+    finally:
+        analysed.unpersist()
 
 
-def compact_index(spark: SparkSession, path: str) -> None:
-    """Merge all committed batches of an index into one clustered batch.
+def delete_documents(path: str, ids: DataFrame) -> None:
+    """Take the documents with these ids (one string column) out of the index for good.
 
-    The merged batch's commit record names the batches it replaces, so readers
-    go from the old batches to the merged one in a single step, and a replay of
-    a replaced batch stays hidden. Old files are left in place for readers that
-    still use them. An index of one batch is left as it is. Appends may go on
-    meanwhile; run one compaction at a time.
+    Also documents that arrive later stay out. Readers leave out marked documents and
+    their postings, so searches and their statistics are those of an index that never had
+    them; the next compaction drops them from the files.
     """
-    attempts = committed_attempts(spark, path)
-    if attempts.limit(2).count() < 2:
-        return
-    index = _read_batches(spark, path, attempts)
-    _write_batch(path, index.docs, index.postings, f"merged-{uuid.uuid4().hex}", attempts.agg(F.collect_list("batch").alias("replaces")))
+    mark_deleted(ids, path)
 
 
-def committed_attempts(spark: SparkSession, path: str) -> DataFrame:
-    """(batch, attempt): the newest committed attempt of every batch that no merged one replaces."""
-    commits = spark.read.schema(COMMITS).parquet(f"{path}/commits")
-    newest = commits.groupBy("batch").agg(F.max_by("attempt", "committed_at").alias("attempt"))
-    return newest.join(commits.select(F.explode("replaces").alias("batch")), "batch", "left_anti")
-
+def compact_index(spark: SparkSession, path: str) -> None:
+    """Merge all committed batches of an index into one clustered batch.
 
-def _committed(df: DataFrame, attempts: DataFrame) -> DataFrame:
-    keyed = df.withColumn("batch", F.col("batch").cast("string")).withColumn("attempt", F.col("attempt").cast("string"))
-    return keyed.join(attempts, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+    Readers see the old batches or the merged one, never both. An index of one
+    batch is left as it is. Appends may go on meanwhile; run one compaction at a time.
+    """
+    batches = live_batches(spark, path)
+    if len(batches) < 2:
+        return
+    index = _read_batches(spark, path, batches)
+    _write_batch(path, index.docs, index.postings, f"merged-{uuid.uuid4().hex}", list(batches))
 
 
-def _read_batches(spark: SparkSession, path: str, attempts: DataFrame) -> Index:
-    docs = _committed(spark.read.parquet(f"{path}/docs"), attempts)
-    postings = _committed(spark.read.parquet(f"{path}/postings"), attempts)
-    return Index(docs, postings)
+def _read_batches(spark: SparkSession, path: str, batches: dict[str, str]) -> Index:
+    docs = read_batches(spark, path, "docs", batches, DOCS)
+    postings = read_batches(spark, path, "postings", batches, POSTINGS)
+    deleted = deleted_keys(spark, path)
+    if deleted is None:
+        return Index(docs, postings)
+    gone = docs.join(deleted, F.col("id") == F.col("key"), "left_semi").select("seq")
+    return Index(docs.join(deleted, F.col("id") == F.col("key"), "left_anti"), postings.join(gone, "seq", "left_anti").select(postings.columns))
 
 
 def read_index(spark: SparkSession, path: str) -> Index:
-    """The committed batches of an appended index, read as one index.
-
-    The commit log has one row per committed batch attempt. Batch and attempt
-    are partition columns of the tables.
-    """
-    return _read_batches(spark, path, committed_attempts(spark, path))
+    """The committed batches of an appended index, read as one index without deleted documents."""
+    return _read_batches(spark, path, live_batches(spark, path))
 
 
 def write_index(index: Index, path: str) -> None:

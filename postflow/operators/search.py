@@ -541,6 +541,8 @@ def search_fuzzy(
     contribution by w, all with the largest df among the kept terms."""
     spark = index.docs.sparkSession
     q = spark.range(1).select(lower_cp(F.lit(term)).alias("q")).first()["q"]
+    if not q:
+        return _empty_matches(index)
     # at most FUZZY_MAX_TERMS rows: a proven bound
     kept = fuzzy_terms(index, q, max_edits).select("term", "w", "df").collect()
     if not kept:

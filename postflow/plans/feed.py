@@ -13,7 +13,9 @@ from postflow.functions import codec
 from postflow.functions import text as tx
 from postflow.operators import feed_stats as fs
 from postflow.operators import filters as fl
+from postflow.operators import networks
 from postflow.plans.common import POSTS_SQL, phrase_text, prepare, sql_lower, sql_words
+from postflow.session import checkpoint
 from postflow.sources.tables import is_post, read_posts, read_table
 
 
@@ -143,6 +145,28 @@ def phrase_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fs.phrase_pairs(fl.with_phrase_ids(read_posts(spark, tables_dir), phrases))
 
 
+def phrase_related_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each tracked phrase the terms most typical of its statuses, as candidates for new phrases."""
+    prepare(spark)
+    return fs.phrase_related_terms(read_posts(spark, tables_dir), read_table(spark, tables_dir, "tracked_phrases"))
+
+
+def mention_influence(spark: SparkSession, tables_dir: str, share: float = 0.85) -> DataFrame:
+    """Screen names by their influence in the network of who mentions whom."""
+    prepare(spark)
+    return networks.mention_influence(fs.mention_pairs(read_posts(spark, tables_dir)), share)
+
+
+def hashtag_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags in groups of those that are used together more often than chance has it."""
+    prepare(spark)
+    tags = F.array_distinct(F.transform(tx.hashtag_list("text"), F.lower))
+    used = checkpoint(fs.latest_per_id(read_posts(spark, tables_dir), [tags.alias("tags")]).select("tags"))
+    names = used.select(F.explode("tags").alias("name")).distinct()
+    found = networks.communities(names, networks.hashtag_links(used))
+    return found.select(F.col("name").alias("hashtag"), "community", F.col("size").alias("n_hashtags"))
+
+
 def approx_top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return fs.approx_top_hashtags(read_posts(spark, tables_dir))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import uuid
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from postflow.functions.codec import ARCHIVE_FIELDS, decode_messages, decode_top
 from postflow.operators import store_ops as so
 from postflow.plans.common import prepare
 from postflow.session import new_run_folder
-from postflow.sources.store import insert_documents, read_cells, read_collection
+from postflow.sources.store import compact_store, insert_documents, read_cells, read_collection, upsert_cells
 from postflow.sources.tables import read_table, stream_table
 from postflow.streaming.store_stream import stream_to_store
 
@@ -142,6 +144,23 @@ def topic_records_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return so.store_rows(read_cells(spark, f"{run}/store"))
 
 
+def store_compaction(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Fill a store day by day, then merge its batches into one; every cell version that it holds."""
+    prepare(spark)
+    store = store or new_run_folder(spark, "store-compaction")
+    cells = read_table(spark, tables_dir, "store_cells")
+    days = [r["day"] for r in cells.select(F.to_date("version_timestamp").alias("day")).distinct().orderBy("day").collect()]
+    for day in days:
+        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+        written = (F.col("version_timestamp") >= F.lit(start)) & (F.col("version_timestamp") < F.lit(start + dt.timedelta(days=1)))
+        upsert_cells(cells.where(written), store, "daily", day.isoformat())
+    compact_store(spark, store)
+    return read_cells(spark, store).select(
+        *["row_key", "family", "qualifier", "value"],
+        *[F.col(f"version_{c}").alias(c) for c in ("timestamp", "partition", "offset")],
+    )
+
+
 def latest_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return so.latest_cells(read_table(spark, tables_dir, "store_cells"))
@@ -266,3 +285,8 @@ STORE_ROW_HISTORY_SQL = (
     "SELECT row_key, family, qualifier, value, version_timestamp AS timestamp, version_partition AS partition, "
     "version_offset AS offset, version_no, version_no = total AS newest FROM n"
 )
+
+STORE_COMPACTION_SQL = (
+    "SELECT DISTINCT row_key, family, qualifier, value, version_timestamp AS timestamp, version_partition AS partition, "
+    "version_offset AS offset FROM store_cells"
+)

@@ -1,12 +1,12 @@
 """The keyed wide store as a cell table, and the document collection.
 
-A store is a folder of Parquet cell files with the columns row_key, family,
-qualifier, value, version_timestamp, version_partition, version_offset. Each
-writer appends to ``writer=<name>/batch_id=<n>`` folders and never rewrites
-a file. Reads resolve every cell to its greatest version (timestamp, then
-partition, then offset), so a later write supersedes a cell and leaves the
-row's other cells alone, and a replayed batch (the same cells again)
-changes nothing.
+A store is a cell table with the columns row_key, family, qualifier, value,
+version_timestamp, version_partition, version_offset, written in batches (see
+``postflow.sources.batches``). Reads resolve every cell to its greatest version
+(timestamp, then partition, then offset), so a later write supersedes a cell and
+leaves the row's other cells alone, and a replayed batch changes nothing.
+``compact_store`` merges the batches of a busy stream; ``delete_rows`` hides rows
+for good, whenever their cells arrive.
 
 A collection is a folder of document files ``run=<id>``; inserting skips
 documents whose ``_id`` is already there.
@@ -14,29 +14,53 @@ documents whose ``_id`` is already there.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.sources.batches import deleted_keys, live_batches, mark_deleted, read_batches, write_batch
 from postflow.sources.tables import STORE_CELLS
 
 CELL_COLUMNS = [f.name for f in STORE_CELLS.fields]
+_CELLS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STORE_CELLS.fields)
 DOC_COLUMNS = ["_id", "username", "hastag", "waktu", "text"]
 
 
-def upsert_cells(cells: DataFrame, path: str, writer: str, batch_id: int) -> None:
-    """Append one batch of cells under ``writer=<w>/batch_id=<n>``.
+def upsert_cells(cells: DataFrame, path: str, writer: str, batch_id: int | str) -> None:
+    """Append one batch of cells. Nothing is rewritten, and a replayed batch counts once."""
+    write_batch(path.rstrip("/"), {"cells": cells.select(*CELL_COLUMNS)}, f"{writer}-{batch_id}")
 
-    Nothing is rewritten. A replayed batch appends the same cells again,
-    which changes no resolved value: copies share value and version.
-    """
-    cells.select(*CELL_COLUMNS).write.mode("append").parquet(f"{path.rstrip('/')}/writer={writer}/batch_id={batch_id}")
+
+def delete_rows(keys: DataFrame, path: str) -> None:
+    """Take the rows with these keys (one string column) out of the store, also if they are written later."""
+    mark_deleted(keys, path.rstrip("/"))
+
+
+def _read(spark: SparkSession, path: str, batches: dict[str, str]) -> DataFrame:
+    cells = read_batches(spark, path, "cells", batches, _CELLS)
+    deleted = deleted_keys(spark, path)
+    return cells if deleted is None else cells.join(deleted, F.col("row_key") == F.col("key"), "left_anti")
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Every cell version written to the store (all writers and batches)."""
-    return spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/writer=*/batch_id=*").select(
-        *CELL_COLUMNS
-    )
+    """Every cell version written to the store (all writers and batches), without deleted rows."""
+    return _read(spark, path.rstrip("/"), live_batches(spark, path.rstrip("/")))
+
+
+def compact_store(spark: SparkSession, path: str) -> None:
+    """Merge all batches into one, ordered by row key, so that a scan opens few files and skips most of them.
+
+    Every distinct cell version is kept; copies become one. A store of one batch is left
+    as it is. Writes may go on meanwhile; run one compaction at a time.
+    """
+    path = path.rstrip("/")
+    batches = live_batches(spark, path)
+    if len(batches) < 2:
+        return
+    version = [c for c in CELL_COLUMNS if c != "value"]
+    cells = _read(spark, path, batches).dropDuplicates(version).repartitionByRange("row_key", "version_timestamp").sortWithinPartitions(*version)
+    write_batch(path, {"cells": cells}, f"merged-{uuid.uuid4().hex}", list(batches))
 
 
 def insert_documents(docs: DataFrame, path: str, run_id: str, existing: DataFrame | None = None) -> DataFrame:

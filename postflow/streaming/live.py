@@ -1,8 +1,8 @@
 """Live-feed streams: tracked statuses to the live topic, to the search
-index, and running per-phrase counts; plus a console preview and a tail.
+index, running per-phrase counts, and a store and index without deleted
+statuses; plus a console preview and a tail.
 
-Tracked phrases are compiled into the filter expression when a stream
-starts, as keywords are fixed when a filtered feed connects.
+Posts meet the tracked phrases in a join, so the list can be of any length.
 """
 
 from __future__ import annotations
@@ -12,17 +12,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.codec import live_message
-from postflow.operators.filters import collect_phrases, with_matches
-from postflow.operators.index import append_index
+from postflow.operators.filters import phrase_matches, with_phrase_ids
+from postflow.operators.index import append_index, delete_documents
+from postflow.operators.store_ops import to_feed_cells, version_columns
+from postflow.sources.store import delete_rows, upsert_cells
 from postflow.sources.tables import posts
 from postflow.sources.topic import stream_writer
 
 LIVE_TOPIC = "live_statuses"
 
 
-def tracked(statuses: DataFrame, rows: list) -> DataFrame:
-    """Statuses proper that match at least one tracked phrase, with phrase_ids."""
-    return with_matches(posts(statuses), rows)
+def tracked(statuses: DataFrame, phrases: DataFrame) -> DataFrame:
+    """A stream of the statuses proper that match a tracked phrase, each row once.
+
+    A status comes out of the join once for each phrase it matches, always in one
+    micro-batch. Copies are dropped by arrival number within a short span of
+    processing time, so the state stays small and no late row is lost.
+    """
+    matches = phrase_matches(posts(statuses), phrases).drop("phrase_id", "post_words")
+    timed = matches.withColumn("_processed_at", F.current_timestamp()).withWatermark("_processed_at", "1 minute")
+    return timed.dropDuplicatesWithinWatermark(["seq"]).drop("_processed_at")
 
 
 def live_records(kept: DataFrame) -> DataFrame:
@@ -46,7 +55,7 @@ def stream_to_topic(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Continuously filter, encode and publish tracked statuses."""
-    kept = tracked(statuses, collect_phrases(phrases))
+    kept = tracked(statuses, phrases)
     writer = stream_writer(live_records(kept), LIVE_TOPIC, checkpoint, topic_path, kafka_servers)
     return writer.trigger(**(trigger or {"processingTime": "1 second"})).queryName("live-to-topic").start()
 
@@ -61,13 +70,13 @@ def stream_to_index(
     new attempt of which readers use one, and the checkpoint resumes after
     the last committed batch.
     """
-    kept = tracked(statuses, collect_phrases(phrases)).select("seq", "id", "text")
+
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        append_index(index_path, batch, batch_id)
+        append_index(index_path, with_phrase_ids(batch, phrases), batch_id)
 
     return (
-        kept.writeStream.foreachBatch(run)
+        posts(statuses).select("seq", "id", "text").writeStream.foreachBatch(run)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "1 second"}))
         .queryName("live-to-index")
@@ -75,6 +84,40 @@ def stream_to_index(
     )
 
 
+def stream_with_deletions(
+    statuses: DataFrame, phrases: DataFrame, store: str, index_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep a store and a search index of the tracked statuses that no delete notice names.
+
+    A notice marks its status id as deleted in both places, for good. Readers apply the
+    marks to everything written before and after, so the order in which notices and
+    deliveries land doesn't matter, and neither does a micro-batch that is replayed. Marks are
+    written first: no reader sees a status whose notice came in the same batch.
+    Compaction drops what the marks hide from the files.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        deleted = batch.where("kind = 'delete' and id is not null").select(F.col("id").cast("string"))
+        delete_rows(deleted, store)
+        delete_documents(index_path, deleted)
+        kept = with_phrase_ids(posts(batch), phrases).select(
+            "seq", "id", "text", F.col("received_at").alias("timestamp"), F.lit(0).alias("partition"), F.col("seq").alias("offset")
+        ).persist()
+        try:
+            upsert_cells(to_feed_cells(version_columns(kept.withColumn("id", F.col("id").cast("string")))), store, "feed", batch_id)
+            append_index(index_path, kept, batch_id)
+        finally:
+            kept.unpersist()
+
+    return (
+        statuses.writeStream.foreachBatch(run)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "1 second"}))
+        .queryName("live-with-deletions")
+        .start()
+    )
+
+
 def _upsert_updates(out: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         # append: a replayed batch writes the same updated counts again
@@ -93,9 +136,7 @@ def stream_phrase_counts(
     micro-batch writes the updated phrases to its own folder; the newest
     update of a phrase is its current count.
     """
-    kept = tracked(statuses, collect_phrases(phrases)).select(
-        F.explode("phrase_ids").alias("phrase_id"), "id", "received_at"
-    )
+    kept = phrase_matches(posts(statuses).select("id", "text", "received_at"), phrases).select("phrase_id", "id", "received_at")
     trigger = trigger or {"processingTime": "1 second"}
     rows = (
         kept.groupBy("phrase_id")

@@ -31,13 +31,12 @@ def phrases(spark, items):
     )
 
 
-def test_stored_posts_meet_phrases_in_a_join(spark):
-    # made up for the test: a join, with the same result as matching by expression
-    posts = made_up_posts(spark)
+def test_posts_meet_phrases_in_a_join(spark):
+    # made up for the test: repeated phrase ids and words, a phrase without words
     tracked = phrases(spark, [(1, "ride"), (2, "cheap fare"), (2, "ride"), (3, "the"), (4, ""), (5, "zyzzyva")])
-    found = fl.with_phrase_ids(posts, tracked)
+    found = fl.with_phrase_ids(made_up_posts(spark), tracked)
     assert "Join" in found._jdf.queryExecution().analyzed().toString()
-    assert sorted(map(str, found.collect())) == sorted(map(str, fl.with_matches(posts, fl.collect_phrases(tracked)).collect()))
+    assert {r["seq"]: r["phrase_ids"] for r in found.collect()} == {1: [1, 2], 2: [2, 3], 5: [1, 2]}
 
 
 def test_tracked_phrases(spark):

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from postflow.operators import search as sx
 from postflow.operators.clauses import Group, Phrase, Prefix, Terms, search_clauses
-from postflow.operators.index import append_index, build_index, committed_attempts, compact_index, read_index
+from postflow.operators.index import append_index, build_index, compact_index, read_index
+from postflow.sources.batches import live_batches
 from postflow.plans.search_jobs import feed_index
 from tests.conftest import tables_dir
 
@@ -117,7 +118,7 @@ def test_appends_after_a_compaction_are_found(spark, tmp_path):
     before = scores(sx.search_terms(read_index(spark, path), "ride fare"))
     for _ in range(2):  # the second one changes nothing
         compact_index(spark, path)
-        assert committed_attempts(spark, path).count() == 1
+        assert len(live_batches(spark, path)) == 1
         assert scores(sx.search_terms(read_index(spark, path), "ride fare")) == before
     append_index(path, posts(CORPUS[:1]), 1)  # a replay of a merged batch
     append_index(path, posts(CORPUS[4:]), 5)

@@ -11,6 +11,7 @@ from postflow.functions.codec import ARCHIVE_FIELDS, LIVE_FIELDS, decode_message
 from postflow.operators import store_ops as so
 from postflow.plans.store_jobs import export_store
 from postflow.sources.store import read_cells, read_collection
+from postflow.sources.tables import STORE_CELLS
 from postflow.streaming.store_stream import upsert_batch
 
 REC = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestamp_type int"
@@ -106,3 +107,28 @@ def test_archive_decode_requires_all_fields(spark):
     got = decode_messages(records(spark, "archive_posts", values), ARCHIVE_FIELDS).orderBy("offset")
     assert [r["good"] for r in got.select("good").collect()] == [True, False]
     assert got.where(F.col("good")).first()["hastag"] == ""
+
+
+def test_compaction_keeps_history_and_later_writes(spark, tmp_path):
+    from postflow.sources.batches import live_batches
+    from postflow.sources.store import compact_store, upsert_cells
+
+    # made-up cells: a copy, an older version that is written last, keys that differ in case and white space
+    def cells(*rows):
+        made = [(k, "data", "text", v, dt.datetime(2024, 1, day), 0, n) for k, v, day, n in rows]
+        return spark.createDataFrame(made, STORE_CELLS)
+
+    store = str(tmp_path / "store")
+    upsert_cells(cells(("a", "one", 1, 1), ("A", "other", 1, 1)), store, "w", 0)
+    upsert_cells(cells(("a", "two", 2, 1), ("a", "one", 1, 1), ("a ", "", 1, 1)), store, "w", 1)
+    upsert_cells(cells(("a", "two", 2, 1), ("a", "one", 1, 1), ("a ", "", 1, 1)), store, "w", 1)  # a replay
+    before = sorted(map(str, so.store_rows(read_cells(spark, store)).collect()))
+    compact_store(spark, store)
+    assert len(live_batches(spark, store)) == 1 and read_cells(spark, store).count() == 4
+    compact_store(spark, store)
+    upsert_cells(cells(("a", "late", 1, 2)), store, "w", 2)
+    assert sorted(map(str, so.store_rows(read_cells(spark, store)).collect())) == before
+    upsert_cells(cells(("a", "three", 3, 1)), store, "w", 3)
+    compact_store(spark, store)
+    assert read_cells(spark, store).count() == 6
+    assert {r["row_key"]: r["text"] for r in so.store_rows(read_cells(spark, store)).collect()} == {"a": "three", "A": "other", "a ": ""}

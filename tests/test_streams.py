@@ -147,3 +147,74 @@ def test_tail_delivers_only_new_messages(spark, landing, tmp_path):
     shown = {r["offset"] for r in spark.read.parquet(delivered).collect()}
     after = {r["offset"] for r in read_topic(spark, lv.LIVE_TOPIC, out).collect()}
     assert shown and shown == {o for o in after - before if o > max(start.values())}
+
+
+def test_deleted_statuses_stay_out(spark, tmp_path):
+    import datetime as dt
+
+    from postflow.operators.index import compact_index
+    from postflow.operators.search import search_terms
+    from postflow.sources.store import compact_store
+    from postflow.sources.tables import STATUSES
+
+    # made-up feed: the notice for 1 lands before, for 2 between and for 3 after the deliveries; 4 and 5 stay
+    feed = [
+        [("delete", 1, None), ("status", 2, "ride two"), ("status", 4, "ride ride four"), ("scrub_geo", 4, None), ("delete", None, None)],
+        [("status", 1, "ride one"), ("delete", 2, None), ("status", 3, "ride three"), ("delete", 99, None)],
+        [("status", 2, "ride two"), ("status", 5, "a ride five"), ("status", 4, "ride four again"), ("status", 6, "walk")],
+        [("delete", 3, None), ("delete", 1, None), ("status", 1, "ride one")],
+    ]
+    names = [f.name for f in STATUSES.fields]
+    tables, seq, kept = str(tmp_path / "tables"), 0, []
+
+    def land(rows):
+        nonlocal seq
+        out = []
+        for kind, status, text in rows:
+            seq += 1
+            known = {"seq": seq, "kind": kind, "id": status, "text": text, "received_at": dt.datetime(2024, 3, 1, 0, seq)}
+            out.append(tuple(known.get(n) for n in names))
+            if status in (4, 5) and text:
+                kept.append((seq, status, text))
+        spark.createDataFrame(out, STATUSES).coalesce(1).write.mode("append").parquet(f"{tables}/statuses.parquet")
+
+    phrases = spark.createDataFrame([(1, "Ride"), (2, "ride again")], "phrase_id int, phrase string")
+    store, index = str(tmp_path / "store"), str(tmp_path / "index")
+
+    def run():
+        lv.stream_with_deletions(stream_table(spark, tables, "statuses", 1), phrases, store, index, str(tmp_path / "cp"), NOW).awaitTermination()
+
+    def check():
+        never = build_index(spark.createDataFrame(kept, "seq long, id long, text string"))
+        found = read_index(spark, index)
+        for table in ("docs", "postings"):
+            assert sorted(map(str, getattr(found, table).collect())) == sorted(map(str, getattr(never, table).collect()))
+        assert sorted(map(tuple, search_terms(found, "ride again").collect())) == sorted(map(tuple, search_terms(never, "ride again").collect()))
+        assert {r["row_key"]: r["value"] for r in so.latest_cells(read_cells(spark, store)).collect()} == {"4": "ride four again", "5": "a ride five"}
+
+    land(feed[0])
+    land(feed[1])
+    run()
+    land(feed[2])
+    land(feed[3])
+    run()
+    check()
+    compact_index(spark, index)
+    compact_store(spark, store)
+    check()
+    land([("status", 3, "ride three")])  # delivered again after its marks were applied to the files
+    run()
+    check()
+
+
+def test_preview_shows_the_first_record_of_each_batch(spark, landing, tmp_path):
+    _, dst, land_last = landing
+    shown = str(tmp_path / "shown")
+
+    def start():
+        records = stream_table(spark, dst, "topic_records", 1).select("topic", "partition", "offset")
+        return lv.preview_stream(records, 1, shown, str(tmp_path / "cp"), NOW)
+
+    run_twice(start, land_last)
+    found = {r["batch_id"]: r["offset"] % PARTS for r in spark.read.parquet(shown).collect()}
+    assert sorted(found) == list(range(PARTS)) and sorted(found.values()) == list(range(PARTS))

@@ -28,3 +28,10 @@ def test_a_thousand_phrases(spark):
     posts = spark.createDataFrame([(1, "tail word7 WORD999"), (2, "word7"), (3, None)], "seq long, text string")
     found = with_phrase_ids(posts, phrases).select("seq", F.col("phrase_ids")).collect()
     assert [(r["seq"], r["phrase_ids"]) for r in found] == [(1, [7, 999])]
+
+
+def test_numeric_ids_are_decimal_text(spark):
+    # made up for the test: an exponent, a fraction, a long number and a value that tries to pass for two
+    values = {'{"id":1e3,"text":"a"}': "1000", '{"id":12.5,"text":"a"}': "12.5", '{"id":12345678901234567890123,"text":"a"}': "12345678901234567890123", '{"id":1,"text":"a"}],[2': None}
+    records = spark.createDataFrame([(v,) for v in values], "value string")
+    assert {r["value"]: r["id"] for r in decode_messages(records, ("id", "text")).collect()} == values

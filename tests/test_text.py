@@ -75,3 +75,14 @@ def test_quantized_length(spark):
     df = spark.createDataFrame([(d,) for d in (39, 40, 41, 100, 1000)], "dl int")
     got = [r[0] for r in df.select(quantized_length(F.col("dl"))).collect()]
     assert got == [39.0, 40.0, 40.0, 96.0, 984.0]
+
+
+def test_times_no_timestamp_can_hold_are_null(spark):
+    times = spark.createDataFrame([(0,), (9223372036854775000,), (-9223372036854775808,), (None,), (86_399_999,)], "ms long")
+    for zone, first, last in [("UTC", "00:00:00", "23:59:59"), ("Asia/Jakarta", "07:00:00", "06:59:59")]:
+        assert [r[0] for r in times.select(tx.time_of_day("ms", zone)).collect()] == [first, None, None, None, last]
+
+
+def test_trim_all_kinds_of_blanks(spark):
+    row = spark.createDataFrame([("\u00a0\u2003 ann b\u3000\n",)], "t string").select(tx.trim_all("t")).first()
+    assert row[0] == "ann b"
