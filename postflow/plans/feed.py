@@ -14,7 +14,7 @@ from postflow.functions import text as tx
 from postflow.operators import feed_stats as fs
 from postflow.operators import filters as fl
 from postflow.operators import networks
-from postflow.plans.common import POSTS_SQL, phrase_text, prepare, sql_lower, sql_words
+from postflow.plans.common import POSTS_SQL, phrase_text, prepare, sql_lower, sql_words, terms_sql
 from postflow.session import checkpoint
 from postflow.sources.tables import is_post, read_posts, read_table
 
@@ -214,6 +214,23 @@ PHRASE_COOCCURRENCE_SQL = (
     "FROM one a JOIN one b ON a.seq = b.seq AND a.p < b.p GROUP BY a.p, b.p"
 )
 
+PHRASE_RELATED_TERMS_SQL = (
+    f"WITH {POSTS_SQL}, latest AS (SELECT id, arg_max(text, seq) AS text FROM posts GROUP BY id), {terms_sql('latest', 'id')}, "
+    "t AS (SELECT DISTINCT seq AS id, term FROM kept), "
+    f"pw AS (SELECT phrase_id, list_distinct({sql_words('phrase')}) AS w FROM tracked_phrases), "
+    f"m AS (SELECT DISTINCT phrase_id, id FROM latest, pw WHERE len(w) > 0 AND list_has_all({sql_words('text')}, w)), "
+    "np AS (SELECT phrase_id, count(*) AS n_p FROM m GROUP BY ALL), nt AS (SELECT term, count(*) AS n_t FROM t GROUP BY ALL), "
+    "pa AS (SELECT phrase_id, term, count(*) AS a FROM m JOIN t USING (id) GROUP BY ALL), "
+    "x AS (SELECT phrase_id, term, a, n_p - a AS b, n_t - a AS c, n - n_p - n_t + a AS d, n FROM pa JOIN np USING (phrase_id) "
+    "JOIN nt USING (term) JOIN pw USING (phrase_id), (SELECT count(*) AS n FROM latest) WHERE NOT list_contains(w, term)), "
+    "s AS (SELECT phrase_id, term, a AS n_statuses, round(2 * (a * ln(a * n / ((a + b) * (a + c))) "
+    "+ CASE WHEN b = 0 THEN 0 ELSE b * ln(b * n / ((a + b) * (b + d))) END "
+    "+ CASE WHEN c = 0 THEN 0 ELSE c * ln(c * n / ((c + d) * (a + c))) END "
+    "+ CASE WHEN d = 0 THEN 0 ELSE d * ln(d * n / ((c + d) * (b + d))) END), 6) AS score FROM x WHERE a * (c + d) > c * (a + b)), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY phrase_id ORDER BY score DESC, term) AS rank FROM s) "
+    "SELECT phrase_id, CAST(rank AS INTEGER) AS rank, term, n_statuses, score FROM r WHERE rank <= 20"
+)
+
 _TRIM_USERNAME = r"regexp_replace(username, '^\s+|\s+$', '', 'g')"
 _TRIM_SCREEN_NAME = r"regexp_replace(screen_name, '^\s+|\s+$', '', 'g')"
 
