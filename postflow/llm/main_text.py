@@ -5,8 +5,8 @@ footers, notices, adverts, forms, comments and lists of links leave lines of
 length zero. The lengths are summed over a sliding window of lines: where the sum
 surges from zero a stretch of text begins, and where it dives back to zero it
 ends. The longest stretch is the article, and all its text is kept, together with
-the other stretches in the same parent element: an advert or a list of links
-between paragraphs doesn't end the article.
+the other stretches in the same parent element and those with whole paragraphs:
+an advert or a list of links between paragraphs doesn't end the article.
 
 Parts are taken for adverts, comments and so on by their element or by a word in
 its class or id. The word can also describe a wrapper of the whole page, as in
@@ -30,19 +30,22 @@ from pyspark.sql import functions as F
 WINDOW = 3  # lines
 PARAGRAPH = 80  # characters from which a line is a paragraph and not a label
 
-_UNSEEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|head|noscript|template|svg|math|iframe|object|textarea|select)\b[^>]*+>.*?(?:</\1\s*>|\Z)", re.S | re.I
-)
-_TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""")
+# Elements whose text isn't shown. The first run to the page's end where they have no end tag, of the others only the tag goes.
+_RAW = frozenset(["script", "style", "textarea", "iframe", "title"])
+_UNSEEN = _RAW | {"noscript", "template", "svg", "object", "select", "annotation", "annotation-xml"}
+_END_TAG = {name: re.compile(rf"</{name}\s*+>", re.I) for name in _UNSEEN}
+# A tag, a comment's start, a declaration, or a tag that the page's end cuts off. None reaches over the next "<" outside of quotes.
+_TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|<!--|<[!?/][^<>]*+>|<[a-zA-Z!?/][^<>]*+\Z""")
 _BESIDE = frozenset(["nav", "header", "footer", "aside", "form", "button", "menu", "dialog"])
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter q rp rt ruby s samp small span strike strong sub sup td th time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter q rp rt ruby s samp small span strike strong sub sup td th time tt u var wbr"
+    " math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]++))""", re.I)
 _BESIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert(?:s|isement|ising)?|banner|breadcrumbs?|comments?|consent|cookies?|footer|login|menu|modal|nav(?:bar|igation)?"
-    r"|newsletter|notice|popup|promo|related|share|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|complementary|contentinfo)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ads?|advert(?:s|isement|ising)?|banner|breadcrumbs?|comment(?:s|list)?|consent|cookies?|disqus|footer|login|menu|modal|nav(?:bar|igation)?"
+    r"|newsletter|notice|popup|promo|related|replies|respond|share|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|complementary|contentinfo)(?:$|[\s_-])",
     re.I,
 )
 
@@ -75,7 +78,6 @@ class Element:
 
 def _blocks(page: str) -> tuple[list[Element], list[tuple[str, int, int]]]:
     """The block elements of a page, parents first, and its lines: text, length outside of links, element."""
-    page = _UNSEEN.sub(" ", page)
     elements = [Element("", 0)]
     stack = [0]
     opened: Counter[str] = Counter()
@@ -121,15 +123,31 @@ def _blocks(page: str) -> tuple[list[Element], list[tuple[str, int, int]]]:
             opened.subtract(elements[i].name for i in stack[last:])
             del stack[last:]
 
-    for tag in _TAG.finditer(page):
+    endless: set[str] = set()  # elements without an end tag from here on: looked for once
+    while tag := _TAG.search(page, at):
         if tag.start() > at:
             add(page[at : tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
+        if tag[0] == "<!--":
+            end_of = page.find("-->", at)
+            at = end_of + 3 if end_of >= 0 else len(page)
         if not name:
             continue
         closing = bool(tag[1])
-        if name in _INLINE:
+        if name in _UNSEEN:
+            if closing or name not in _RAW and (name in endless or tag[3].endswith("/")):
+                continue
+            last = _END_TAG[name].search(page, at)
+            if last:
+                at = last.end()
+            elif name in _RAW:
+                at = len(page)
+            else:
+                endless.add(name)
+            continue
+        # elements of a page's own kind are as transparent as a span, but for their name
+        if name in _INLINE or "-" in name and not _BESIDE_NAME.search(name):
             if name in ("br", "td", "th"):
                 text.append(" ")
             elif name == "a":
@@ -221,7 +239,9 @@ def main_text(page: str | None) -> str:
     if len(stretches) > 1:
         best = max(stretches, key=lambda lines: sum(n for _, n, _ in lines))
         inside = _around(elements, blocks, best)
-        stretches = [lines if lines is best else [x for x in lines if inside[x[2]]] for lines in stretches]
+        stretches = [
+            lines if lines is best or any(n >= PARAGRAPH for _, n, _ in lines) else [x for x in lines if inside[x[2]]] for lines in stretches
+        ]
     return "\n".join(line for lines in stretches for line, n, _ in lines if n)
 
 

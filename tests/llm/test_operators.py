@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import textwrap
+import time
 from itertools import combinations
 
 import pytest
@@ -178,6 +179,32 @@ def test_main_text_goes_on_after_an_advert():
         assert main_text.main_text(f"<div><section><p>One two</p></section>{between}<section><p>three</p></section></div>") == "One two\nthree"
 
 
+def test_main_text_loses_nothing_to_unusual_markup():
+    # made up for the test; the long sentence is a paragraph, so that parts in elements of their own belong to the article
+    long = sentence(3, 20)
+    links = "<ul>" + "<li><a href=/>more</a>" * 4 + "</ul>"
+    pages = {
+        f"<html><head><title>T</title><meta charset=utf-8><body><article><p>{long}</article>": long,  # head without an end tag
+        f"<article><p>One <svg class=icon/>two<p>{long}</article>": f"One two\n{long}",
+        f"<article><p><svg-icon name=x></svg-icon>One<p>{long}</article>": f"One\n{long}",
+        f"<article><p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x{{=}}2</annotation></math> holds<p>{long}</article>": f"so x=2 holds\n{long}",
+        f"<article><svg><path d=M0><p>{long}</article>": long,  # never closed
+        f"<article><p>a<!-- no -->b &lt; c<p>{long}</article>": f"ab < c\n{long}",
+        f"<div><p>{long}</p><p>{long}</p></div>{links}<div><p>{long}</p></div>": "\n".join([long] * 3),
+        f"<article><p>{long}</article><a href='cut": long,
+    }
+    for name in ("disqus_thread", "commentlist", "respond"):
+        pages[f"<div><p>{long}</p></div><div id={name}><p>{long}</p></div>"] = long
+    assert {page: main_text.main_text(page) for page in pages} == pages
+
+
+@pytest.mark.parametrize("part", ["<a b ", "<svg>", "<!-", "<a b='", "<!--", "</", "<script ", "<noscript>x"])
+def test_main_text_takes_long_broken_pages(part):
+    start = time.process_time()
+    main_text.main_text("<p>text</p>" + part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 2
+
+
 def test_snapshots_collapse_to_the_longest_conversation(spark):
     # made-up turns: 1 begins 2; 3 equals 2; 4 differs in its last turn; 5 has odd rows
     a, b, c = ("user", "hi"), ("assistant", "hello"), ("user", "bye")
