@@ -98,14 +98,11 @@ def filter_keywords(posts: DataFrame, keywords: str | None, text_col: str = "tex
     return posts.where(cond)
 
 
-def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
-    """Answer every crawl criteria row: crawl_id, rank, seq, id.
+def matching_requests(posts: DataFrame, criteria: DataFrame, post_cols: list[str], request_cols: list[str]) -> DataFrame:
+    """Every pair of a criteria row and a post that meets it: crawl_id, seq, id, created_at and the named columns.
 
     A post qualifies when every set criterion holds (author ignoring case and
-    surrounding space, [since, until) in UTC days, all keywords among its
-    words); qualifying posts are ranked newest first (then higher seq) and
-    cut at ``max_posts`` when it is above zero.
-
+    surrounding space, [since, until) in UTC days, all keywords among its words).
     Each criteria row is joined to posts on one equality key, so no join is
     a cross product: the author when set; else its longest keyword (posts
     offer each distinct word); else each UTC day of its range (open ends are
@@ -119,7 +116,7 @@ def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
         F.col("since").alias("c_since"),
         F.col("until").alias("c_until"),
         F.when(F.col("words").isNotNull(), F.array_distinct(words("words"))).alias("c_words"),
-        F.col("max_posts").alias("c_max"),
+        *request_cols,
     )
     p = posts.select(
         "seq",
@@ -129,6 +126,7 @@ def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
         F.array_distinct(words("text")).alias("p_words"),
         # posts without a time join only criteria without day bounds
         F.coalesce(F.to_date("created_at"), F.lit(NO_DAY)).alias("p_day"),
+        *post_cols,
     )
     has_words = F.col("c_words").isNotNull() & (F.size("c_words") > 0)
     # the longest keyword (then the smallest) is the join key: long words are usually rare
@@ -168,11 +166,6 @@ def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
     keyed_posts = p.select("*", F.explode_outer(post_keys).alias("key")).where(F.col("key").isNotNull())
     pairs = keyed_posts.join(keyed_criteria, "key")
 
-    cols = [
-        "crawl_id", "c_author", "c_since", "c_until", "c_words", "c_max",
-        "seq", "id", "created_at", "p_author", "p_words",
-    ]
-    pairs = pairs.select(*cols)
     ok = (
         (F.col("c_author").isNull() | (F.col("p_author") == F.col("c_author")))
         & (F.col("c_since").isNull() | (F.col("created_at") >= utc_day_start(F.col("c_since"))))
@@ -182,7 +175,16 @@ def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
             | F.forall("c_words", lambda w: F.array_contains(F.col("p_words"), w))
         )
     )
-    kept = pairs.where(ok).select("crawl_id", "c_max", "seq", "id", "created_at")
+    return pairs.where(ok).select("crawl_id", "seq", "id", "created_at", *post_cols, *request_cols)
+
+
+def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
+    """Answer every crawl criteria row: crawl_id, rank, seq, id.
+
+    Posts that meet the criteria are ranked newest first (then higher seq) and
+    cut at ``max_posts`` when it is above zero.
+    """
+    kept = matching_requests(posts, criteria, [], ["max_posts"]).withColumnRenamed("max_posts", "c_max")
     newest = [F.desc_nulls_last("created_at"), F.desc("seq")]
     capped = F.col("c_max").between(1, SMALL_CAP)
     # with a literal limit on the rank, every task keeps only its first SMALL_CAP posts of a request before the shuffle

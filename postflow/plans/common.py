@@ -58,6 +58,10 @@ POSTS_SQL = (
 )
 
 
+TRIM_USERNAME = r"regexp_replace(username, '^\s+|\s+$', '', 'g')"
+TRIM_SCREEN_NAME = r"regexp_replace(screen_name, '^\s+|\s+$', '', 'g')"
+
+
 def terms_sql(source: str = "posts", key: str = "seq", text: str = "text") -> str:
     """CTEs ``tokens``, ``numbered`` and ``kept`` (seq, pos, term) over ``source``."""
     return (

@@ -14,7 +14,7 @@ from postflow.functions import text as tx
 from postflow.operators import feed_stats as fs
 from postflow.operators import filters as fl
 from postflow.operators import networks
-from postflow.plans.common import POSTS_SQL, phrase_text, prepare, sql_lower, sql_words, terms_sql
+from postflow.plans.common import POSTS_SQL, TRIM_SCREEN_NAME, TRIM_USERNAME, phrase_text, prepare, sql_lower, sql_words, terms_sql
 from postflow.session import checkpoint
 from postflow.sources.tables import is_post, read_posts, read_table
 
@@ -231,14 +231,11 @@ PHRASE_RELATED_TERMS_SQL = (
     "SELECT phrase_id, CAST(rank AS INTEGER) AS rank, term, n_statuses, score FROM r WHERE rank <= 20"
 )
 
-_TRIM_USERNAME = r"regexp_replace(username, '^\s+|\s+$', '', 'g')"
-_TRIM_SCREEN_NAME = r"regexp_replace(screen_name, '^\s+|\s+$', '', 'g')"
-
 SELECT_POSTS_BY_CRITERIA_SQL = (
-    f"WITH {POSTS_SQL}, c AS (SELECT crawl_id, {sql_lower(_TRIM_USERNAME)} AS author, "
+    f"WITH {POSTS_SQL}, c AS (SELECT crawl_id, {sql_lower(TRIM_USERNAME)} AS author, "
     f"since, until, CASE WHEN words IS NULL THEN NULL ELSE list_distinct({sql_words('words')}) END AS w, max_posts "
     "FROM crawl_criteria), "
-    f"p AS (SELECT seq, id, created_at, {sql_lower(_TRIM_SCREEN_NAME)} AS author, "
+    f"p AS (SELECT seq, id, created_at, {sql_lower(TRIM_SCREEN_NAME)} AS author, "
     f"{sql_words('text')} AS w FROM posts), "
     "m AS (SELECT c.crawl_id, c.max_posts, p.seq, p.id, row_number() OVER (PARTITION BY c.crawl_id "
     "ORDER BY p.created_at DESC NULLS LAST, p.seq DESC) AS rank FROM c, p "

@@ -8,6 +8,7 @@ handling), and a shared folder for checkpoints and the tables that jobs write.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,14 +56,17 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs that materialise intermediate tables or streaming checkpoints write
     below it, so a lost executor never takes state with it. Where it is unset,
-    a folder below the warehouse (``spark.sql.warehouse.dir``), which all
-    executors share as well, takes its place.
+    a folder below the warehouse (``spark.sql.warehouse.dir``) takes its place; on
+    a cluster that has to lie in shared storage, named with its scheme.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/postflow-shared"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not spark.sparkContext.master.startswith("local") and re.match(r"(file:|(?![\w+.-]+:))", warehouse):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = f"{warehouse}/postflow-shared"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from postflow.operators import filters as fl
 from postflow.sources.tables import read_posts, read_table

@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import pytest
-from pyspark.sql import functions as F
 
 from postflow.operators import search as sx
 from postflow.operators.clauses import Group, Phrase, Prefix, Terms, search_clauses

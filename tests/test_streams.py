@@ -218,3 +218,68 @@ def test_preview_shows_the_first_record_of_each_batch(spark, landing, tmp_path):
     run_twice(start, land_last)
     found = {r["batch_id"]: r["offset"] % PARTS for r in spark.read.parquet(shown).collect()}
     assert sorted(found) == list(range(PARTS)) and sorted(found.values()) == list(range(PARTS))
+
+
+def test_requests_added_while_the_stream_runs(spark, tmp_path):
+    import datetime as dt
+
+    from postflow.sources.tables import CRAWL_CRITERIA, STATUSES
+    from postflow.streaming.requests import read_deliveries, stream_to_requests
+
+    # made-up posts and requests; post 2 is delivered twice, request "late" is added between the runs
+    tables, asked, names = str(tmp_path / "statuses"), str(tmp_path / "requests"), [f.name for f in STATUSES.fields]
+    day = dt.datetime(2024, 3, 1)
+
+    def land(*rows):
+        made = [{"seq": n, "id": i, "kind": "status", "text": t, "screen_name": a, "created_at": day, "received_at": day + dt.timedelta(hours=n)} for n, i, t, a in rows]
+        spark.createDataFrame([tuple(r.get(c) for c in names) for r in made], STATUSES).coalesce(1).write.mode("append").parquet(f"{tables}/statuses.parquet")
+
+    def ask(*rows):
+        made = [(c, a, None, None, w, 1, day + dt.timedelta(hours=h)) for c, a, w, h in rows]
+        spark.createDataFrame(made, CRAWL_CRITERIA).write.mode("append").parquet(asked)
+
+    def run():
+        q = stream_to_requests(
+            stream_table(spark, tables, "statuses", 1), lambda: spark.read.schema(CRAWL_CRITERIA).parquet(asked), str(tmp_path / "out"), str(tmp_path / "cp"), NOW
+        )
+        q.awaitTermination()
+        return sorted(map(tuple, read_deliveries(spark, str(tmp_path / "out")).collect()))
+
+    ask(("all", None, None, 0), ("ann", " ANN", "", 0), ("ride", None, "Ride", 3))
+    land((1, 1, "a ride", "bob"), (2, 2, "walk", "ann"))
+    land((3, 3, "RIDE on", None))
+    assert run() == [("all", 1), ("all", 2), ("all", 3), ("ann", 2), ("ride", 3)]
+    ask(("late", None, "walk", 0))
+    land((4, 2, "walk", "ann"), (5, 4, "swim", "ann"))
+    assert run() == [("all", 1), ("all", 2), ("all", 3), ("all", 4), ("ann", 2), ("ann", 4), ("late", 2), ("ride", 3)]
+
+
+def test_bursts_do_not_depend_on_the_cut(spark, tmp_path):
+    from postflow.plans import live
+    from postflow.sources.batches import live_batches, read_batches
+    from postflow.streaming import bursts
+
+    src, dst, out = tables_dir("sf0.001"), str(tmp_path / "tables"), str(tmp_path / "out")
+    statuses, phrases = read_table(spark, src, "statuses"), read_table(spark, src, "tracked_phrases")
+    first = statuses.agg(F.min("seq")).first()[0]
+    edges = [first, first + 90, first + 350, first + 360, first + 10**9]
+
+    def land(k):  # in order of arrival between files, in any order within one
+        part = statuses.where((F.col("seq") >= edges[k]) & (F.col("seq") < edges[k + 1])).orderBy(F.xxhash64("seq"))
+        part.coalesce(1).write.mode("append").parquet(f"{dst}/statuses.parquet")
+
+    def run():
+        bursts.stream_phrase_bursts(stream_table(spark, dst, "statuses", 1), phrases, out, str(tmp_path / "cp"), NOW).awaitTermination()
+
+    for k in range(3):
+        land(k)
+    run()
+    land(3)
+    run()
+    assert sorted(map(tuple, bursts.read_reports(spark, out).collect())) == sorted(map(tuple, live.phrase_bursts_stream(spark, src).collect()))
+    # only posts of hours that can still close are carried on
+    batches = live_batches(spark, out)
+    last = {b: batches[b] for b in [max(batches, key=int)]}
+    watermark = statuses.agg(F.max("received_at")).first()[0]
+    kept = read_batches(spark, out, "open", last, bursts.OPEN)
+    assert kept.where(F.col("hour_start") + F.lit(bursts.HOUR + bursts.GRACE) <= F.lit(watermark)).count() == 0
