@@ -20,9 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.llm.storage import stored
 from postflow.llm.words import LETTERS_DIGITS, in_slices, window_hashes, word_hashes
-from postflow.session import ship_package
+from postflow.session import ship_package, stored
 
 WINDOW = 10
 GRAM = 5
@@ -114,7 +113,7 @@ def contamination(
     """
     spark = docs.sparkSession
     ship_package(spark)
-    read_items = F.arrow_udf(_item_fingerprints, f"array<struct<{FINGERPRINT}>>")
+    read_items = F.arrow_udf(in_slices(_item_fingerprints), f"array<struct<{FINGERPRINT}>>")
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.explode(read_items(item_text)).alias("f"))
     items = stored(items.select("item", "f.*"), "item-fingerprints")
     # the sieve as 2^18 words of 64 bits and at most 9 lengths, whatever the benchmark holds
@@ -139,10 +138,14 @@ def contamination(
     rows = stored(rows.select("_id", F.monotonically_increasing_id().alias("_row"), "x.*"), "document-fingerprints")
 
     hits = rows.select("_row", F.explode("found").alias("d")).select("_row", "d.*")
-    theirs = items.select("item", "hash", "size", F.col("around").alias("item_around"))
-    runs = hits.join(theirs, ["hash", "size"]).select("_row", "item", *_extended(F.col("around"), F.col("item_around")))
+    # a passage that many items share is compared once; their ids come back afterwards
+    passages = items.withColumn("passage", F.struct("hash", "size", "around"))
+    theirs = passages.select("hash", "size", "around").distinct().withColumnRenamed("around", "item_around")
+    passage = F.struct("hash", "size", F.col("item_around").alias("around")).alias("passage")
+    runs = hits.join(theirs, ["hash", "size"]).select("_row", passage, *_extended(F.col("around"), F.col("item_around")))
     runs = runs.where(F.col("end") - F.col("start") >= F.when(F.col("size") == 0, WINDOW).otherwise(F.col("size")))
-    hit_items = runs.groupBy("_row").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    of_row = runs.select("_row", "passage").distinct().join(passages.select("passage", "item").distinct(), "passage")
+    hit_items = of_row.groupBy("_row").agg(F.array_sort(F.collect_set("item")).alias("items"))
     hit_words = (
         runs.select("_row", "start", "end").distinct().select("_row", F.explode(F.sequence("start", F.col("end") - 1)).alias("word"))
     )

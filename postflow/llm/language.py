@@ -9,6 +9,7 @@ than any sampled text of that language lay from its own is marked as rejected.
 
 Document frequencies cover all training texts. A null text, or one without any
 letter, gets ``und``, and so does every text when there is nothing to learn from.
+One with letters but no trigram gets the first language by name, with similarity 0.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.llm.samples import bounded_sample
+from postflow.llm.samples import bounded_sample, free_name, sampled_texts
 from postflow.llm.words import in_slices, utf8
 from postflow.session import ship_package
 
@@ -111,8 +112,8 @@ def fit(texts: DataFrame, lang_col: str = "lang", text_col: str = "text", id_col
         means, reach = cluster(found, CENTROIDS)
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [m.tolist() for m in means], "reach": reach})
 
-    chosen = F.broadcast(bounded_sample(known.select("lang", "id"), "lang", "id", sample).select("id", "lang"))
-    learned = known.join(chosen, ["id", "lang"]).groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>, reach double")
+    chosen = sampled_texts(known, bounded_sample(known, "lang", "id", sample), "lang", "id", "text")
+    learned = chosen.groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>, reach double")
     rows = learned.orderBy("lang").collect()  # a few for each language
     if not rows:
         return None
@@ -120,7 +121,7 @@ def fit(texts: DataFrame, lang_col: str = "lang", text_col: str = "text", id_col
 
 
 def identify(docs: DataFrame, model: Model | None, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred``, ``similarity`` (cosine to the nearest centroid) and ``rejected``."""
+    """``docs`` with ``lang_pred``, ``similarity`` (cosine to the nearest centroid) and ``rejected``, in place of columns so named."""
     ship_package(docs.sparkSession)
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "similarity": F.lit(0.0), "rejected": F.lit(True)})
@@ -138,10 +139,11 @@ def identify(docs: DataFrame, model: Model | None, text_col: str = "text") -> Da
 
     found = F.arrow_udf(in_slices(nearest), "struct<lang: string, similarity: double, rejected: boolean>")(text_col)
     letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    return docs.withColumn("_found", found).withColumns(
+    name = free_name(docs, "_found")
+    return docs.withColumn(name, found).withColumns(
         {
-            "lang_pred": F.when(letter, F.col("_found.lang")).otherwise(UNKNOWN),
-            "similarity": F.when(letter, F.col("_found.similarity")).otherwise(0.0),
-            "rejected": ~letter | F.col("_found.rejected"),
+            "lang_pred": F.when(letter, F.col(f"{name}.lang")).otherwise(UNKNOWN),
+            "similarity": F.when(letter, F.col(f"{name}.similarity")).otherwise(0.0),
+            "rejected": ~letter | F.col(f"{name}.rejected"),
         }
-    ).drop("_found")
+    ).drop(name)

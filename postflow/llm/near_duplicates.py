@@ -35,9 +35,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.llm.graph import components, forest
-from postflow.llm.storage import stored
 from postflow.llm.words import SPACE_SEPARATED, in_slices, mix, window_hashes, word_hashes
-from postflow.session import ship_package
+from postflow.session import ship_package, stored
 
 SHINGLE = 5
 PERCENT = 80  # similarity from which documents link
@@ -225,15 +224,21 @@ def _look_up(members: pa.Table, queries: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _join_blocks(texts: DataFrame, local: DataFrame) -> DataFrame:
-    """Components of groups in several blocks, from the components within each block."""
+def _join_blocks(texts: DataFrame, local: DataFrame, block_rows: int) -> DataFrame:
+    """Components of groups in several blocks, from the components within each block.
+
+    Documents are looked up ``block_rows`` at a time, so no task holds more than
+    two blocks, however many documents a group leaves outside its main component.
+    """
     blocks = local.select("group", "block").distinct()
     within = local.select(F.col("node").alias("a"), F.col("label").alias("b"))
 
     def look_up(nodes: DataFrame) -> DataFrame:
-        queries = texts.select("group", "node", "text").join(nodes, ["group", "node"], "left_semi").join(blocks, "group")
-        queries = queries.select(F.col("group").alias("asked_group"), F.col("block").alias("asked_block"), F.col("text").alias("text"))
-        pairs = texts.groupBy("group", "block").cogroup(queries.groupBy("asked_group", "asked_block"))
+        turns = nodes.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("turns"))
+        queries = texts.select("group", "node", "text").join(nodes, ["group", "node"], "left_semi").join(turns, "group").join(blocks, "group")
+        queries = queries.select(F.col("group").alias("asked_group"), F.col("block").alias("asked_block"), F.pmod(F.xxhash64("node"), "turns").alias("asked_turn"), "text")
+        members = texts.join(turns, "group").select("group", "block", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"), "text")
+        pairs = members.groupBy("group", "block", "turn").cogroup(queries.groupBy("asked_group", "asked_block", "asked_turn"))
         return stored(pairs.applyInArrow(_look_up, "a long, b long"), "block-links")
 
     best = local.groupBy("group").agg(F.max_by("node", F.struct("degree", "node")).alias("node"))
@@ -281,7 +286,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if wide.head(1):
         wide_local = local.join(wide, "group", "left_semi")
         wide_texts = stored(texts.where("blocks > 1").select("group", "block", "node", "text"), "wide-groups")
-        joined = _join_blocks(wide_texts, wide_local)
+        joined = _join_blocks(wide_texts, wide_local, block_rows)
         found = local.join(wide, "group", "left_anti").select("node", F.col("label").alias("component")).union(joined)
     found = nodes.select("node", "id").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = found.groupBy("component").agg(F.min("id").alias("component_id"))

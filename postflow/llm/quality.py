@@ -158,6 +158,6 @@ def quality(model: Model, statistics_col: Column | str) -> Column:
 
 
 def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with a column ``statistics``."""
+    """``docs`` with a column ``statistics``, in place of one so named."""
     ship_package(docs.sparkSession)
     return docs.withColumn("statistics", text_statistics(text_col))

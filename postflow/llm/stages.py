@@ -1,6 +1,6 @@
 """Stages of a corpus pipeline: ``(spark, docs, tables_dir)`` to the documents that stay.
 
-All columns of ``docs`` are passed on. Rows are told apart by a number of their
+All but the last pass on all columns of ``docs``. Rows are told apart by a number of their
 own, so rows without an id, or with the same one, are judged one by one.
 """
 
@@ -12,21 +12,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.llm import bpe, decontaminate, exact_dedup, near_duplicates, quality
-from postflow.llm.storage import stored
+from postflow.llm.samples import free_name
+from postflow.session import stored
 from postflow.sources.tables import table_path
 
-_ROW = "_row_number"
 
+def _numbered(docs: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """A copy of the documents with a number for each row, and that column's name."""
+    row = free_name(docs, "_row_number")
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), name), row
 
-def _numbered(docs: DataFrame, name: str) -> DataFrame:
-    """A copy of the documents with a number for each row."""
-    return stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), name)
 
-
-def _without(docs: DataFrame, judged: DataFrame, dropped: Column, name: str) -> DataFrame:
+def _without(docs: DataFrame, row: str, judged: DataFrame, dropped: Column, name: str) -> DataFrame:
     """The rows that aren't dropped. The few that are make the smaller table, which is the one to move."""
-    gone = stored(judged.where(dropped).select(_ROW), name)
-    return docs.join(gone, _ROW, "left_anti").drop(_ROW)
+    gone = stored(judged.where(dropped).select(row), name)
+    return docs.join(gone, row, "left_anti").drop(row)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,24 +39,24 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each text; the one with the largest id stays."""
-    docs = _numbered(docs, "numbered-documents")
-    judged = exact_dedup.exact_duplicates(docs, keep=(_ROW,))
-    return _without(docs, judged, ~F.col("kept"), "exact-copies")
+    docs, row = _numbered(docs, "numbered-documents")
+    judged = exact_dedup.exact_duplicates(docs, keep=(row,))
+    return _without(docs, row, judged, ~F.col("kept"), "exact-copies")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies; the first row stays."""
-    docs = _numbered(docs, "numbered-documents")
-    judged = near_duplicates.near_duplicates(docs, id_col=_ROW)
-    return _without(docs, judged, F.col("component_id") != F.col(_ROW), "near-copies")
+    docs, row = _numbered(docs, "numbered-documents")
+    judged = near_duplicates.near_duplicates(docs, id_col=row)
+    return _without(docs, row, judged, F.col("component_id") != F.col(row), "near-copies")
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that repeat no passage of the benchmark."""
-    docs = _numbered(docs, "numbered-documents")
+    docs, row = _numbered(docs, "numbered-documents")
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    judged = decontaminate.contamination(docs, benchmark, id_col=_ROW)
-    return _without(docs, judged, F.col("contaminated"), "contaminated-documents")
+    judged = decontaminate.contamination(docs, benchmark, id_col=row)
+    return _without(docs, row, judged, F.col("contaminated"), "contaminated-documents")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Toxicity by compression distance.
 
 Text compresses well with a dictionary of text like it. Two zstandard
-dictionaries are trained from labelled documents, one on what sets toxic
-documents apart and one on ordinary text. A window, here one word with the
-blanks around it, is compressed with both; it counts as toxic when the toxic
-dictionary makes it shorter by a calibrated number of bytes. How many windows of
-a document do so, and what share of them, gives its score.
+dictionaries are put together from labelled documents: one of the beginnings of
+words that set toxic documents apart, one of the most usual words. A window, here one
+word with the blanks around it, is compressed with both; it counts as toxic when the
+toxic dictionary makes it shorter by a calibrated number of bytes. How many windows of
+a document do so, and what share of them, gives its score. In effect this finds words
+with selected beginnings. A beginning that few toxic documents have is never selected.
 
 Each window follows a fixed lead-in that both dictionaries end with, so that
 frame and table overheads are paid before it and a match shows in the length.
@@ -27,9 +28,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.llm.samples import bounded_sample
-from postflow.llm.storage import stored
-from postflow.session import ship_package
+from postflow.llm.samples import bounded_sample, free_name, sampled_texts
+from postflow.session import ship_package, stored
 
 SAMPLE = 3000  # labelled documents of each class that the dictionaries are trained on, at most
 THRESHOLDS = (1, 2, 3, 4)  # bytes saved from which a window counts; the best on the sample is taken
@@ -135,7 +135,7 @@ def train(sample: DataFrame, class_col: str = "toxic", text_col: str = "text") -
     found = source.repartition(1).mapInArrow(contrast, "toxic binary, ordinary binary").first()
     model = Model(bytes(found["toxic"]), bytes(found["ordinary"]))
 
-    seen = _count(source, "text", model).select("toxic", "w").collect()
+    seen = _count(source, "text", model, "w").select("toxic", "w").collect()
     y = np.array([x["toxic"] for x in seen], float)
     w = np.array([x["w"] for x in seen], float)
     fits = []
@@ -186,12 +186,12 @@ def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
     return w
 
 
-def _count(docs: DataFrame, text_col: str, model: Model) -> DataFrame:
+def _count(docs: DataFrame, text_col: str, model: Model, name: str) -> DataFrame:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array(toxic_windows(model, (x.as_py() for x in texts)), pa.list_(pa.int64()))
 
-    return docs.withColumn("w", F.arrow_udf(_typed(count), "array<long>")(text_col))
+    return docs.withColumn(name, F.arrow_udf(_typed(count), "array<long>")(text_col))
 
 
 def _typed(function):
@@ -200,17 +200,18 @@ def _typed(function):
 
 
 def toxicity(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``toxic_windows`` and ``toxicity``, a probability."""
+    """``docs`` with ``toxic_windows`` and ``toxicity``, a probability, in place of columns so named."""
     ship_package(docs.sparkSession)
     i = THRESHOLDS.index(model.threshold)
     a, b, c = map(F.lit, model.weights)
-    hits, count = F.col("w")[i], F.greatest(F.col("w")[len(THRESHOLDS)], F.lit(1))
+    name = free_name(docs, "_windows")
+    hits, count = F.col(name)[i], F.greatest(F.col(name)[len(THRESHOLDS)], F.lit(1))
     z = a + b * F.log1p(hits) + c * F.log1p(1000 * hits / count)
-    return _count(docs, text_col, model).withColumns({"toxic_windows": hits, "toxicity": 1 / (1 + F.exp(-z))}).drop("w")
+    return _count(docs, text_col, model, name).withColumns({"toxic_windows": hits, "toxicity": 1 / (1 + F.exp(-z))}).drop(name)
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", class_col: str = "toxic", size: int = SAMPLE) -> Model:
     """A model from at most ``size`` labelled documents of each class."""
     ship_package(docs.sparkSession)
     sample = bounded_sample(labels.select(id_col, class_col).where(f"{class_col} in (0, 1)"), class_col, id_col, size)
-    return train(docs.select(id_col, "text").join(F.broadcast(sample), id_col), class_col)
+    return train(sampled_texts(docs.select(id_col, "text"), sample, class_col, id_col, "text"), class_col)

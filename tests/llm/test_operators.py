@@ -285,3 +285,43 @@ def test_stages_pass_on_all_columns_and_keep_one_copy(spark, docs, tmp_path):
     assert kept.count() == len({low(r["text"]) for r in docs.collect()})
     near = stages.without_near_copies(spark, odd, str(tmp_path))
     assert near.where("doc_id in (1, 2, 3)").count() == 1
+
+
+def test_samples_take_repeated_ids_once(spark):
+    # made up for the test: one id on 300 rows, and labels that repeat it too
+    rows = [(1, f"text {i}", "en") for i in range(300)] + [(i, "other", "en") for i in range(2, 40)]
+    texts = spark.createDataFrame(rows, TEXT)
+    labels = texts.select("doc_id", F.lit(1).alias("toxic"))
+    sample = samples.bounded_sample(labels, "toxic", "doc_id", 20)
+    assert sample.count() == sample.distinct().count() == 20
+    every = samples.bounded_sample(labels, "toxic", "doc_id", 100)
+    found = samples.sampled_texts(texts.select("doc_id", "text"), every, "toxic", "doc_id", "text")
+    assert sorted(r["text"] for r in found.collect()) == ["other"] * 38 + ["text 0"]
+
+
+def test_columns_of_the_input_stay(spark, labelled):
+    odd = labelled.limit(30).withColumns({c: F.lit("mine") for c in ("w", "_windows", "_found", "_row_number")})
+    model = toxicity.fit(labelled, labelled.select("doc_id", "toxic"))
+    for found in (toxicity.toxicity(odd, model), language.identify(odd, language.fit(labelled)), stages.without_exact_copies(spark, odd, "")):
+        assert found.where("w = 'mine' and _windows = 'mine' and _found = 'mine' and _row_number = 'mine'").count() == 30
+
+
+def test_a_passage_in_many_items_and_documents(spark):
+    shared = sentence(5, 12)
+    items = spark.createDataFrame([(i, f"{shared}" if i % 2 else f"item {i} {shared}") for i in range(30)], "item_id long, text string")
+    texts = spark.createDataFrame([(i, f"start {100 + i} {shared} end", "en") for i in range(30)], TEXT)
+    found = decontaminate.contamination(texts, items).collect()
+    assert [(len(r["items"]), r["n_hit"]) for r in found] == [(30, 12)] * 30
+
+
+def test_pipeline_stages_drop_what_they_should(spark, labelled, tmp_path):
+    passage = sentence(9, 15)
+    labelled.select("doc_id", "quality").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    source = labelled.select("doc_id", "text", "lang")
+    good = stages.good_documents(spark, source, str(tmp_path))
+    assert good.columns == source.columns
+    assert abs(good.count() - labelled.where("quality = 1").count()) <= 5
+    mixed = source.limit(5).union(spark.createDataFrame([(1000, f"so {passage} it is", "en")], source.schema))
+    assert mixed.count() - 1 == stages.without_benchmark_passages(spark, mixed, str(tmp_path)).where("doc_id < 1000").count()
+    assert {r["doc_id"]: len(r["ids"]) > 0 for r in stages.token_ids(spark, mixed, "").collect()} == {r["doc_id"]: True for r in mixed.collect()}
