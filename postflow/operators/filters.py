@@ -186,12 +186,12 @@ def select_posts(posts: DataFrame, criteria: DataFrame) -> DataFrame:
     """
     kept = matching_requests(posts, criteria, [], ["max_posts"]).withColumnRenamed("max_posts", "c_max")
     newest = [F.desc_nulls_last("created_at"), F.desc("seq")]
-    capped = F.col("c_max").between(1, SMALL_CAP)
-    # with a literal limit on the rank, every task keeps only its first SMALL_CAP posts of a request before the shuffle
-    few = kept.where(capped).withColumn("rank", F.row_number().over(Window.partitionBy("crawl_id").orderBy(*newest))).where(F.col("rank") <= SMALL_CAP)
-    ranked = few.withColumn("rank", F.col("rank").cast("long"))
-    if criteria.where(~F.coalesce(F.col("max_posts").between(1, SMALL_CAP), F.lit(False))).limit(1).count():
-        ranked = ranked.unionByName(number_rows(kept.where(~capped), ["crawl_id"], newest, "rank"))
+    # With a literal limit on the rank, every task keeps only its first SMALL_CAP posts of a request
+    # before the shuffle. Posts of larger requests are each apart, so none is cut.
+    apart = F.when(F.col("c_max").between(1, SMALL_CAP), F.lit(0)).otherwise(F.col("seq"))
+    place = F.row_number().over(Window.partitionBy("crawl_id", "apart").orderBy(*newest))
+    early = kept.withColumn("apart", apart).withColumn("place", place).where(F.col("place") <= SMALL_CAP).drop("apart", "place")
+    ranked = number_rows(early, ["crawl_id"], newest, "rank")
     return ranked.where((F.col("c_max") <= 0) | (F.col("rank") <= F.col("c_max"))).select(
         "crawl_id", F.col("rank").cast("int").alias("rank"), "seq", "id"
     )
