@@ -159,3 +159,12 @@ def term_statistics(postings: DataFrame) -> DataFrame:
     return postings.groupBy("term").agg(
         F.count("*").alias("df"), F.sum("tf").cast("long").alias("cf")
     )
+
+
+def document_frequency(index: Index) -> DataFrame:
+    """term, df: how many posts hold each term, counted without positions when the index is derived from posts."""
+    if index.source is None:
+        return index.postings.groupBy("term").agg(F.count("*").alias("df"))
+    terms = F.array_distinct(F.transform(positioned_terms("text"), lambda t: t["term"]))
+    held = index.source.select(F.explode_outer(terms).alias("term")).where(F.col("term").isNotNull())
+    return held.groupBy("term").agg(F.count("*").alias("df"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.session import checkpoint
+from postflow.session import checkpoint, stored
 
 
 def mention_influence(pairs: DataFrame, share: float = 0.85, precision: float = 1e-6) -> DataFrame:
@@ -83,3 +83,31 @@ def communities(names: DataFrame, links: DataFrame, rounds: int = 50) -> DataFra
             break
     found = names.join(now.select("name", "community"), "name", "left").withColumn("community", F.coalesce("community", "name"))
     return found.join(found.groupBy("community").agg(F.count(F.lit(1)).alias("size")), "community").select("name", "community", "size")
+
+
+def coordinated_authors(uses: DataFrame, seconds: int = 600, share: int = 1000) -> DataFrame:
+    """author_a, author_b, n_hashtags: on how many hashtags two authors post within ``seconds`` of each other.
+
+    ``uses`` has author, hashtag and created_at. Time is cut into slots of that length. Two authors who
+    use a hashtag in the same slot meet, whenever in it they do; those in neighbouring slots meet when
+    the last use in the earlier slot and the first in the later one are near enough. So each author needs one row
+    per hashtag and slot, however often they post. Where a hashtag has more than ``share`` authors
+    in a slot, they are split into parts of about that size, each compared with all the others in a task of its own.
+    """
+    width = seconds * 1_000_000
+    at = F.unix_micros("created_at")
+    slots = uses.select("hashtag", "author", (at - F.pmod(at, F.lit(width))).alias("slot"), at.alias("at"))
+    slots = stored(slots.groupBy("hashtag", "slot", "author").agg(F.min("at").alias("first"), F.max("at").alias("last")), "hashtag-slots")
+    crowded = slots.groupBy("hashtag", "slot").agg(F.ceil(F.count(F.lit(1)) / share).cast("int").alias("parts")).where("parts > 1")
+    crowded = stored(crowded, "crowded-slots")
+    parts = F.coalesce("parts", F.lit(1))
+    earlier = slots.join(crowded, ["hashtag", "slot"], "left").select(
+        "hashtag", "slot", F.pmod(F.xxhash64("author"), parts).cast("int").alias("part"), F.col("author").alias("a"), "last"
+    )
+    later = slots.select("hashtag", F.explode(F.array("slot", F.col("slot") - width)).alias("meets"), "slot", F.col("author").alias("b"), "first")
+    later = later.select("hashtag", F.col("meets").alias("slot"), (F.col("slot") == F.col("meets")).alias("same"), "b", "first")
+    later = later.join(crowded, ["hashtag", "slot"], "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    meet = F.when(F.col("same"), F.col("a") < F.col("b")).otherwise((F.col("a") != F.col("b")) & (F.col("first") - F.col("last") <= width))
+    pairs = earlier.join(later, ["hashtag", "slot", "part"]).where(meet)
+    pairs = pairs.select("hashtag", F.least("a", "b").alias("author_a"), F.greatest("a", "b").alias("author_b"))
+    return pairs.groupBy("author_a", "author_b").agg(F.count_distinct("hashtag").alias("n_hashtags"))

@@ -8,6 +8,8 @@ a hot key) never sorts all its versions in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -160,6 +162,31 @@ def new_documents(docs: DataFrame, existing: DataFrame) -> DataFrame:
     return docs.join(existing.select("_id"), "_id", "left_anti")
 
 
+def first_documents(cells: DataFrame, existing: DataFrame, after: dt.date | None = None) -> DataFrame:
+    """Documents as an export at the end of every UTC day would have inserted them, with the day (``exported_on``).
+
+    A document is exported on the first day at whose end a row has its id, with the row's values at that time;
+    of several such rows, that with the smallest key counts. Ids in ``existing`` are left out.
+    ``after`` is the last day exported there: an id can only be new in rows whose id was written later.
+
+    Each cell is first reduced to its last value per day, so a cell that is written all the time stays small.
+    """
+    data = cells.where((F.col("family") == "data") & F.col("qualifier").isin(list(DATA_QUALIFIERS)))
+    daily = data.groupBy("row_key", "qualifier", F.to_date("version_timestamp").alias("day")).agg(F.max_by("value", _version()).alias("value"))
+    ids = daily.where((F.col("qualifier") == "id") & (F.col("value") != ""))
+    if after is not None:
+        ids = ids.where(F.col("day") > F.lit(after))
+    first = ids.groupBy(F.col("value").alias("_id")).agg(F.min(F.struct("day", "row_key")).alias("f"))
+    first = first.join(existing.select("_id"), "_id", "left_anti").select("_id", F.col("f.day").alias("exported_on"), "f.row_key")
+    then = first.join(daily, "row_key").where(F.col("day") <= F.col("exported_on"))
+
+    def value(qualifier: str) -> Column:
+        return F.max_by("value", F.when(F.col("qualifier") == qualifier, F.col("day")))
+
+    fields = {"username": "user", "hastag": "hastag", "waktu": "waktu", "text": "text"}
+    return then.groupBy("_id", "exported_on").agg(*[value(q).alias(name) for name, q in fields.items()])
+
+
 def export_drift(docs: DataFrame, exported: DataFrame) -> DataFrame:
     """_id, state, changed_fields: how each exported document compares with
     ``docs``, the documents that the store would give now.

@@ -167,6 +167,15 @@ def hashtag_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(F.col("name").alias("hashtag"), "community", F.col("size").alias("n_hashtags"))
 
 
+def coordinated_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of authors by the hashtags that both post within ten minutes, as campaigns run through several accounts do."""
+    prepare(spark)
+    tags = F.array_distinct(F.transform(tx.hashtag_list("text"), F.lower))
+    latest = fs.latest_per_id(read_posts(spark, tables_dir), [tx.lower_cp("screen_name").alias("author"), "created_at", tags.alias("tags")])
+    known = latest.where("author is not null and created_at is not null")
+    return networks.coordinated_authors(known.select("author", "created_at", F.explode("tags").alias("hashtag")))
+
+
 def approx_top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return fs.approx_top_hashtags(read_posts(spark, tables_dir))
@@ -214,6 +223,14 @@ PHRASE_COOCCURRENCE_SQL = (
     "FROM one a JOIN one b ON a.seq = b.seq AND a.p < b.p GROUP BY a.p, b.p"
 )
 
+COORDINATED_AUTHORS_SQL = (
+    f"WITH {_LATEST_SQL}, u AS (SELECT DISTINCT {sql_lower('screen_name')} AS author, epoch_us(created_at) AS at, "
+    "lower(unnest(regexp_extract_all(text, '#[A-Za-z0-9_]+'))) AS tag FROM latest "
+    "WHERE screen_name IS NOT NULL AND created_at IS NOT NULL) "
+    "SELECT a.author AS author_a, b.author AS author_b, count(DISTINCT tag) AS n_hashtags FROM u a JOIN u b USING (tag) "
+    "WHERE a.author < b.author AND abs(a.at - b.at) <= 600000000 GROUP BY ALL"
+)
+
 PHRASE_RELATED_TERMS_SQL = (
     f"WITH {POSTS_SQL}, latest AS (SELECT id, arg_max(text, seq) AS text FROM posts GROUP BY id), {terms_sql('latest', 'id')}, "
     "t AS (SELECT DISTINCT seq AS id, term FROM kept), "

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from postflow.operators import index as ix
 from postflow.operators import search as sx
 from postflow.operators.clauses import Clause, Group, Phrase, Prefix, Terms, search_clauses
+from postflow.operators.spelling import request_corrections
 from postflow.plans.common import POSTS_SQL, bm25_sql, phrase_text, prepare, query_terms_sql, terms_sql
 from postflow.session import new_run_folder
 from postflow.sources.tables import read_posts, read_table
@@ -148,6 +149,13 @@ def search_requests_phrase(spark: SparkSession, tables_dir: str, index_path: str
     return sx.search_many_phrases(feed_index(spark, tables_dir, index_path), requests, 20)
 
 
+def search_request_corrections(spark: SparkSession, tables_dir: str, index_path: str | None = None) -> DataFrame:
+    """Words of the logged search requests with the better spelling that a search box would suggest."""
+    prepare(spark)
+    requests = read_table(spark, tables_dir, "search_requests")
+    return request_corrections(feed_index(spark, tables_dir, index_path), requests)
+
+
 def search_boolean(
     spark: SparkSession,
     tables_dir: str,

@@ -19,6 +19,7 @@ from postflow.functions.codec import ARCHIVE_FIELDS, decode_messages, decode_top
 from postflow.operators import store_ops as so
 from postflow.plans.common import prepare
 from postflow.session import new_run_folder
+from postflow.sources.batches import live_batches, read_batches, write_batches
 from postflow.sources.store import compact_store, insert_documents, read_cells, read_collection, upsert_cells
 from postflow.sources.tables import read_table, stream_table
 from postflow.streaming.store_stream import stream_to_store
@@ -215,6 +216,41 @@ def archive_store_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+EXPORTS = "_id string, exported_on date, username string, hastag string, waktu string, text string"
+
+
+def read_exports(spark: SparkSession, collection: str) -> DataFrame:
+    """All documents of a collection that ``export_days`` fills, with the day whose export inserted each."""
+    return read_batches(spark, collection, "documents", live_batches(spark, collection, new=True), EXPORTS)
+
+
+def export_days(spark: SparkSession, cells: DataFrame, collection: str, last: dt.date) -> None:
+    """Append the exports of all UTC days up to ``last`` that the collection doesn't have yet, each as a batch.
+
+    Run nightly, this exports one day; after an outage or for a replay it catches up on any number of days in
+    one pass, with the same result. Running a day again changes nothing, nor does a run that breaks off.
+    """
+    done = live_batches(spark, collection, new=True)
+    after = dt.date.fromisoformat(max(done)) if done else None
+    if after is not None and last <= after:
+        return
+    end = dt.datetime(last.year, last.month, last.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+    existing = read_batches(spark, collection, "documents", done, EXPORTS)
+    new = so.first_documents(cells.where(F.col("version_timestamp") < F.lit(end)), existing, after)
+    write_batches(collection, "documents", new, F.col("exported_on").cast("string"))
+
+
+def daily_export_runs(spark: SparkSession, tables_dir: str, collection: str | None = None) -> DataFrame:
+    """Export the store as it was at the end of each day: documents keep what they held when they were first exported."""
+    prepare(spark)
+    collection = collection or new_run_folder(spark, "daily-exports")
+    cells = read_table(spark, tables_dir, "store_cells")
+    last = cells.agg(F.max(F.to_date("version_timestamp")).alias("day")).first()["day"]
+    if last is not None:
+        export_days(spark, cells, collection, last)
+    return read_exports(spark, collection)
+
+
 # ---- reference SQL (DuckDB, tables registered as views by name) ------------
 
 _LATEST_CELLS_SQL = (
@@ -290,3 +326,16 @@ STORE_COMPACTION_SQL = (
     "SELECT DISTINCT row_key, family, qualifier, value, version_timestamp AS timestamp, version_partition AS partition, "
     "version_offset AS offset FROM store_cells"
 )
+
+DAILY_EXPORT_RUNS_SQL = (
+    "WITH d AS (SELECT * FROM (SELECT *, CAST(version_timestamp AS DATE) AS day, row_number() OVER (PARTITION BY row_key, qualifier, "
+    "CAST(version_timestamp AS DATE) ORDER BY version_timestamp DESC, version_partition DESC, version_offset DESC) AS rn "
+    "FROM store_cells WHERE family = 'data') WHERE rn = 1), "
+    "ids AS (SELECT *, row_number() OVER (PARTITION BY value ORDER BY day, CAST(row_key AS BLOB)) AS n FROM d "
+    "WHERE qualifier = 'id' AND value <> ''), "
+    "v AS (SELECT i.value AS _id, i.day, d.qualifier, d.value, row_number() OVER (PARTITION BY i.value, d.qualifier ORDER BY d.day DESC) AS n "
+    "FROM ids i JOIN d ON d.row_key = i.row_key AND d.day <= i.day WHERE i.n = 1) "
+    "SELECT _id, day AS exported_on, max(value) FILTER (WHERE qualifier = 'user') AS username, "
+    "max(value) FILTER (WHERE qualifier = 'hastag') AS hastag, max(value) FILTER (WHERE qualifier = 'waktu') AS waktu, "
+    "max(value) FILTER (WHERE qualifier = 'text') AS text FROM v WHERE n = 1 GROUP BY _id, day"
+)

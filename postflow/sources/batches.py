@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "batch string, attempt string, committed_at timestamp, replaces array<string>"
@@ -35,9 +35,33 @@ def write_batch(path: str, tables: dict[str, DataFrame], batch: str, replaces: l
     record.coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
-def live_batches(spark: SparkSession, path: str) -> dict[str, str]:
-    """The newest committed attempt of every batch that no merged one replaces."""
-    commits = spark.read.schema(COMMITS).parquet(f"{path}/commits")
+def write_batches(path: str, table: str, df: DataFrame, batch: Column) -> None:
+    """Write the rows of each value of ``batch`` as a batch of its own, all in one pass and visible at once."""
+    spark = df.sparkSession
+    attempt = f"a{uuid.uuid4().hex}"
+    named = df.withColumns({"batch": batch, "attempt": F.lit(attempt)}).hint("rebalance", "batch")
+    named.write.mode("append").partitionBy("batch", "attempt").parquet(f"{path}/{table}")
+    try:
+        written = spark.read.schema("batch string, attempt string").option("basePath", f"{path}/{table}").parquet(f"{path}/{table}/batch=*/attempt={attempt}")
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return  # no rows, no batches
+        raise
+    record = written.distinct().withColumns({"committed_at": F.current_timestamp(), "replaces": F.lit(None).cast("array<string>")})
+    record.coalesce(1).write.mode("append").parquet(f"{path}/commits")
+
+
+def live_batches(spark: SparkSession, path: str, new: bool = False) -> dict[str, str]:
+    """The newest committed attempt of every batch that no merged one replaces.
+
+    With ``new``, a path where nothing was written yet has no batches; otherwise it is an error.
+    """
+    try:
+        commits = spark.read.schema(COMMITS).parquet(f"{path}/commits")
+    except AnalysisException as e:
+        if new and e.getCondition() == "PATH_NOT_FOUND":
+            return {}
+        raise
     newest = commits.groupBy("batch").agg(F.max_by("attempt", "committed_at").alias("attempt"))
     kept = newest.join(commits.select(F.explode("replaces").alias("batch")), "batch", "left_anti")
     return {r["batch"]: r["attempt"] for r in kept.collect()}

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -92,3 +94,23 @@ def test_communities_in_the_feed(spark):
     texts = fs.latest_per_id(read_posts(spark, tables), ["text"]).collect()
     expected = plain_communities([list({t.lower() for t in re.findall("#[A-Za-z0-9_]+", r["text"])}) for r in texts])
     assert {r["hashtag"]: (r["community"], r["n_hashtags"]) for r in feed.hashtag_communities(spark, tables).collect()} == expected
+
+
+def test_authors_who_meet_on_hashtags(spark):
+    # made-up uses: exactly ten minutes apart, a microsecond more, across midnight, and one tag that everyone uses all the time
+    day = dt.datetime(2024, 3, 1, 23, 55, tzinfo=dt.timezone.utc)
+    ten = dt.timedelta(minutes=10)
+    uses = [("a", "#x", day), ("b", "#x", day + ten), ("c", "#x", day + 2 * ten + dt.timedelta(microseconds=1)), ("a", "#y", day), ("b", "#y", day)]
+    uses += [("a", "#x", day), ("d", "#z", day), ("A", "#z", day - ten), ("d", "#z", day + ten)]
+    uses += [(f"u{i % 13}", "#all", day + dt.timedelta(seconds=97 * i)) for i in range(60)]
+    tags = defaultdict(set)
+    for (a, tag, t), (b, other, u) in combinations(uses, 2):
+        if a != b and tag == other and abs(t - u) <= ten:
+            tags[min(a, b), max(a, b)].add(tag)
+    expected = {(*pair, len(found)) for pair, found in tags.items()}
+    assert {("a", "b", 2), ("A", "d", 1)} <= expected and not any(pair == ("b", "c") for pair in tags)
+    table = spark.createDataFrame(uses, "author string, hashtag string, created_at timestamp")
+    for share in (1000, 2):  # whole slots, and crowded ones in parts
+        found = [tuple(r) for r in networks.coordinated_authors(table, share=share).collect()]
+        assert len(found) == len(expected) and set(found) == expected
+    assert networks.coordinated_authors(table.limit(0)).count() == 0

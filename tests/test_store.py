@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.codec import ARCHIVE_FIELDS, LIVE_FIELDS, decode_messages
 from postflow.operators import store_ops as so
-from postflow.plans.store_jobs import export_store
+from postflow.plans.store_jobs import export_days, export_store, read_exports
 from postflow.sources.store import read_cells, read_collection
 from postflow.sources.tables import STORE_CELLS
 from postflow.streaming.store_stream import upsert_batch
@@ -132,3 +132,24 @@ def test_compaction_keeps_history_and_later_writes(spark, tmp_path):
     compact_store(spark, store)
     assert read_cells(spark, store).count() == 6
     assert {r["row_key"]: r["text"] for r in so.store_rows(read_cells(spark, store)).collect()} == {"a": "three", "A": "other", "a ": ""}
+
+
+def test_daily_exports_keep_what_the_day_held(spark, tmp_path):
+    # made-up cells: a later edit, a cell that comes late, an id that comes late, an id taken back, two rows with one id
+    rows = [("1", "id", "1", 1), ("1", "text", "first", 1), ("1", "text", "edited", 2), ("1", "user", "late", 2)]
+    rows += [("2", "text", "waits", 1), ("2", "id", "2", 3), ("2", "text", "grown", 3), ("5", "id", "x", 1), ("5", "id", "5", 3)]
+    rows += [("8", "id", "same", 2), ("8", "text", "eight", 2), ("70", "id", "same", 2), ("70", "text", "seventy", 2), ("6", "id", "same", 5), ("9", "id", "", 2)]
+    made = [(key, "data", q, v, dt.datetime(2024, 1, day, 12, n % 60), 0, n) for n, (key, q, v, day) in enumerate(rows)]
+    made += [("5", "data", "id", "gone by night", dt.datetime(2024, 1, 1, 3), 0, 99), ("3", "idTweet", "data", "live", dt.datetime(2024, 1, 1), 0, 0)]
+    cells = spark.createDataFrame(made * 2, STORE_CELLS)
+    expected = {("1", 1, None, "first"), ("2", 3, None, "grown"), ("x", 1, None, None), ("5", 3, None, None), ("same", 2, None, "seventy")}
+
+    def exported(path):
+        return sorted((r["_id"], r["exported_on"].day, r["username"], r["text"]) for r in read_exports(spark, path).collect())
+
+    nightly, replay = str(tmp_path / "nightly"), str(tmp_path / "replay")
+    assert exported(nightly) == []
+    for day in (1, 2, 2, 3, 1, 4, 5, 5):  # some days are run again
+        export_days(spark, cells, nightly, dt.date(2024, 1, day))
+    export_days(spark, cells, replay, dt.date(2024, 1, 5))
+    assert exported(nightly) == exported(replay) == sorted(expected, key=lambda r: r[:2])
