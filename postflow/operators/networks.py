@@ -26,9 +26,9 @@ def mention_influence(pairs: DataFrame, share: float = 0.85, precision: float =
     """
     links = pairs.where("author != mentioned").select(F.col("author").alias("from"), F.col("mentioned").alias("to"), "n_posts")
     total = links.groupBy("from").agg(F.sum("n_posts").alias("total"))
-    links = checkpoint(links.join(total, "from").select("from", "to", (F.col("n_posts") / F.col("total")).alias("part")))
+    links = checkpoint(links.join(total.hint("merge"), "from").select("from", "to", (F.col("n_posts") / F.col("total")).alias("part")))
     names = pairs.select(F.explode(F.array("author", "mentioned")).alias("name")).distinct()
-    names = names.join(total.select(F.col("from").alias("name"), F.lit(False).alias("silent")), "name", "left")
+    names = names.join(total.select(F.col("from").alias("name"), F.lit(False).alias("silent")).hint("merge"), "name", "left")
     names = checkpoint(names.select("name", F.coalesce("silent", F.lit(True)).alias("silent")))
     n = names.count()
     if n == 0:
@@ -38,10 +38,11 @@ def mention_influence(pairs: DataFrame, share: float = 0.85, precision: float =
         seen = now.agg(F.sum(F.when(F.col("silent"), F.col("influence"))).alias("silent"), F.max("change").alias("change")).first()
         if seen["change"] <= precision * (1 - share) / n:
             return now.select("name", "influence")
-        given = links.join(now.select(F.col("name").alias("from"), "influence"), "from")
+        # a broadcast would pass the names through the driver, again in every round
+        given = links.join(now.select(F.col("name").alias("from"), "influence").hint("merge"), "from")
         given = given.groupBy(F.col("to").alias("name")).agg(F.sum(F.col("influence") * F.col("part")).alias("given"))
         even = (1 - share + share * (seen["silent"] or 0.0)) / n
-        moved = now.join(given, "name", "left").withColumn("new", F.lit(even) + share * F.coalesce("given", F.lit(0.0)))
+        moved = now.join(given.hint("merge"), "name", "left").withColumn("new", F.lit(even) + share * F.coalesce("given", F.lit(0.0)))
         now = checkpoint(moved.select("name", "silent", F.col("new").alias("influence"), F.abs(F.col("new") - F.col("influence")).alias("change")))
 
 

@@ -114,3 +114,15 @@ def test_authors_who_meet_on_hashtags(spark):
         found = [tuple(r) for r in networks.coordinated_authors(table, share=share).collect()]
         assert len(found) == len(expected) and set(found) == expected
     assert networks.coordinated_authors(table.limit(0)).count() == 0
+
+
+def test_rounds_of_influence_send_no_names_through_the_driver(spark, monkeypatch):
+    plans, keep = [], networks.checkpoint
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df)
+
+    monkeypatch.setattr(networks, "checkpoint", noted)
+    networks.mention_influence(spark.createDataFrame([("a", "b", 2), ("b", "c", 1), ("c", "a", 1)], PAIRS)).collect()
+    assert len(plans) > 2 and not any("BroadcastExchange" in p for p in plans)
