@@ -22,3 +22,11 @@ def test_pairs_at_and_near_the_limit(spark):
     assert sum(similar.values()) == 2 * PAIRS
     found = {r["doc_id"]: r["component_id"] for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()}
     assert found == {2 * p + i: 2 * p if similar[p] else 2 * p + i for p in similar for i in (0, 1)}
+
+
+def test_signatures_in_more_parts_give_the_same_groups(spark):
+    # made-up words; every third text repeats the one before it but for its last word
+    rows = [(n, " ".join(f"w{n - (n % 3 == 1)}x{i}" for i in range(60)) + f" end{n}") for n in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, part_rows=4).collect()}
+    assert found == {n: n - (n % 3 == 1) for n in range(90)}
