@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,3 +31,11 @@ def test_whole_tokens_are_single_tokens_only():
     whole = set(token_counts.whole_tokens(bpe.read_tokenizer(PATH)))
     assert {" the", "a", "\n", "<|endoftext|>"} <= whole and 40_000 < len(whole) <= 50_257
     assert not {"", "qzxv"} & whole
+
+
+def test_small_batches_share_one_list_of_words():
+    batches = [pa.RecordBatch.from_pydict({"id": [n, n + 1], "words": [["a", f" {n}"], ["a"]]}) for n in (0, 2, 4)]
+    [(ids, lengths, words)] = bpe._blocks(iter(batches))
+    assert ids.to_pylist() == [0, 1, 2, 3, 4, 5] and lengths.tolist() == [2, 1] * 3
+    assert words.to_pylist() == ["a", " 0", "a", "a", " 2", "a", "a", " 4", "a"]
+    assert words.dictionary.to_pylist() == ["a", " 0", " 2", " 4"]
