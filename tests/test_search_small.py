@@ -307,3 +307,10 @@ def test_many_phrases_equal_single_phrase_searches(spark):
         expected = [(i + 1, t["seq"], t["score"]) for i, t in enumerate(top)]
         assert sorted(many.get(r["request_id"], [])) == expected, r["query_text"]
         assert all(docs[s] is not None for _, s, _ in expected)
+
+
+def test_requests_for_phrases_only_meet_posts_with_their_steps(spark):
+    rows = [(1, 4, [(0, "red"), (1, "blue"), (3, "red"), (4, "sky")]), (2, 2, [(0, "blue"), (5, "red")])]
+    posts = spark.createDataFrame(rows, "seq long, dl int, m array<struct<pos: int, term: string>>")
+    steps = {tuple(r) for r in sx.post_steps(posts, [1, 2]).where("gap > 0").collect()}
+    assert steps == {(1, 4, "red", 1, "blue", 0), (1, 4, "blue", 2, "red", 1), (1, 4, "red", 1, "sky", 3)}
