@@ -75,6 +75,40 @@ def test_select_posts_matching_and_table(spark):
     assert fl.count_results(fl.select_posts(posts, criteria)).first()["n"] == 11
 
 
+def test_requests_without_keywords_take_stretches_of_numbered_posts(spark, monkeypatch):
+    # made up for the test: open and empty day ranges, a cap, posts without a time, a crawl id that comes twice
+    monkeypatch.setattr(fl, "PLACES_PER_BLOCK", 2)
+    day = dt.date
+    rows = [
+        ("since", None, day(2024, 1, 5), None, None, 0),
+        ("until", None, None, day(2024, 1, 6), None, 0),
+        ("capped", None, None, day(2024, 1, 6), " ", 2),
+        ("author", "Ann ", None, None, None, 0),
+        ("none", None, day(2024, 1, 6), day(2024, 1, 5), None, 0),
+        ("all", None, None, None, None, 0),
+        ("twice", "ann", None, None, None, 0),
+        ("twice", "bob", None, None, None, 0),
+    ]
+    criteria = spark.createDataFrame(rows, "crawl_id string, username string, since date, until date, words string, max_posts int")
+    found = fl.select_posts(made_up_posts(spark), criteria)
+    got = {}
+    for r in sorted(found.collect()):
+        got.setdefault(r["crawl_id"], []).append(r["seq"])
+    assert got == {
+        "since": [2, 4, 1], "until": [4, 1, 3], "capped": [4, 1], "author": [2, 1, 5], "all": [2, 4, 1, 3, 5], "twice": [2, 1, 3, 5],
+    }
+
+
+def test_requests_without_keywords_are_not_matched_post_by_post(spark, monkeypatch):
+    matched = []
+    plain = fl.matching_requests
+    monkeypatch.setattr(fl, "matching_requests", lambda posts, criteria, *cols: matched.extend(r["crawl_id"] for r in criteria.collect()) or plain(posts, criteria, *cols))
+    rows = [("days", None, dt.date(2024, 1, 5), None, None, 0), ("word", None, None, None, "ride", 0)]
+    criteria = spark.createDataFrame(rows, "crawl_id string, username string, since date, until date, words string, max_posts int")
+    assert fl.select_posts(made_up_posts(spark), criteria).count() == 5
+    assert matched == ["word"]
+
+
 def test_reply_threads_made_up(spark):
     from postflow.operators.feed_stats import reply_threads
 
