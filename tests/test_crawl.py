@@ -184,3 +184,16 @@ def test_items_leave_a_large_batch_of_pages_in_small_ones():
     batch = pa.RecordBatch.from_pydict({"crawl_id": ["c"] * pages, "page_no": pa.array(range(pages), pa.int32()), "items_html": [html] * pages})
     sizes = [b.num_rows for b in items_from_batches(iter([batch]))]
     assert sum(sizes) == 20 * pages and max(sizes) < ITEMS_AT_A_TIME + 20
+
+
+def test_workers_get_few_pages_at_a_time(spark, monkeypatch):
+    import pyarrow as pa
+
+    def sizes(batches):  # one item for each batch, with its number of pages
+        for b in batches:
+            yield pa.RecordBatch.from_pydict({"crawl_id": ["c"], "page_no": pa.array([b.num_rows], pa.int32()), "item_no": pa.array([0], pa.int32()), **{f: [""] for f in ("id", "username", "text", "retweets", "epoch_ms", "geo")}})
+
+    monkeypatch.setattr(cr, "items_from_batches", sizes)
+    pages = spark.range(0, 1000, 1, 1).selectExpr("'c' AS crawl_id", "int(id) AS page_no", "repeat('x', 20000) AS items_html")
+    got = [r["page_no"] for r in cr.raw_items(pages).collect()]
+    assert sum(got) == 1000 and max(got) * 20000 < cr.PAGE_BYTES + 100_000
