@@ -314,3 +314,15 @@ def test_requests_for_phrases_only_meet_posts_with_their_steps(spark):
     posts = spark.createDataFrame(rows, "seq long, dl int, m array<struct<pos: int, term: string>>")
     steps = {tuple(r) for r in sx.post_steps(posts, [1, 2]).where("gap > 0").collect()}
     assert steps == {(1, 4, "red", 1, "blue", 0), (1, 4, "blue", 2, "red", 1), (1, 4, "red", 1, "sky", 3)}
+
+
+def test_postings_are_shuffled_once_for_writing(spark):
+    from postflow.operators import index as ix
+
+    # made up for the test: an arrival number that comes twice
+    posts = spark.createDataFrame([(2, 20, "taxi ride taxi"), (1, 10, "ride"), (2, 20, "taxi ride taxi")], "seq long, id long, text string")
+    written = ix._clustered_postings_of(ix._analysed(posts))
+    assert written._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    rows = [tuple(r) for r in written.collect()]
+    assert rows == [("ride", 1, 1, [0], 1), ("ride", 2, 2, [1, 1], 3), ("taxi", 2, 4, [0, 0, 2, 2], 3)]
+    assert sorted(rows) == sorted(tuple(r) for r in ix.index_postings(posts).collect())
