@@ -290,6 +290,21 @@ def test_pruned_requests_equal_exhaustive(spark, scale):
     assert few == sorted(map(tuple, sx.search_many(idx, reqs, 3, prune=False).collect()))
 
 
+def test_requests_for_common_words_score_few_posts(spark, monkeypatch):
+    monkeypatch.setattr(sx, "FIRST_SHARE", 100)
+    monkeypatch.setattr(sx, "SHARE_STEP", 4)
+    # made-up posts: red, blue and sky are each in every second to fourth post, among 0 to 12 other words
+    text = "concat_ws(' ', if(id % 2 = 0, 'red', 'x'), if(id % 3 = 0, 'blue', 'y'), if(id % 4 = 1, 'sky sky', 'z'), repeat('w ', int(id * 7 % 13)))"
+    posts = spark.range(4000).selectExpr("id AS seq", "id", f"{text} AS text")
+    reqs = spark.createDataFrame([(1, "red blue"), (2, "sky blue"), (3, "red"), (4, "blue sky red red"), (5, "none")], "request_id long, query_text string")
+    scored = []
+    best = sx.best_scores
+    monkeypatch.setattr(sx, "best_scores", lambda *a: scored.append(best(*a)) or scored[-1])
+    pruned = sorted(map(tuple, sx.search_many(build_index(posts), reqs, 5).collect()))
+    assert pruned == sorted(map(tuple, sx.search_many(build_index(posts), reqs, 5, prune=False).collect()))
+    assert 20 <= scored[0].count() < 1000  # 8,000 posts and more hold a word of a request
+
+
 def test_many_phrases_equal_single_phrase_searches(spark):
     tables = tables_dir("sf0.001")
     idx = feed_index(spark, tables)
