@@ -254,6 +254,37 @@ def test_requests_added_while_the_stream_runs(spark, tmp_path):
     assert run() == [("all", 1), ("all", 2), ("all", 3), ("all", 4), ("ann", 2), ("ann", 4), ("late", 2), ("ride", 3)]
 
 
+def test_requests_for_whole_days_are_stored_by_status(spark, tmp_path):
+    import datetime as dt
+
+    from postflow.sources.batches import live_batches, read_batches
+    from postflow.sources.tables import CRAWL_CRITERIA, STATUSES
+    from postflow.streaming.requests import DELIVERIES, read_deliveries, stream_to_requests
+
+    # made-up feed: status 2 is delivered with two days and again in a later file, status 3 has no time
+    tables, out, names = str(tmp_path / "statuses"), str(tmp_path / "out"), [f.name for f in STATUSES.fields]
+    day = dt.datetime(2024, 3, 1)
+
+    def land(*rows):
+        made = [
+            {"seq": n, "id": i, "kind": "status", "text": "a walk", "created_at": d and day + dt.timedelta(days=d - 1), "received_at": day + dt.timedelta(days=5, hours=n)}
+            for n, i, d in rows
+        ]
+        spark.createDataFrame([tuple(r.get(c) for c in names) for r in made], STATUSES).coalesce(1).write.mode("append").parquet(f"{tables}/statuses.parquet")
+
+    first, second, third = (dt.date(2024, 3, d) for d in (1, 2, 3))
+    asked = [("all", None, None, 0), ("one", first, second, 0), ("two", second, third, 0), ("new", None, None, 5 * 24 + 3), ("both", first, second, 0), ("both", second, None, 0)]
+    asked = spark.createDataFrame([(c, None, s, u, None, 1, day + dt.timedelta(hours=h)) for c, s, u, h in asked], CRAWL_CRITERIA)
+    land((0, 1, 1), (1, 2, 1), (2, 2, 2), (3, 3, None), (4, 4, 1), (5, 5, 2))
+    land((6, 2, 1), (7, 1, 1))
+    stream_to_requests(stream_table(spark, tables, "statuses", 1), lambda: asked, out, str(tmp_path / "cp"), NOW).awaitTermination()
+    expected = {1: "all both new one", 2: "all both new one two", 3: "all new", 4: "all both new one", 5: "all both new two"}
+    assert sorted(map(tuple, read_deliveries(spark, out).collect())) == sorted((c, i) for i, cs in expected.items() for c in cs.split())
+    # the requests that take all posts of a day share one row for a status
+    lists = [set(r["crawl_ids"]) for r in read_batches(spark, out, "deliveries", live_batches(spark, out), DELIVERIES).where("id = 4").collect()]
+    assert sorted(map(sorted, lists)) == [["all", "new", "one"], ["both"]]
+
+
 def test_bursts_do_not_depend_on_the_cut(spark, tmp_path):
     from postflow.plans import live
     from postflow.sources.batches import live_batches, read_batches
