live_feed_deletions: hold less text in each task

Symptom: Large micro-batches spill to disk while posts are matched with phrases and while their tokens are sorted for the index.
Evidence: With 700,000 statuses, a 900 MB heap, 2 cores and 2 shuffle partitions, the event log shows 80 MB spilled by matching, which sorted whole posts once per matching phrase, and 85 MB by sorting tokens, whose number of parts didn't grow with the text.
Fix: Matching gets only the stored columns and holds each post once in a hash table. Tokens are sorted in more parts when a batch has more text.
Effect: at 1 GB of input CPU 1526 -> 1480 s, shuffle 4.39 -> 4.03 GB, spill 0.06 -> 0.00 GB, read 23.00 -> 23.90 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 470 -> 218 MB; at 6 GB of input CPU 6949 -> 6702 s, shuffle 22.80 -> 20.52 GB, spill 0.47 -> 0.00 GB, read 97.01 -> 104.94 GB, longest task 39 -> 35 s, peak JVM execution memory of a task 805 -> 530 MB; with hot keys, at 1 GB of input CPU 1456 -> 1453 s, shuffle 4.39 -> 4.03 GB, spill 0.06 -> 0.00 GB, read 22.99 -> 23.89 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 470 -> 218 MB.

@@ -48,10 +48,15 @@ def phrase_matches(posts: DataFrame, phrases: DataFrame, text_col: str = "text")
     return pairs.drop("anchor", "phrase_words")
 
 
-def with_phrase_ids(posts: DataFrame, phrases: DataFrame, text_col: str = "text") -> DataFrame:
-    """Stored posts matching at least one phrase, with ``phrase_ids`` (ascending)."""
+def with_phrase_ids(posts: DataFrame, phrases: DataFrame, text_col: str = "text", ids: bool = True) -> DataFrame:
+    """Stored posts matching at least one phrase, with ``phrase_ids`` (ascending).
+
+    Without ``ids`` that column is left out. Posts are then held once each, not sorted once for each phrase.
+    """
     rows = posts.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("post"), F.col(text_col).alias("_text"))
     pairs = phrase_matches(rows, phrases, "_text")
+    if not ids:
+        return pairs.select("row", "post").distinct().select("post.*")
     matched = pairs.groupBy("row").agg(F.first("post").alias("post"), F.array_sort(F.collect_set("phrase_id")).alias("phrase_ids"))
     return matched.select("post.*", "phrase_ids")
 

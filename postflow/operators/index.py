@@ -106,9 +106,10 @@ def _write_batch(path: str, docs: DataFrame, postings: DataFrame, batch: str, re
     write_batch(path, {"postings": postings, "docs": clustered_docs(docs)}, batch, replaces)
 
 
-def _clustered_postings_of(analysed: DataFrame) -> DataFrame:
+def _clustered_postings_of(analysed: DataFrame, ranges: int | None = None) -> DataFrame:
     """As ``clustered_postings``, but tokens are put in ranges before they are grouped, so they are shuffled once."""
-    return _grouped(_tokens_of(analysed).repartitionByRange("term", "seq")).sortWithinPartitions("term", "seq")
+    by = ("term", "seq") if ranges is None else (ranges, "term", "seq")
+    return _grouped(_tokens_of(analysed).repartitionByRange(*by)).sortWithinPartitions("term", "seq")
 
 
 @contextmanager
@@ -126,16 +127,17 @@ def _grouping_in_order(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(HASHED_LISTS, before)
 
 
-def append_index(path: str, posts: DataFrame, batch: str | int) -> None:
+def append_index(path: str, posts: DataFrame, batch: str | int, ranges: int | None = None) -> None:
     """Add one batch of posts to the index at ``path``; nothing is rewritten.
 
     A replayed batch changes nothing (see ``postflow.sources.batches``). Every
-    text is analysed once, for postings and documents together.
+    text is analysed once, for postings and documents together. Postings are sorted in
+    ``ranges`` parts, by default in as many as Spark has shuffle partitions.
     """
     analysed = _analysed(posts).persist()
     try:
         with _grouping_in_order(posts.sparkSession):
-            _write_batch(path, _docs_of(analysed), _clustered_postings_of(analysed), str(batch))
+            _write_batch(path, _docs_of(analysed), _clustered_postings_of(analysed, ranges), str(batch))
     finally:
         analysed.unpersist()
 

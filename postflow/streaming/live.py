@@ -7,6 +7,8 @@ Posts meet the tracked phrases in a join, so the list can be of any length.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +22,8 @@ from postflow.sources.tables import posts
 from postflow.sources.topic import stream_writer
 
 LIVE_TOPIC = "live_statuses"
+#: Characters of text whose tokens one task sorts for the index; in memory these take about ten times as many bytes.
+TEXT_PER_TASK = 8_000_000
 
 
 def tracked(statuses: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -84,6 +88,12 @@ def stream_to_index(
     )
 
 
+def _term_ranges(stored: DataFrame) -> int:
+    """In how many parts to sort the tokens of these posts: more for more text, so that each part fits in memory."""
+    characters = stored.agg(F.sum(F.length("text"))).first()[0] or 0
+    return max(int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(characters / TEXT_PER_TASK))
+
+
 def stream_with_deletions(
     statuses: DataFrame, phrases: DataFrame, store: str, index_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -100,12 +110,13 @@ def stream_with_deletions(
         deleted = batch.where("kind = 'delete' and id is not null").select(F.col("id").cast("string"))
         delete_rows(deleted, store)
         delete_documents(index_path, deleted)
-        kept = with_phrase_ids(posts(batch), phrases).select(
+        # matching holds and shuffles whole posts, so it gets only the columns that are stored
+        kept = with_phrase_ids(posts(batch).select("seq", "id", "text", "received_at"), phrases, ids=False).select(
             "seq", "id", "text", F.col("received_at").alias("timestamp"), F.lit(0).alias("partition"), F.col("seq").alias("offset")
         ).persist()
         try:
             upsert_cells(to_feed_cells(version_columns(kept.withColumn("id", F.col("id").cast("string")))), store, "feed", batch_id)
-            append_index(index_path, kept, batch_id)
+            append_index(index_path, kept, batch_id, _term_ranges(kept))
         finally:
             kept.unpersist()
 

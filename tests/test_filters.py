@@ -43,6 +43,17 @@ def test_tracked_phrases(spark):
     assert got == {1: [1], 2: [2, 3], 5: [1]}
 
 
+def test_matching_posts_without_ids_are_not_sorted(spark):
+    # made up for the test: a post that comes twice
+    posts = made_up_posts(spark).union(made_up_posts(spark).where("seq = 5"))
+    tracked = phrases(spark, [(1, "ride"), (2, "cheap fare"), (3, "the"), (4, "again"), (5, "")])
+    found = fl.with_phrase_ids(posts, tracked, ids=False)
+    assert found.columns == posts.columns
+    assert sorted(r["seq"] for r in found.collect()) == [1, 2, 5, 5]
+    plan = found.select("seq")._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_author_dates_keywords(spark):
     posts = made_up_posts(spark)
     assert {r["seq"] for r in fl.filter_author(posts, " ANN ").collect()} == {1, 5}

@@ -207,6 +207,21 @@ def test_deleted_statuses_stay_out(spark, tmp_path):
     check()
 
 
+def test_tokens_of_more_text_are_sorted_in_more_parts(spark, tmp_path, monkeypatch):
+    from postflow.operators.index import append_index
+
+    texts = spark.createDataFrame([(i, i, f"ride {'abcdefghij'[i % 10]}{i}") for i in range(200)] + [(200, 200, "")], "seq long, id long, text string")
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert lv._term_ranges(texts) == lv._term_ranges(texts.where("seq < 0")) == default
+    monkeypatch.setattr(lv, "TEXT_PER_TASK", 50)
+    parts, index = lv._term_ranges(texts), str(tmp_path / "index")
+    assert parts > 2 * default
+    append_index(index, texts, 0, parts)
+    found = read_index(spark, index).postings
+    assert len(found.inputFiles()) > default
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, build_index(texts).postings.collect()))
+
+
 def test_preview_shows_the_first_record_of_each_batch(spark, landing, tmp_path):
     _, dst, land_last = landing
     shown = str(tmp_path / "shown")
