@@ -3,6 +3,7 @@ checks of the positional queries on a landed sample."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 from itertools import permutations
@@ -126,6 +127,23 @@ def test_appends_after_a_compaction_are_found(spark, tmp_path):
         compact_index(spark, path)
 
 
+def test_daily_batches_are_read_only_to_merge_them(spark, tmp_path, monkeypatch):
+    from postflow.plans import search_jobs
+    from postflow.sources.tables import STATUSES
+
+    # made-up feed of two days: a row that comes twice, an empty text, a missing text and a notice
+    feed = [(1, 1, "status", 1, "ride fare"), (2, 2, "status", 2, "cheap ride"), (2, 2, "status", 2, "cheap ride"),
+            (3, 3, "status", 2, ""), (4, 4, "status", 1, None), (5, 1, "delete", 2, None)]
+    rows = [{"seq": s, "id": i, "kind": k, "received_at": dt.datetime(2024, 3, day, 12), "text": t} for s, i, k, day, t in feed]
+    spark.createDataFrame(rows, STATUSES).write.parquet(f"{tmp_path}/statuses.parquet")
+    read, index = [], str(tmp_path / "index")
+    monkeypatch.setattr(search_jobs.ix, "read_index", lambda *a: read.append(live_batches(*a)) or read_index(*a))
+    found = sorted(map(tuple, search_jobs.index_compaction(spark, str(tmp_path), index).collect()))
+    assert [len(batches) for batches in read] == [1]  # the merged one
+    assert found == [("cheap", 2, 2, [0, 0], 2), ("fare", 1, 1, [1], 2), ("ride", 1, 1, [0], 2), ("ride", 2, 2, [1, 1], 2)]
+    assert sorted(r["seq"] for r in read_index(spark, index).docs.collect()) == [1, 2, 2, 3]
+
+
 def test_patterns_and_ranges(index):
     assert set(scores(sx.search_prefix(index, "RIDE"))) == {1, 2, 3, 4, 6}
     assert set(scores(sx.search_wildcard(index, "ri?e*"))) == {1, 2, 3, 4, 6}
